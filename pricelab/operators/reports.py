@@ -47,7 +47,7 @@ def changes_by_direction(recent: DataFrame, direction: str = "all") -> DataFrame
     pct = F.round(F.col("change_percent").cast("decimal(38,18)"), 2)
     pct_label = F.when(F.col("change_percent").isNull(), F.lit(None)).otherwise(
         F.concat(F.when(F.col("change_percent") > 0, F.lit("+")).otherwise(F.lit("")),
-                 F.format_string("%.2f", pct), F.lit("%"))
+                 pct.cast("decimal(38,2)").cast("string"), F.lit("%"))
     )
     name = F.coalesce(F.when(F.col("name") != "", F.col("name")), F.lit("—"))
     return rows.select(
