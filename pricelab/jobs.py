@@ -203,3 +203,265 @@ def check_constraints(spark, tables_dir) -> DataFrame:
         _t(spark, tables_dir, "products"), _t(spark, tables_dir, "prices"), _t(spark, tables_dir, "runs"),
         _t(spark, tables_dir, "categories"), _t(spark, tables_dir, "product_categories"),
     )
+
+
+# ------------------------------------------------------------------- documents
+
+def _responses(spark, tables_dir):
+    return _t(spark, tables_dir, "search_responses")
+
+
+def _listing_docs(spark, tables_dir):
+    from .sources.responses import read_search_responses
+
+    return read_search_responses(_responses(spark, tables_dir).filter(F.col("page").isNotNull()))
+
+
+def read_search_responses(spark, tables_dir) -> DataFrame:
+    """Landed search responses unnested into product documents with page and position."""
+    from .sources.responses import read_search_responses as read
+
+    return read(_responses(spark, tables_dir)).drop("fetched_at")
+
+
+def split_malformed(spark, tables_dir) -> DataFrame:
+    """Each product document marked usable or not, with the reason."""
+    from .operators.extract import split_malformed as split
+    from .sources.responses import read_search_responses as read
+
+    return split(read(_responses(spark, tables_dir))).select("page", "pos", "product_id", "ok", "reason")
+
+
+def _kept_docs(spark, tables_dir):
+    from .operators.extract import split_malformed as split
+    from .sources.responses import read_search_responses as read
+
+    return split(read(_responses(spark, tables_dir))).filter("ok").drop("ok", "reason")
+
+
+def extract_products(spark, tables_dir, base_url: str = BASE_URL) -> DataFrame:
+    """Usable product documents in the slim catalog layout."""
+    from .operators.extract import extract_products as extract
+
+    return extract(_kept_docs(spark, tables_dir), base_url).drop("fetched_at")
+
+
+def extract_products_full(spark, tables_dir, base_url: str = BASE_URL) -> DataFrame:
+    """Usable product documents with every product and item field."""
+    from .operators.extract import extract_products_full as extract
+
+    return extract(_kept_docs(spark, tables_dir), base_url).drop("page", "pos")
+
+
+def dedupe_products(spark, tables_dir, base_url: str = BASE_URL) -> DataFrame:
+    """One extracted product per id, the last in page order winning."""
+    from .operators.extract import dedupe_products as dedupe
+    from .operators.extract import extract_products as extract
+
+    return dedupe(extract(_kept_docs(spark, tables_dir), base_url)).select("product_id", "page", "pos", "product_name")
+
+
+def _snapshot(spark, tables_dir, base_url: str = BASE_URL):
+    from .plans.load import collect_catalog_snapshot as collect
+
+    return collect(_responses(spark, tables_dir), base_url)
+
+
+def collect_catalog_snapshot(spark, tables_dir, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:
+    """The deduplicated catalog snapshot of one crawl, written as JSON with rejects quarantined."""
+    from .plans.load import write_snapshot
+    from .plans.warehouse import open_warehouse
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    snapshot, rejected = _snapshot(spark, tables_dir, base_url)
+    return write_snapshot(wh, snapshot, rejected, 0)
+
+
+def write_catalog_json(spark, tables_dir, path: str | None = None) -> DataFrame:
+    """Write the snapshot to a folder (replacing it) and read it back."""
+    from .session import scratch_folder
+    from .sources.catalog_json import read_catalog_json as read
+    from .sources.catalog_json import write_catalog_json as write
+
+    path = path or scratch_folder(spark, "catalog-json")
+    write(_snapshot(spark, tables_dir)[0], path)
+    return read(spark, path)
+
+
+def read_catalog_json(spark, tables_dir, path: str | None = None, layout: str = "array") -> DataFrame:
+    """Read a snapshot file back, in the one-array layout (default) or as JSON Lines."""
+    from .session import scratch_folder
+    from .sources.catalog_json import read_catalog_json as read
+    from .sources.catalog_json import write_catalog_json as write
+
+    snapshot = _snapshot(spark, tables_dir)[0]
+    if path is None:
+        path = scratch_folder(spark, "catalog-json")
+        if layout == "array":
+            snapshot.select(F.to_json(F.collect_list(F.struct("*")), {"ignoreNullFields": "false"}).alias("value")) \
+                .coalesce(1).write.mode("overwrite").text(path)
+        else:
+            write(snapshot, path)
+    return read(spark, path)
+
+
+def flatten_skus(spark, tables_dir) -> DataFrame:
+    """One row per SKU of the snapshot."""
+    from .operators.extract import flatten_skus as flatten
+
+    return flatten(_snapshot(spark, tables_dir)[0])
+
+
+def category_paths(spark, tables_dir) -> DataFrame:
+    """Distinct category paths of the snapshot with their three levels."""
+    return cat.category_paths(_snapshot(spark, tables_dir)[0])
+
+
+def match_requested_products(spark, tables_dir) -> DataFrame:
+    """For each single-product lookup, the hit whose id equals the requested id."""
+    from .sources.responses import match_requested_products as match
+    from .sources.responses import read_search_responses as read
+
+    lookups = _responses(spark, tables_dir).filter(F.col("requested_id").isNotNull())
+    return match(read(lookups))
+
+
+def list_product_sitemaps(spark, tables_dir) -> DataFrame:
+    """Product sitemap URLs listed in sitemap index documents."""
+    from .sources.sitemaps import list_product_sitemaps as listed
+
+    return listed(_t(spark, tables_dir, "sitemap_docs"))
+
+
+def sitemap_product_ids(spark, tables_dir) -> DataFrame:
+    """Product ids found in the listed product sitemaps."""
+    from .sources import sitemaps as sm
+
+    docs = _t(spark, tables_dir, "sitemap_docs")
+    return sm.sitemap_product_ids(docs, sm.list_product_sitemaps(docs))
+
+
+def distinct_product_ids(spark, tables_dir) -> DataFrame:
+    """Distinct product ids over all product sitemaps."""
+    from .sources import sitemaps as sm
+
+    return sm.distinct_product_ids(sitemap_product_ids(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- table upkeep
+
+def _new_run(spark, tables_dir, run_ts):
+    runs = _t(spark, tables_dir, "runs")
+    same = runs.filter(F.col("timestamp") == _ts(run_ts)).agg(F.max("id")).first()[0]
+    if same is not None:
+        return int(same)
+    top = runs.agg(F.max("id")).first()[0]
+    return int(top or 0) + 1
+
+
+def _ts(value):
+    from .functions.timefmt import ts_lit
+
+    return ts_lit(value)
+
+
+def upsert_categories(spark, tables_dir) -> DataFrame:
+    """Categories with the snapshot's unseen paths added."""
+    return cat.upsert_categories(_t(spark, tables_dir, "categories"), category_paths(spark, tables_dir))
+
+
+def upsert_products(spark, tables_dir, run_ts=RUN_TS) -> DataFrame:
+    """Products merged with the snapshot's SKUs."""
+    return cat.upsert_products(_t(spark, tables_dir, "products"), flatten_skus(spark, tables_dir), run_ts)
+
+
+def link_product_categories(spark, tables_dir) -> DataFrame:
+    """Existing category links plus links of the snapshot's SKUs to known paths."""
+    categories = upsert_categories(spark, tables_dir)
+    return cat.link_product_categories(
+        _t(spark, tables_dir, "product_categories"), flatten_skus(spark, tables_dir), categories
+    )
+
+
+def _new_price_rows(spark, tables_dir, run_ts, run_id):
+    from .plans.load import run_price_rows
+
+    return run_price_rows(flatten_skus(spark, tables_dir), run_ts, run_id)
+
+
+def detect_price_changes(spark, tables_dir, run_ts=RUN_TS) -> DataFrame:
+    """Changes of the snapshot's prices against each key's latest earlier row."""
+    run_id = _new_run(spark, tables_dir, run_ts)
+    latest = px.latest_prices(
+        _t(spark, tables_dir, "prices").filter(F.col("run_id").isNull() | (F.col("run_id") < run_id))
+    )
+    return px.detect_price_changes(_new_price_rows(spark, tables_dir, run_ts, run_id), latest)
+
+
+def append_prices(spark, tables_dir, run_ts=RUN_TS, run_id: int | None = None, warehouse: str | None = None) -> DataFrame:
+    """Prices with the run's rows written to (and replacing) its partition."""
+    from .plans.warehouse import open_warehouse
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    run_id = run_id if run_id is not None else _new_run(spark, tables_dir, run_ts)
+    wh.write_run_facts("prices", _new_price_rows(spark, tables_dir, run_ts, run_id), run_id)
+    return wh.facts("prices", exclude_run=run_id).unionByName(wh.run_rows("prices", run_id))
+
+
+def append_price_changes(spark, tables_dir, run_ts=RUN_TS, warehouse: str | None = None) -> DataFrame:
+    """The change log with the run's detected changes written to (and replacing) its partition."""
+    from .plans.warehouse import open_warehouse
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    run_id = _new_run(spark, tables_dir, run_ts)
+    wh.write_run_facts("price_changes", detect_price_changes(spark, tables_dir, run_ts), run_id)
+    history = px.backfill_price_changes(_t(spark, tables_dir, "prices"))
+    kept = history.filter(F.col("run_id").isNull() | (F.col("run_id") != run_id))
+    return kept.unionByName(wh.run_rows("price_changes", run_id))
+
+
+def load_catalog_run(spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:
+    """Load the crawl's snapshot as a new run; returns the run's price rows."""
+    from .plans.load import load_catalog_run as load
+    from .plans.warehouse import open_warehouse
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    snapshot, rejected = _snapshot(spark, tables_dir, base_url)
+    return load(wh, snapshot, run_ts, rejected=rejected)[1]
+
+
+def sitemap_catalog_load(spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:
+    """Load a run from sitemap ids and lookups; returns the run's price rows."""
+    from .plans.sitemap import sitemap_catalog_load as load
+    from .plans.warehouse import open_warehouse
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    return load(wh, _t(spark, tables_dir, "sitemap_docs"), _responses(spark, tables_dir), run_ts, base_url)[1]
+
+
+def refresh_volatility(spark, tables_dir, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Recompute volatility at ``as_of`` and upsert it into the (initially empty) metrics table."""
+    from .plans.load import refresh_volatility as refresh
+    from .plans.warehouse import open_warehouse
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    top = wh.committed_runs().agg(F.max("id")).first()[0]
+    return refresh(wh, as_of, int(top or 0))[1]
+
+
+def scheduled_collection_run(spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:
+    """Snapshot, load and volatility refresh at ``run_ts``; returns the fresh metrics."""
+    from .plans.load import scheduled_collection_run as scheduled
+    from .plans.warehouse import open_warehouse
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    return scheduled(wh, _responses(spark, tables_dir), run_ts, base_url)
+
+
+def upgrade_legacy_tables(spark, tables_dir, warehouse: str | None = None) -> DataFrame:
+    """The old store's price rows in the prices layout, appended beside the run partitions."""
+    from .plans.load import upgrade_legacy_prices
+    from .plans.warehouse import open_warehouse
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    return wh.write_unrun_facts("prices", upgrade_legacy_prices(_t(spark, tables_dir, "legacy_prices")))
