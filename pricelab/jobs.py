@@ -465,3 +465,68 @@ def upgrade_legacy_tables(spark, tables_dir, warehouse: str | None = None) -> Da
 
     wh = open_warehouse(spark, tables_dir, warehouse)
     return wh.write_unrun_facts("prices", upgrade_legacy_prices(_t(spark, tables_dir, "legacy_prices")))
+
+
+# ---------------------------------------------------------------------- search
+
+def build_search_index(spark, tables_dir) -> DataFrame:
+    """Postings of product name and brand terms."""
+    from .operators.search import build_search_index as build
+
+    return build(_t(spark, tables_dir, "products"))
+
+
+def _search(spark, tables_dir, q, limit, order):
+    from .operators import search as se
+
+    products = _t(spark, tables_dir, "products")
+    return se.search_products(se.build_search_index(products), products, _t(spark, tables_dir, "prices"), q, limit, order)
+
+
+def search_products(spark, tables_dir, q: str = SAMPLE_QUERY, limit: int = 20) -> DataFrame:
+    """Products whose name or brand hold every query term, by key, with latest prices."""
+    return _search(spark, tables_dir, q, limit, "key")
+
+
+def search_products_ranked(spark, tables_dir, q: str = SAMPLE_QUERY, limit: int = 20) -> DataFrame:
+    """The same search ordered by relevance."""
+    return _search(spark, tables_dir, q, limit, "rank")
+
+
+def search_suggestions(spark, tables_dir, q: str = SAMPLE_QUERY) -> DataFrame:
+    """The five suggestions shown while typing."""
+    from .operators.search import search_suggestions as suggest
+
+    return suggest(_search(spark, tables_dir, (q or "").strip(), 5, "key"))
+
+
+def browse_results(spark, tables_dir, q: str = SAMPLE_QUERY, sort: str = "relevance", page: int = 1, page_size: int = 40) -> DataFrame:
+    """Search with 200 hits, then sort and page them as the results page does."""
+    from .operators import search as se
+
+    hits = se.with_positions(_search(spark, tables_dir, q, 200, "key"), ["sku", "ean"])
+    return se.browse_results(hits, sort, page, page_size)
+
+
+def search_page(spark, tables_dir, q: str = SAMPLE_QUERY, sort: str = "price_asc", page: int = 1) -> DataFrame:
+    """The results page for a trimmed query: 200 hits, sorted and paged by 40."""
+    return browse_results(spark, tables_dir, (q or "").strip(), sort, page, 40)
+
+
+def product_page(spark, tables_dir, sku: str = SAMPLE_SKU, days: int = 30, as_of=AS_OF) -> DataFrame:
+    """One SKU's page as rows: its header, its windowed history and its volatility cards.
+
+    ``section`` tells the three apart; columns not used by a section are null.
+    """
+    prices = _t(spark, tables_dir, "prices").filter(F.col("sku") == sku)
+    header = px.product_summary(prices).select(
+        F.lit("summary").alias("section"), "ean", "price", "shown_list_price", "available", "timestamp",
+    )
+    history = px.history_window(px.price_history(prices, sku), as_of, days).select(
+        F.lit("history").alias("section"), "price", "list_price", "available", "timestamp", "label",
+    )
+    cards = vol.volatility_cards(vol.compute_volatility(prices, as_of)).select(
+        F.lit("volatility").alias("section"), "ean", "window_days", "has_data", "cv_pct", "mean_price",
+        "stddev_price", "sample_size",
+    )
+    return header.unionByName(history, allowMissingColumns=True).unionByName(cards, allowMissingColumns=True)
