@@ -530,3 +530,59 @@ def product_page(spark, tables_dir, sku: str = SAMPLE_SKU, days: int = 30, as_of
         "stddev_price", "sample_size",
     )
     return header.unionByName(history, allowMissingColumns=True).unionByName(cards, allowMissingColumns=True)
+
+
+# ------------------------------------------------------------------- streaming
+
+def _stream_folders(spark, purpose, root, checkpoint):
+    from .session import scratch_folder
+
+    base = scratch_folder(spark, purpose)
+    return root or f"{base}/tables", checkpoint or f"{base}/checkpoint"
+
+
+def stream_latest_prices(spark, tables_dir, root: str | None = None, checkpoint: str | None = None, **opts) -> DataFrame:
+    """Stream the prices table into a latest-price-per-key table; returns that table."""
+    from .sources.tables import table_path
+    from .streaming import prices as sp
+    from .streaming.batchlog import glob_of
+
+    root, checkpoint = _stream_folders(spark, "stream-latest", root, checkpoint)
+    return sp.stream_latest_prices(spark, glob_of(table_path(tables_dir, "prices")), root, checkpoint, **opts)
+
+
+def stream_price_changes(spark, tables_dir, root: str | None = None, checkpoint: str | None = None, **opts) -> DataFrame:
+    """Stream the prices table through the change detector; returns the emitted changes."""
+    from .sources.tables import table_path
+    from .streaming import prices as sp
+    from .streaming.batchlog import glob_of
+
+    root, checkpoint = _stream_folders(spark, "stream-changes", root, checkpoint)
+    return sp.stream_price_changes(spark, glob_of(table_path(tables_dir, "prices")), root, checkpoint, **opts)
+
+
+def stream_run_summary(spark, tables_dir, root: str | None = None, checkpoint: str | None = None, **opts) -> DataFrame:
+    """Stream the prices table into running per-run counts; returns the counts."""
+    from .sources.tables import table_path
+    from .streaming import prices as sp
+    from .streaming.batchlog import glob_of
+
+    root, checkpoint = _stream_folders(spark, "stream-runs", root, checkpoint)
+    return sp.stream_run_summary(spark, glob_of(table_path(tables_dir, "prices")), root, checkpoint, **opts)
+
+
+def stream_ingest(
+    spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_URL, warehouse: str | None = None,
+    checkpoint: str | None = None, source: str | None = None, run_id: int | None = None, **opts,
+) -> DataFrame:
+    """Ingest landed search responses as a stream under one run; returns the run's prices."""
+    from .plans.warehouse import open_warehouse
+    from .sources.tables import table_path
+    from .streaming.batchlog import glob_of
+    from .streaming.ingest import stream_ingest as ingest
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    checkpoint = checkpoint or f"{wh.root}/_checkpoint/ingest"
+    run_id = run_id if run_id is not None else _new_run(spark, tables_dir, run_ts)
+    source = source or glob_of(table_path(tables_dir, "search_responses"))
+    return ingest(spark, source, wh, checkpoint, run_ts, run_id, base_url, **opts)

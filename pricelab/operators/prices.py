@@ -63,7 +63,7 @@ def price_as_of(prices: DataFrame, at) -> DataFrame:
     )
 
 
-def _changes_from_grouped(grouped: DataFrame) -> DataFrame:
+def changes_from_grouped(grouped: DataFrame) -> DataFrame:
     """Emit changes from rows grouped by ``(K, timestamp, run_id, price)``.
 
     ``grouped`` has a count ``n`` per group (``n = 0`` marks a context row
@@ -112,7 +112,7 @@ def backfill_price_changes(prices: DataFrame, start=None, end=None) -> DataFrame
         rows = rows.filter(F.col("timestamp") <= ts_lit(end))
     if start is None:
         grouped = rows.groupBy(*KEY, "timestamp", "run_id", "price").agg(F.count(F.lit(1)).alias("n"))
-        return _changes_from_grouped(grouped)
+        return changes_from_grouped(grouped)
     in_range = rows.filter(F.col("timestamp") >= ts_lit(start))
     grouped = in_range.groupBy(*KEY, "timestamp", "run_id", "price").agg(F.count(F.lit(1)).alias("n"))
     context = (
@@ -127,7 +127,7 @@ def backfill_price_changes(prices: DataFrame, start=None, end=None) -> DataFrame
             F.lit(0).cast("bigint").alias("n"),
         )
     )
-    return _changes_from_grouped(grouped.unionByName(context))
+    return changes_from_grouped(grouped.unionByName(context))
 
 
 def detect_price_changes(new_rows: DataFrame, latest: DataFrame) -> DataFrame:
