@@ -28,18 +28,27 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(scale: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in STORED_TABLES:
-        path = os.path.join(tables_dir(), f"{name}.parquet")
+        path = os.path.join(tables_dir(scale), f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    return duck_over("odd")
+
+
 def normalize(value):
     if isinstance(value, decimal.Decimal):
         return round(float(value), 9)

@@ -45,6 +45,13 @@ def test_job_matches_reference_sql(spark, duck, job, sql_name):
     assert_same_rows(got, expected)
 
 
+@pytest.mark.parametrize("job,sql_name", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, job, sql_name):
+    got = rows_of_spark(getattr(jobs, job)(spark, tables_dir("odd")))
+    expected = rows_of_duck(duck_odd, sql_text("pricelab.operators", sql_name))
+    assert_same_rows(got, expected)
+
+
 @pytest.mark.slow
 def test_daily_volatility_matches_reference_sql(spark, duck):
     got = rows_of_spark(jobs.volatility_backfill_daily(spark, tables_dir()))
