@@ -247,10 +247,26 @@ def extract_products(spark, tables_dir, base_url: str = BASE_URL) -> DataFrame:
 
 
 def extract_products_full(spark, tables_dir, base_url: str = BASE_URL) -> DataFrame:
-    """Usable product documents with every product and item field."""
+    """Usable product documents with their identifiers, texts, seller fields, images and raw JSON.
+
+    ``operators.extract.extract_products_full`` keeps every field; this job
+    returns the identifying and descriptive subset together with ``raw``.
+    """
     from .operators.extract import extract_products_full as extract
 
-    return extract(_kept_docs(spark, tables_dir), base_url).drop("page", "pos")
+    full = extract(_kept_docs(spark, tables_dir), base_url)
+    items = F.transform(
+        "items",
+        lambda it: F.struct(
+            *[it[c].alias(c) for c in (
+                "sku", "ean", "price", "seller", "seller_id", "available_quantity", "dimensions",
+                "unit_multiplier", "images",
+            )]
+        ),
+    )
+    return full.select(
+        "product_id", "brand_id", "link_text", "url", "description", "release_date", items.alias("items"), "raw"
+    )
 
 
 def dedupe_products(spark, tables_dir, base_url: str = BASE_URL) -> DataFrame:
