@@ -71,11 +71,12 @@ def changes_from_grouped(grouped: DataFrame) -> DataFrame:
     is the representative (largest non-null) price at the key's greatest
     earlier timestamp; a null representative means no change.
     """
-    by_key = Window.partitionBy(*KEY)
-    at_ts = Window.partitionBy(*KEY, "timestamp")
-    earlier = by_key.orderBy(F.unix_micros("timestamp")).rangeBetween(Window.unboundedPreceding, -1)
+    by_time = Window.partitionBy(*KEY).orderBy("_t")
+    at_ts = by_time.rangeBetween(0, 0)
+    earlier = by_time.rangeBetween(Window.unboundedPreceding, -1)
     with_prev = (
         grouped.repartition(*KEY)
+        .withColumn("_t", F.unix_micros("timestamp"))
         .withColumn("rep", F.max("price").over(at_ts))
         .withColumn("old_price", F.last("rep").over(earlier))
     )
@@ -186,12 +187,12 @@ def availability_changes(prices: DataFrame) -> DataFrame:
     grouped = prices.groupBy(*KEY, "timestamp", "run_id", avail.alias("avail")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    at_ts = Window.partitionBy(*KEY, "timestamp")
-    earlier = Window.partitionBy(*KEY).orderBy(F.unix_micros("timestamp")).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
+    by_time = Window.partitionBy(*KEY).orderBy("_t")
+    at_ts = by_time.rangeBetween(0, 0)
+    earlier = by_time.rangeBetween(Window.unboundedPreceding, -1)
     with_prev = (
         grouped.repartition(*KEY)
+        .withColumn("_t", F.unix_micros("timestamp"))
         .withColumn("rep", F.max("avail").over(at_ts))
         .withColumn("prev", F.last("rep").over(earlier))
     )
