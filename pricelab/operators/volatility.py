@@ -139,43 +139,52 @@ def volatility_backfill_daily(
         F.count(F.when(midnight, F.lit(1))).alias("mn"),
         F.sum(F.when(midnight, F.col("price"))).alias("ms"),
         F.sum(F.when(midnight, _squared_units(F.col("price")))).alias("mq"),
-    ).withColumn("is_day", F.lit(False))
-    bounds = daily.groupBy(*KEY).agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    grid = bounds.select(
-        *KEY,
-        F.explode(
-            F.sequence(F.greatest(F.col("lo"), F.lit(d0)), F.least(F.col("hi") + wmax, F.lit(d1)))
-        ).alias("day"),
-    ).filter(F.col("day").between(d0, d1))
-    grid = grid.select(
+    )
+    # Each key needs a row for every day whose window holds any of its data.
+    # A daily row at day k stands for itself and for the days up to the key's
+    # next data day (at most ``wmax`` ahead), which carry zero sums; the
+    # rolling window then runs over these dense rows.  The next data day
+    # comes from a window with the same partitioning and order as the
+    # rolling one, so the plan has one scan and one shuffle into it.
+    by_day = Window.partitionBy(*KEY).orderBy("day")
+    with_next = daily.withColumn("next_day", F.lead("day").over(by_day))
+    last = F.least(F.coalesce(F.col("next_day") - 1, F.col("day") + wmax), F.col("day") + wmax)
+    sums = ("bn", "bs", "bq", "mn", "ms", "mq")
+    dense = with_next.select(*KEY, "day", *sums, F.explode(F.sequence(F.col("day"), last)).alias("d"))
+    both = dense.select(
         *KEY,
-        "day",
-        F.lit(0).cast("bigint").alias("bn"),
-        F.lit(None).cast(daily.schema["bs"].dataType).alias("bs"),
-        F.lit(None).cast(daily.schema["bq"].dataType).alias("bq"),
-        F.lit(0).cast("bigint").alias("mn"),
-        F.lit(None).cast(daily.schema["ms"].dataType).alias("ms"),
-        F.lit(None).cast(daily.schema["mq"].dataType).alias("mq"),
-        F.lit(True).alias("is_day"),
+        F.col("d").alias("day"),
+        *[F.when(F.col("d") == F.col("day"), F.col(m)).alias(m) for m in sums],
+        F.col("d").between(d0, d1).alias("is_day"),
+    )
+    # Running totals make every window an O(1) difference per row: the sum
+    # over days ``d-w+1 .. d`` is the total through ``d`` minus the total
+    # through the last day at or before ``d - w`` (frames from the start are
+    # evaluated incrementally, unlike bounded frames).  Decimal totals keep
+    # the differences exact.
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = both.select(
+        *KEY, "day", "is_day", "mn", "ms", "mq",
+        F.sum(F.coalesce("bn", F.lit(0))).over(running).alias("cn"),
+        F.sum(F.coalesce("bs", F.lit(0)).cast("decimal(28,4)")).over(running).cast("decimal(38,4)").alias("cs"),
+        F.sum(F.coalesce("bq", F.lit(0)).cast("decimal(38,0)")).over(running).cast("decimal(38,0)").alias("cq"),
     )
-    both = daily.unionByName(grid)
-    order = Window.partitionBy(*KEY).orderBy("day")
     cols = []
     for w in windows:
-        body = order.rangeBetween(-(w - 1), 0)
-        edge = order.rangeBetween(-w, -w)
+        before = by_day.rangeBetween(Window.unboundedPreceding, -w)
+        edge = by_day.rangeBetween(-w, -w)
+
+        def window_sum(total, edge_col, kind):
+            prior = F.coalesce(F.last(total).over(before), F.lit(0)).cast(kind)
+            at_edge = F.coalesce(F.sum(edge_col).over(edge), F.lit(0)).cast(kind)
+            return (F.col(total).cast(kind) - prior + at_edge).cast(kind)
+
         cols.append(
             F.struct(
                 F.lit(w).alias("w"),
-                (F.coalesce(F.sum("bn").over(body), F.lit(0)) + F.coalesce(F.sum("mn").over(edge), F.lit(0))).alias("n"),
-                (
-                    F.coalesce(F.sum("bs").over(body), F.lit(0)).cast("decimal(38,4)")
-                    + F.coalesce(F.sum("ms").over(edge), F.lit(0)).cast("decimal(38,4)")
-                ).cast("decimal(38,4)").alias("s"),
-                (
-                    F.coalesce(F.sum("bq").over(body), F.lit(0)).cast("decimal(38,0)")
-                    + F.coalesce(F.sum("mq").over(edge), F.lit(0)).cast("decimal(38,0)")
-                ).cast("decimal(38,0)").alias("q"),
+                window_sum("cn", "mn", "bigint").alias("n"),
+                window_sum("cs", "ms", "decimal(38,4)").alias("s"),
+                window_sum("cq", "mq", "decimal(38,0)").alias("q"),
             )
         )
     rolled = both.select(*KEY, "day", "is_day", F.array(*cols).alias("ws")).filter("is_day")
