@@ -602,3 +602,19 @@ def stream_ingest(
     run_id = run_id if run_id is not None else _new_run(spark, tables_dir, run_ts)
     source = source or glob_of(table_path(tables_dir, "search_responses"))
     return ingest(spark, source, wh, checkpoint, run_ts, run_id, base_url, **opts)
+
+
+# ------------------------------------------------------------ tracker reports
+
+def price_extremes(spark, tables_dir, days: int = 90, as_of=AS_OF) -> DataFrame:
+    """Trailing low and high price per key, the latest price and whether it is at the low."""
+    prices = _t(spark, tables_dir, "prices")
+    latest = px.latest_prices(prices.filter(F.col("timestamp") <= _ts(as_of)))
+    return rep.price_extremes(prices, latest, as_of, days)
+
+
+def delisted_products(spark, tables_dir) -> DataFrame:
+    """Products missing from the latest run with prices, and how many runs they missed."""
+    return rep.delisted_products(
+        _t(spark, tables_dir, "products"), _t(spark, tables_dir, "runs"), _t(spark, tables_dir, "prices")
+    )

@@ -240,3 +240,53 @@ def check_constraints(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("rule", "table", "key", F.col("n").cast("bigint").alias("n"))
+
+
+def price_extremes(prices: DataFrame, latest: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """Per key: lowest and highest non-null price over the trailing period and the latest price.
+
+    ``at_low`` tells whether the latest price equals the period's low, the
+    usual "best price in N days" flag of a price tracker.  The period bounds
+    reach the scan; min and max aggregate partially before the shuffle.
+    """
+    rows = prices.filter(
+        F.col("price").isNotNull()
+        & (F.col("timestamp") >= ts_lit(days_before(as_of, days)))
+        & (F.col("timestamp") <= ts_lit(as_of))
+    )
+    span = rows.groupBy(*KEY).agg(
+        F.min("price").alias("low"), F.max("price").alias("high"), F.count(F.lit(1)).alias("samples")
+    )
+    current = latest.filter(F.col("timestamp") <= ts_lit(as_of)).select(*KEY, F.col("price").alias("current_price"))
+    out = span.join(current, on=KEY, how="left")
+    return out.select(
+        *KEY, "low", "high", "current_price",
+        F.coalesce(F.col("current_price") == F.col("low"), F.lit(False)).alias("at_low"),
+        F.col("samples").cast("bigint").alias("samples"),
+    )
+
+
+def delisted_products(products: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Products the latest run with prices did not see, with how many such runs they missed.
+
+    ``last_seen`` is the time of the last run that saw a key, so the runs it
+    missed are the runs with prices after that run: their count is the run's
+    position from the end.  Runs are numbered by one small window over the
+    runs table (a few loads a day); products join it on the run time.
+    Products never seen (null ``last_seen``) missed every run.
+    """
+    with_rows = prices.filter(F.col("run_id").isNotNull()).select("run_id").distinct()
+    stamps = (
+        runs.select(F.col("id").alias("run_id"), F.col("timestamp").alias("last_seen"))
+        .join(with_rows, on="run_id", how="left_semi")
+        .withColumn("idx", F.row_number().over(Window.orderBy("last_seen", "run_id")))
+        .groupBy("last_seen").agg(F.max("idx").alias("idx"))
+    )
+    bounds = stamps.agg(F.max("idx").alias("total"), F.max("last_seen").alias("latest")).first()
+    total, latest = int(bounds["total"] or 0), bounds["latest"]
+    seen = products.groupBy(*KEY).agg(F.max("last_seen").alias("last_seen"))
+    if latest is not None:
+        seen = seen.filter(F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(latest)))
+    joined = seen.join(stamps, on="last_seen", how="left")
+    missed = F.when(F.col("last_seen").isNull(), F.lit(total)).otherwise(F.lit(total) - F.col("idx"))
+    return joined.select(*KEY, "last_seen", missed.cast("bigint").alias("missed_runs"))

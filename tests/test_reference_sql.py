@@ -35,6 +35,8 @@ CASES = [
     ("run_summary", "per_run_counts"),
     ("catalog_churn_by_run", "key_churn_per_run"),
     ("check_constraints", "table_rule_violations"),
+    ("price_extremes", "trailing_price_extremes"),
+    ("delisted_products", "missing_from_latest_run"),
 ]
 
 
