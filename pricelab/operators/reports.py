@@ -181,7 +181,7 @@ def approx_category_price_quantiles(
     error ``1 / accuracy``), so a large category never gathers its prices in
     one place.  ``n`` is exact.
     """
-    priced = catalog.filter(F.col("price").isNotNull()).select(*KEY, "price")
+    priced = catalog.filter(F.col("price").isNotNull()).select(*KEY, "price").dropDuplicates(KEY)
     joined = priced.join(key_level1(bridge, categories), on=KEY)
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     return joined.groupBy("level1").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(

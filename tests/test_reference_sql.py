@@ -37,20 +37,28 @@ CASES = [
     ("check_constraints", "table_rule_violations"),
     ("price_extremes", "trailing_price_extremes"),
     ("delisted_products", "missing_from_latest_run"),
+    ("split_malformed", "product_reject_reasons"),
+    ("read_search_responses", "pricelab.sources:landed_product_documents"),
+    ("upgrade_legacy_tables", "pricelab.plans:legacy_rows_as_prices"),
 ]
 
 
+def reference(sql_name):
+    package, _, name = sql_name.rpartition(":")
+    return sql_text(package or "pricelab.operators", name)
+
+
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, duck, job, sql_name):
     got = rows_of_spark(getattr(jobs, job)(spark, tables_dir()))
-    expected = rows_of_duck(duck, sql_text("pricelab.operators", sql_name))
+    expected = rows_of_duck(duck, reference(sql_name))
     assert_same_rows(got, expected)
 
 
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, job, sql_name):
     got = rows_of_spark(getattr(jobs, job)(spark, tables_dir("odd")))
-    expected = rows_of_duck(duck_odd, sql_text("pricelab.operators", sql_name))
+    expected = rows_of_duck(duck_odd, reference(sql_name))
     assert_same_rows(got, expected)
 
 
