@@ -40,10 +40,31 @@ CASES = [
     ("split_malformed", "product_reject_reasons"),
     ("read_search_responses", "pricelab.sources:landed_product_documents"),
     ("upgrade_legacy_tables", "pricelab.plans:legacy_rows_as_prices"),
+    ("refresh_volatility", "trailing_volatility"),
+    ("stream_latest_prices", "latest_prices"),
+    ("stream_price_changes", "price_changes"),
+    ("flatten_skus", "=FLATTEN_SKUS_SQL"),
+    ("category_paths", "=CATEGORY_PATHS_SQL"),
+    ("dedupe_products", "=DEDUPE_PRODUCTS_SQL"),
+    ("match_requested_products", "=MATCH_REQUESTED_PRODUCTS_SQL"),
+    ("load_catalog_run", "=NEW_RUN_PRICES_SQL"),
+    ("stream_ingest", "=NEW_RUN_PRICES_SQL"),
+    ("append_prices", "=PRICES_WITH_NEW_RUN_SQL"),
+    ("detect_price_changes", "=RUN_PRICE_CHANGES_SQL"),
+    ("append_price_changes", "=APPENDED_CHANGE_LOG_SQL"),
+    ("upsert_categories", "=CATEGORIES_WITH_NEW_PATHS_SQL"),
+    ("upsert_products", "=PRODUCTS_MERGED_WITH_RUN_SQL"),
+    ("link_product_categories", "=LINKS_WITH_RUN_SQL"),
+    ("scheduled_collection_run", "=SCHEDULED_RUN_VOLATILITY_SQL"),
+    ("stream_run_summary", "pricelab.streaming:rows_and_keys_per_run"),
 ]
 
 
 def reference(sql_name):
+    if sql_name.startswith("="):
+        from pricelab.operators import extract_sql
+
+        return getattr(extract_sql, sql_name[1:])
     package, _, name = sql_name.rpartition(":")
     return sql_text(package or "pricelab.operators", name)
 
