@@ -67,11 +67,13 @@ def measures(n: Column, total: Column, total_sq_units: Column) -> list[Column]:
 def compute_volatility(
     prices: DataFrame, as_of, windows=WINDOWS, min_sample: int = MIN_SAMPLE
 ) -> DataFrame:
-    """Volatility of every key for each trailing window, in one scan and one shuffle.
+    """Volatility of every key for each trailing window, in one scan.
 
     The widest window's bounds are literals, so Parquet row groups outside it
-    are skipped.  Each narrower window is a conditional sum inside the same
-    aggregation; the groups are unpivoted afterwards.
+    are skipped.  Rows are summed once per key and band (the narrowest window
+    holding them) with a map-side partial aggregation; a second, small
+    aggregation adds the bands up per window, and the groups are unpivoted
+    afterwards.
     """
     windows = sorted(set(int(w) for w in windows))
     upper = ts_lit(as_of)
@@ -80,15 +82,26 @@ def compute_volatility(
         & (F.col("timestamp") >= ts_lit(days_before(as_of, max(windows))))
         & (F.col("timestamp") <= upper)
     ).select(*KEY, "price", "timestamp")
+    # Each row counts once, in the narrowest window that holds it; a window's
+    # sums are then the sums of its own and all narrower bands (at most
+    # ``len(windows)`` rows per key after the first aggregation).
+    band = F.lit(len(windows) - 1)
+    for i in reversed(range(len(windows) - 1)):
+        band = F.when(F.col("timestamp") >= ts_lit(days_before(as_of, windows[i])), F.lit(i)).otherwise(band)
+    banded = rows.groupBy(*KEY, band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("price").alias("s"),
+        F.sum(_squared_units(F.col("price"))).alias("q"),
+    )
     aggs = []
-    for w in windows:
-        inside = F.col("timestamp") >= ts_lit(days_before(as_of, w))
+    for i, w in enumerate(windows):
+        inside = F.col("band") <= i
         aggs += [
-            F.count(F.when(inside, F.lit(1))).alias(f"n{w}"),
-            F.sum(F.when(inside, F.col("price"))).alias(f"s{w}"),
-            F.sum(F.when(inside, _squared_units(F.col("price")))).alias(f"q{w}"),
+            F.sum(F.when(inside, F.col("n"))).alias(f"n{w}"),
+            F.sum(F.when(inside, F.col("s"))).alias(f"s{w}"),
+            F.sum(F.when(inside, F.col("q"))).alias(f"q{w}"),
         ]
-    sums = rows.groupBy(*KEY).agg(*aggs)
+    sums = banded.groupBy(*KEY).agg(*aggs)
     per_window = F.explode(
         F.array(*[
             F.struct(
