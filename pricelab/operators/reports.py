@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import day_time_label, days_before, ts_lit
+from ..functions.timefmt import days_before, ts_lit
 from ..schemas import KEY
 from .catalog import key_level1, product_fields
 from .prices import backfill_price_changes

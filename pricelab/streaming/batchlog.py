@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -82,7 +81,3 @@ def glob_of(path: str) -> str:
     """A glob that matches exactly ``path``: a file source needs a folder or a pattern."""
     path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0).select(*[F.col(c) for c in df.columns])
