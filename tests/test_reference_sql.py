@@ -57,10 +57,19 @@ CASES = [
     ("link_product_categories", "=LINKS_WITH_RUN_SQL"),
     ("scheduled_collection_run", "=SCHEDULED_RUN_VOLATILITY_SQL"),
     ("stream_run_summary", "pricelab.streaming:rows_and_keys_per_run"),
+    ("search_products", "~SEARCH_PRODUCTS_SQL"),
+    ("search_products_ranked", "~SEARCH_PRODUCTS_RANKED_SQL"),
+    ("search_suggestions", "~SEARCH_SUGGESTIONS_SQL"),
+    ("browse_results", "~BROWSE_RESULTS_SQL"),
+    ("search_page", "~SEARCH_PAGE_SQL"),
 ]
 
 
 def reference(sql_name):
+    if sql_name.startswith("~"):
+        from pricelab.operators import search_sql
+
+        return getattr(search_sql, sql_name[1:])
     if sql_name.startswith("="):
         from pricelab.operators import extract_sql
 
@@ -88,3 +97,16 @@ def test_daily_volatility_matches_reference_sql(spark, duck):
     got = rows_of_spark(jobs.volatility_backfill_daily(spark, tables_dir()))
     expected = rows_of_duck(duck, sql_text("pricelab.operators", "daily_volatility"))
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("q,sort,page", [
+    ("Ximezu do Vale", "price_desc", 1), ("Ximezu do Vale", "price_asc", 2), ("vale", "relevance", 2),
+    (" Leite  integral ", "price_asc", 1), ("de", "relevance", 1), ("x", "relevance", 1),
+])
+def test_search_pages_match_reference_sql(spark, duck, q, sort, page):
+    from pricelab.operators import search_sql
+
+    got = rows_of_spark(jobs.browse_results(spark, tables_dir(), q=q, sort=sort, page=page))
+    assert_same_rows(got, rows_of_duck(duck, search_sql.browse_sql(q, sort, page)))
+    ranked = rows_of_spark(jobs.search_products_ranked(spark, tables_dir(), q=q, limit=30))
+    assert_same_rows(ranked, rows_of_duck(duck, search_sql.search_sql(q, 30, "rank")))
