@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, tables_dir)`` plus keyword parameters with the
 defaults of the scheduled work (the collection of 2026-11-30, volatility as
-of its midnight).  Jobs that write take their output folder from the
+of its midnight).  Each applies the library's session settings first
+(``session.configure``: UTC session zone, adaptive execution).  Jobs that write take their output folder from the
 ``warehouse`` argument or, when it is omitted, make a fresh one under the
 session's shared ``spark.checkpoint.dir``.
 """
@@ -16,6 +17,7 @@ from .operators import catalog as cat
 from .operators import prices as px
 from .operators import reports as rep
 from .operators import volatility as vol
+from .session import configure
 from .sources.tables import read_table
 
 AS_OF = "2026-11-30 00:00:00"
@@ -30,6 +32,7 @@ SAMPLE_QUERY = "café"
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    configure(spark)
     return read_table(spark, tables_dir, name)
 
 
@@ -553,6 +556,7 @@ def product_page(spark, tables_dir, sku: str = SAMPLE_SKU, days: int = 30, as_of
 def _stream_folders(spark, purpose, root, checkpoint):
     from .session import scratch_folder
 
+    configure(spark)
     base = scratch_folder(spark, purpose)
     return root or f"{base}/tables", checkpoint or f"{base}/checkpoint"
 
@@ -597,6 +601,7 @@ def stream_ingest(
     from .streaming.batchlog import glob_of
     from .streaming.ingest import stream_ingest as ingest
 
+    configure(spark)
     wh = open_warehouse(spark, tables_dir, warehouse)
     checkpoint = checkpoint or f"{wh.root}/_checkpoint/ingest"
     run_id = run_id if run_id is not None else _new_run(spark, tables_dir, run_ts)

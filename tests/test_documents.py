@@ -203,3 +203,23 @@ def test_legacy_timestamps_and_decimals(spark):
     assert got[1][2] == dt.datetime(2026, 6, 3, 18, 5, 4, 123456)
     assert got[2][2] == dt.datetime(2026, 6, 3, 15, 5)
     assert got[3][2] is None and got[4][2] is None and all(g[3] is None for g in got)
+
+
+def test_old_tables_reach_the_current_layout(spark):
+    import datetime as dt
+
+    from pricelab.plans.legacy import upgrade_legacy_tables
+
+    # Rows below are made up for the test: an old store without run ids or seen dates.
+    old_products = spark.createDataFrame([("1", None, "10", "Pão", None, None, None)],
+                                         "sku string, ean string, product_id string, name string, brand string, url string, image string")
+    old_prices = spark.createDataFrame([("1", None, 9.99, None, True, "2026-06-01 03:05:00")],
+                                       "sku string, ean string, price double, list_price double, available boolean, timestamp string")
+    old_bridge = spark.createDataFrame([("1", "", 3), ("1", "", 3)], "sku string, ean string, category_id bigint")
+    tables = upgrade_legacy_tables(spark, {"products": old_products, "prices": old_prices, "product_categories": old_bridge})
+    product = tables["products"].collect()[0]
+    assert product.ean == "" and product.first_seen is None and product.last_seen is None
+    price = tables["prices"].collect()[0]
+    assert price.timestamp == dt.datetime(2026, 6, 1, 3, 5) and price.run_id is None and str(price.price) == "9.9900"
+    assert tables["product_categories"].count() == 1
+    assert tables["runs"].count() == 0 and tables["categories"].columns == schemas.column_names(schemas.CATEGORIES)
