@@ -289,15 +289,15 @@ def _snapshot(spark, tables_dir, base_url: str = BASE_URL):
 def collect_catalog_snapshot(spark, tables_dir, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:
     """The deduplicated catalog snapshot of one crawl, written as JSON with rejects quarantined."""
     from .plans.load import write_snapshot
-    from .plans.warehouse import open_warehouse
+    from .plans.warehouse import new_attempt, open_warehouse
 
     wh = open_warehouse(spark, tables_dir, warehouse)
     snapshot, rejected = _snapshot(spark, tables_dir, base_url)
-    return write_snapshot(wh, snapshot, rejected, 0)
+    return write_snapshot(wh, snapshot, rejected, _new_run(spark, tables_dir, RUN_TS), new_attempt())
 
 
 def write_catalog_json(spark, tables_dir, path: str | None = None) -> DataFrame:
-    """Write the snapshot to a folder (replacing it) and read it back."""
+    """Write the snapshot to a new folder and read it back (a new folder replaces the old one)."""
     from .session import scratch_folder
     from .sources.catalog_json import read_catalog_json as read
     from .sources.catalog_json import write_catalog_json as write
@@ -318,7 +318,7 @@ def read_catalog_json(spark, tables_dir, path: str | None = None, layout: str =
         path = scratch_folder(spark, "catalog-json")
         if layout == "array":
             snapshot.select(F.to_json(F.collect_list(F.struct("*")), {"ignoreNullFields": "false"}).alias("value")) \
-                .coalesce(1).write.mode("overwrite").text(path)
+                .coalesce(1).write.mode("errorifexists").text(path)
         else:
             write(snapshot, path)
     return read(spark, path)
@@ -418,25 +418,27 @@ def detect_price_changes(spark, tables_dir, run_ts=RUN_TS) -> DataFrame:
 
 
 def append_prices(spark, tables_dir, run_ts=RUN_TS, run_id: int | None = None, warehouse: str | None = None) -> DataFrame:
-    """Prices with the run's rows written to (and replacing) its partition."""
-    from .plans.warehouse import open_warehouse
+    """Prices with the run's rows written as a new attempt of its partition, replacing its old rows."""
+    from .plans.warehouse import new_attempt, open_warehouse
 
     wh = open_warehouse(spark, tables_dir, warehouse)
     run_id = run_id if run_id is not None else _new_run(spark, tables_dir, run_ts)
-    wh.write_run_facts("prices", _new_price_rows(spark, tables_dir, run_ts, run_id), run_id)
-    return wh.facts("prices", exclude_run=run_id).unionByName(wh.run_rows("prices", run_id))
+    attempt = new_attempt()
+    wh.write_run_facts("prices", _new_price_rows(spark, tables_dir, run_ts, run_id), run_id, attempt)
+    return wh.facts("prices", exclude_run=run_id).unionByName(wh.run_rows("prices", run_id, attempt))
 
 
 def append_price_changes(spark, tables_dir, run_ts=RUN_TS, warehouse: str | None = None) -> DataFrame:
-    """The change log with the run's detected changes written to (and replacing) its partition."""
-    from .plans.warehouse import open_warehouse
+    """The change log with the run's detected changes written as a new attempt, replacing its old rows."""
+    from .plans.warehouse import new_attempt, open_warehouse
 
     wh = open_warehouse(spark, tables_dir, warehouse)
     run_id = _new_run(spark, tables_dir, run_ts)
-    wh.write_run_facts("price_changes", detect_price_changes(spark, tables_dir, run_ts), run_id)
+    attempt = new_attempt()
+    wh.write_run_facts("price_changes", detect_price_changes(spark, tables_dir, run_ts), run_id, attempt)
     history = px.backfill_price_changes(_t(spark, tables_dir, "prices"))
     kept = history.filter(F.col("run_id").isNull() | (F.col("run_id") != run_id))
-    return kept.unionByName(wh.run_rows("price_changes", run_id))
+    return kept.unionByName(wh.run_rows("price_changes", run_id, attempt))
 
 
 def load_catalog_run(spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:
@@ -446,7 +448,7 @@ def load_catalog_run(spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_URL,
 
     wh = open_warehouse(spark, tables_dir, warehouse)
     snapshot, rejected = _snapshot(spark, tables_dir, base_url)
-    return load(wh, snapshot, run_ts, rejected=rejected)[1]
+    return load(wh, snapshot, run_ts, rejected=rejected)[2]
 
 
 def sitemap_catalog_load(spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:
@@ -455,17 +457,21 @@ def sitemap_catalog_load(spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_
     from .plans.warehouse import open_warehouse
 
     wh = open_warehouse(spark, tables_dir, warehouse)
-    return load(wh, _t(spark, tables_dir, "sitemap_docs"), _responses(spark, tables_dir), run_ts, base_url)[1]
+    return load(wh, _t(spark, tables_dir, "sitemap_docs"), _responses(spark, tables_dir), run_ts, base_url)[2]
 
 
 def refresh_volatility(spark, tables_dir, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
-    """Recompute volatility at ``as_of`` and upsert it into the (initially empty) metrics table."""
+    """Recompute volatility at ``as_of`` and upsert it into the metrics of the latest run."""
     from .plans.load import refresh_volatility as refresh
-    from .plans.warehouse import open_warehouse
+    from .plans.warehouse import new_attempt, open_warehouse
 
     wh = open_warehouse(spark, tables_dir, warehouse)
-    top = wh.committed_runs().agg(F.max("id")).first()[0]
-    return refresh(wh, as_of, int(top or 0))[1]
+    top = wh.committed_runs().agg(F.max(F.struct("id", "timestamp")).alias("m")).first()["m"]
+    run_id, run_ts = (int(top["id"]), top["timestamp"]) if top else (0, as_of)
+    attempt = new_attempt()
+    merged = refresh(wh, as_of, run_id, attempt)[1]
+    wh.commit_run(run_id, run_ts, attempt)
+    return merged
 
 
 def scheduled_collection_run(spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:

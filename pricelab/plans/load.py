@@ -1,8 +1,9 @@
 """Loading one catalog snapshot as a collection run, and refreshing volatility.
 
 A load is a pure function of the tables as they stood before the run and of
-the snapshot, written to the run's partitions; the run row is written last.
-Loading the same run again therefore leaves every table as after one load.
+the snapshot, written to a new attempt of the run; the run row that makes the
+attempt visible is written last.  Loading the same run again therefore leaves
+every table as after one load.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from ..operators import prices as px
 from ..operators import volatility as vol
 from ..sources import catalog_json
 from ..sources.responses import read_search_responses
-from .warehouse import Warehouse
+from .warehouse import Warehouse, new_attempt
 
 
 def collect_catalog_snapshot(responses: DataFrame, base_url: str) -> tuple[DataFrame, DataFrame]:
@@ -27,22 +28,17 @@ def collect_catalog_snapshot(responses: DataFrame, base_url: str) -> tuple[DataF
     return ex.snapshot_from_docs(docs, base_url)
 
 
-def write_snapshot(wh: Warehouse, snapshot: DataFrame, rejected: DataFrame | None, run_id: int) -> DataFrame:
+def write_snapshot(
+    wh: Warehouse, snapshot: DataFrame, rejected: DataFrame | None, run_id: int, attempt: str
+) -> DataFrame:
     """Write the snapshot as JSON and the rejects to quarantine; return the snapshot read back."""
-    path = wh.partition("snapshots", run_id)
+    path = wh.partition("snapshots", run_id, attempt)
     catalog_json.write_catalog_json(snapshot, path)
     if rejected is not None:
-        rejected.write.mode("overwrite").parquet(wh.partition("quarantine", run_id))
+        rejected.write.mode("errorifexists").parquet(wh.partition("quarantine", run_id, attempt))
     return catalog_json.read_catalog_json(wh.spark, path)
 
 
-def stage_sku_rows(wh: Warehouse, snapshot: DataFrame, run_id: int) -> DataFrame:
-    """Flatten the snapshot once and keep it as a table, so every later step reads the same rows."""
-    path = wh.partition("staging_sku_rows", run_id)
-    ex.flatten_skus(snapshot).write.mode("overwrite").parquet(path)
-    return wh.spark.read.parquet(path)
-
-
 def latest_before(wh: Warehouse, run_id: int) -> DataFrame:
     """Each key's latest price row before the run: the stored state, or the history when none is stored."""
     state = wh.version_before("latest_prices", run_id)
@@ -61,52 +57,55 @@ def run_price_rows(sku_rows: DataFrame, run_ts, run_id: int) -> DataFrame:
 def load_catalog_run(
     wh: Warehouse, snapshot: DataFrame, run_ts, run_id: int | None = None, commit: bool = True,
     rejected: DataFrame | None = None,
-) -> tuple[int, DataFrame]:
+) -> tuple[int, str, DataFrame]:
     """Load a snapshot as run ``run_id`` (default: the run stamped ``run_ts`` or the next id).
 
-    Writes, in order: the snapshot JSON, the staged SKU rows, categories with
-    unseen paths added, products merged, the run's prices and price changes,
-    each key's latest price, the category links, and finally the run row.
-    Returns the run id and the price rows appended for it.
+    Each call is a new attempt.  It writes, in order: the snapshot JSON, the
+    staged SKU rows, categories with unseen paths added, products merged, the
+    run's prices and price changes, each key's latest price, the category
+    links, and finally (with ``commit``) the run row that makes the attempt
+    visible.  Returns the run id, the attempt and the price rows appended.
     """
     if run_id is None:
         run_id = wh.next_run_id(run_ts)
-    snapshot = write_snapshot(wh, snapshot, rejected, run_id)
-    sku_rows = stage_sku_rows(wh, snapshot, run_id)
+    attempt = new_attempt()
+    snapshot = write_snapshot(wh, snapshot, rejected, run_id, attempt)
+    sku_rows = wh.write_staging("staging_sku_rows", ex.flatten_skus(snapshot), run_id, attempt)
 
     categories = cat.upsert_categories(wh.table_before("categories", run_id), cat.category_paths(snapshot))
-    categories = wh.write_version("categories", categories, run_id)
+    categories = wh.write_version("categories", categories, run_id, attempt)
     products = cat.upsert_products(wh.table_before("products", run_id), sku_rows, run_ts)
-    wh.write_version("products", products, run_id)
+    wh.write_version("products", products, run_id, attempt)
 
-    new_rows = run_price_rows(sku_rows, run_ts, run_id)
-    wh.write_run_facts("prices", new_rows, run_id)
-    appended = wh.run_rows("prices", run_id)
+    wh.write_run_facts("prices", run_price_rows(sku_rows, run_ts, run_id), run_id, attempt)
+    appended = wh.run_rows("prices", run_id, attempt)
 
     before = latest_before(wh, run_id)
-    wh.write_run_facts("price_changes", px.detect_price_changes(appended, before), run_id)
+    wh.write_run_facts("price_changes", px.detect_price_changes(appended, before), run_id, attempt)
     latest = px.latest_prices(before.unionByName(appended.select(*px.PRICE_COLUMNS)))
-    wh.write_version("latest_prices", latest, run_id)
+    wh.write_version("latest_prices", latest, run_id, attempt)
 
     links = cat.link_product_categories(wh.table_before("product_categories", run_id), sku_rows, categories)
-    wh.write_version("product_categories", links, run_id)
+    wh.write_version("product_categories", links, run_id, attempt)
     if commit:
-        wh.commit_run(run_id, run_ts)
-    return run_id, appended
+        wh.commit_run(run_id, run_ts, attempt)
+    return run_id, attempt, appended
 
 
-def refresh_volatility(wh: Warehouse, as_of, run_id: int, include_run: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Recompute all windows at ``as_of`` in one scan and upsert them as the metrics of ``run_id``.
+def refresh_volatility(
+    wh: Warehouse, as_of, run_id: int, attempt: str, include_open_run: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Recompute all windows at ``as_of`` in one scan and store them as the metrics of the attempt.
 
-    Returns ``(fresh, merged)``; keys that no longer qualify keep their old rows.
+    With ``include_open_run`` the attempt's own (not yet committed) price rows
+    count.  Returns ``(fresh, merged)``; keys that no longer qualify keep their
+    old rows.
     """
-    prices = wh.facts("prices", include_run=run_id if include_run else None)
-    fresh = vol.compute_volatility(prices, as_of)
-    fresh_path = wh.partition("staging_volatility", run_id)
-    fresh.write.mode("overwrite").parquet(fresh_path)
-    fresh = wh.spark.read.parquet(fresh_path).select(*vol.METRIC_COLUMNS)
+    prices = wh.facts("prices", include=(run_id, attempt) if include_open_run else None)
+    fresh = wh.write_staging("staging_volatility", vol.compute_volatility(prices, as_of), run_id, attempt)
+    fresh = fresh.select(*vol.METRIC_COLUMNS)
     merged = vol.upsert_volatility(wh.table_before("volatility_metrics", run_id), fresh)
-    return fresh, wh.write_version("volatility_metrics", merged, run_id)
+    return fresh, wh.write_version("volatility_metrics", merged, run_id, attempt)
 
 
 def scheduled_collection_run(wh: Warehouse, responses: DataFrame, run_ts, base_url: str) -> DataFrame:
@@ -116,9 +115,9 @@ def scheduled_collection_run(wh: Warehouse, responses: DataFrame, run_ts, base_u
     run whose volatility refresh failed.  Returns the fresh metrics.
     """
     snapshot, rejected = collect_catalog_snapshot(responses, base_url)
-    run_id, _ = load_catalog_run(wh, snapshot, run_ts, commit=False, rejected=rejected)
-    fresh, _ = refresh_volatility(wh, run_ts, run_id, include_run=True)
-    wh.commit_run(run_id, run_ts)
+    run_id, attempt, _ = load_catalog_run(wh, snapshot, run_ts, commit=False, rejected=rejected)
+    fresh, _ = refresh_volatility(wh, run_ts, run_id, attempt, include_open_run=True)
+    wh.commit_run(run_id, run_ts, attempt)
     return fresh
 
 

@@ -16,7 +16,7 @@ from ..operators import extract as ex
 from ..sources import responses as rs
 from ..sources import sitemaps as sm
 from .load import load_catalog_run
-from .warehouse import Warehouse
+from .warehouse import Warehouse, new_attempt
 
 
 def sitemap_ids(sitemap_docs: DataFrame) -> DataFrame:
@@ -52,13 +52,13 @@ def sitemap_snapshot(
 
 def sitemap_catalog_load(
     wh: Warehouse, sitemap_docs: DataFrame, responses: DataFrame, run_ts, base_url: str, batch_size: int = 100
-) -> tuple[int, DataFrame]:
+) -> tuple[int, str, DataFrame]:
     """Commit the run row, then load the sitemap products under it; returns the run's price rows."""
     run_id = wh.next_run_id(run_ts)
-    wh.commit_run(run_id, run_ts)
+    opening = new_attempt()
+    wh.commit_run(run_id, run_ts, opening)
     snapshot, rejected = sitemap_snapshot(sitemap_docs, responses, base_url, batch_size)
-    batches_path = wh.partition("sitemap_batches", run_id)
-    snapshot.select("product_id", "batch").write.mode("overwrite").parquet(batches_path)
+    wh.write_staging("sitemap_batches", snapshot.select("product_id", "batch"), run_id, opening)
     return load_catalog_run(
         wh, snapshot.drop("batch"), run_ts, run_id=run_id, commit=True, rejected=rejected
     )

@@ -1,18 +1,17 @@
-"""Run-versioned table folders on top of a read-only starting set of tables.
+"""Run-versioned, append-only table folders on top of a read-only starting set of tables.
 
-Parquet has no transactions or ``MERGE``.  A load therefore never rewrites
-what it reads.  Under the warehouse root every table is partitioned by
-``run_id``:
+Parquet has no transactions or ``MERGE``, and a job must not rewrite what it
+reads.  Under the warehouse root every table is partitioned by ``run_id`` and
+by ``attempt`` (a fresh id per load attempt):
 
-* fact tables (``prices``, ``price_changes``) hold the rows *of* a run in its
-  partition;
-* dimension tables (``products``, ``categories``, ``product_categories``,
+* fact tables (``prices``, ``price_changes``) hold the rows *of* a run;
+* versioned tables (``products``, ``categories``, ``product_categories``,
   ``latest_prices``, ``volatility_metrics``) hold the whole table *as of* a
-  run in its partition;
-* ``runs/run_id=N`` holds the run's row and is written last: it is the
-  commit.  Readers only see committed runs, so a failed load leaves nothing
-  visible, and a retry overwrites the run's partitions (dynamic partition
-  overwrite) instead of adding to them.
+  run;
+* ``runs/run_id=N/attempt=A`` holds the run's row and the commit time, and is
+  written last: it is the commit.  Readers use, per run, the attempt
+  committed last, so a failed attempt is never read and a retry writes a new
+  attempt beside it.  Nothing is ever deleted or overwritten.
 
 The starting tables (the ``base`` folder, one ``<table>.parquet`` each) are
 read in place, never copied.
@@ -20,6 +19,8 @@ read in place, never copied.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,6 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..sources.tables import TABLE_SCHEMAS, conform, table_path
 
-FACT_TABLES = ("prices", "price_changes")
-VERSIONED_TABLES = ("products", "categories", "product_categories", "latest_prices", "volatility_metrics")
-
 EXTRA_SCHEMAS = {"latest_prices": schemas.PRICES}
 
 
@@ -38,13 +36,22 @@ def _ddl(name: str) -> str:
     return EXTRA_SCHEMAS.get(name) or TABLE_SCHEMAS[name]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
     return fs.exists(jpath)
 
 
+def new_attempt() -> str:
+    """A fresh attempt id; ids sort by creation time and always read back as text."""
+    return "a" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:8]
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -55,8 +62,8 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def partition(self, table: str, run_id: int) -> str:
-        return f"{self.path(table)}/run_id={int(run_id)}"
+    def partition(self, table: str, run_id: int, attempt: str) -> str:
+        return f"{self.path(table)}/run_id={int(run_id)}/attempt={attempt}"
 
     def _base(self, table: str) -> DataFrame | None:
         if not self.base:
@@ -70,21 +77,37 @@ class Warehouse:
         return self.spark.createDataFrame([], schemas.struct_type(_ddl(table)))
 
     # ------------------------------------------------------------------ runs
+    def _commits(self) -> DataFrame | None:
+        if not _exists(self.spark, self.path("runs")):
+            return None
+        return self.spark.read.schema(
+            "timestamp timestamp, committed_at timestamp, run_id bigint, attempt string"
+        ).parquet(self.path("runs"))
+
+    def committed_attempts(self) -> dict[int, str]:
+        """Per committed run, the attempt committed last (one small row per run)."""
+        commits = self._commits()
+        if commits is None:
+            return {}
+        rows = commits.groupBy("run_id").agg(F.max(F.struct("committed_at", "attempt")).alias("m")).collect()
+        return {int(r["run_id"]): r["m"]["attempt"] for r in rows}
+
     def committed_runs(self) -> DataFrame:
         """All runs: the starting ones and those committed under the root."""
         parts = []
         base = self._base("runs")
         if base is not None:
             parts.append(base)
-        if _exists(self.spark, self.path("runs")):
-            parts.append(self.spark.read.parquet(self.path("runs")).select("run_id", "timestamp")
-                         .withColumnRenamed("run_id", "id"))
+        commits = self._commits()
+        if commits is not None:
+            latest = commits.groupBy("run_id").agg(F.max(F.struct("committed_at", "timestamp")).alias("m"))
+            parts.append(latest.select(F.col("run_id").alias("id"), F.col("m.timestamp").alias("timestamp")))
         if not parts:
             return self._empty("runs")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.select(F.col("id").cast("bigint").alias("id"), "timestamp")
+        return out.select(F.col("id").cast("bigint").alias("id"), "timestamp").dropDuplicates(["id"])
 
     def next_run_id(self, run_ts) -> int:
         """The id of the run stamped ``run_ts``: its committed id if it exists, else ``max(id) + 1``."""
@@ -98,42 +121,26 @@ class Warehouse:
             return int(row["same"])
         return int(row["top"] or 0) + 1
 
-    def _committed_ids(self) -> set[int]:
-        return {int(r["id"]) for r in self.committed_runs().select("id").distinct().collect()}
-
-    def _version_ids(self, table: str) -> list[int]:
-        """Run ids with a written version of ``table`` (a listing of folder names)."""
-        if not _exists(self.spark, self.path(table)):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        ids = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("run_id="):
-                value = name[len("run_id="):]
-                if value.lstrip("-").isdigit():
-                    ids.append(int(value))
-        return sorted(ids)
-
-    def version_before(self, table: str, run_id: int) -> DataFrame | None:
-        """The newest committed version of ``table`` older than ``run_id``, if any."""
-        committed = self._committed_ids()
-        older = [v for v in self._version_ids(table) if v < run_id and v in committed]
-        if not older:
-            return None
-        return conform(self.spark.read.parquet(self.partition(table, max(older))), _ddl(table))
-
-    def commit_run(self, run_id: int, run_ts) -> None:
+    def commit_run(self, run_id: int, run_ts, attempt: str) -> None:
+        """Make ``attempt`` the visible state of run ``run_id``."""
         from ..functions.timefmt import ts_lit
 
-        row = self.spark.range(1).select(ts_lit(run_ts).alias("timestamp"), F.lit(run_id).cast("bigint").alias("run_id"))
-        row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
-            self.path("runs")
+        row = self.spark.range(1).select(
+            ts_lit(run_ts).alias("timestamp"), F.current_timestamp().alias("committed_at")
         )
+        row.write.mode("errorifexists").parquet(self.partition("runs", run_id, attempt))
 
     # -------------------------------------------------------------- reading
+    def version_before(self, table: str, run_id: int) -> DataFrame | None:
+        """The newest committed version of ``table`` older than ``run_id``, if any."""
+        for prior, attempt in sorted(self.committed_attempts().items(), reverse=True):
+            if prior >= run_id:
+                continue
+            path = self.partition(table, prior, attempt)
+            if _exists(self.spark, path):
+                return conform(self.spark.read.parquet(path), _ddl(table))
+        return None
+
     def table_before(self, table: str, run_id: int) -> DataFrame:
         """A versioned table as of the last committed run before ``run_id`` (else the starting table)."""
         version = self.version_before(table, run_id)
@@ -147,26 +154,32 @@ class Warehouse:
 
     def facts(
         self, table: str, before_run: int | None = None, exclude_run: int | None = None,
-        include_run: int | None = None,
+        include: tuple[int, str] | None = None,
     ) -> DataFrame:
-        """A fact table: starting rows plus rows of committed runs.
+        """A fact table: starting rows, rows of committed attempts, and optionally one open attempt.
 
-        Run partitions are selected by a semi join with the committed runs,
-        which Spark turns into partition pruning.
+        Attempts are selected by a semi join on ``(run_id, attempt)`` with the
+        (small) commit table, which Spark turns into partition pruning.
         """
         parts = []
         base = self._base(table)
         if base is not None:
             parts.append(base)
         if _exists(self.spark, self.path(table)):
-            visible = self.committed_runs().select(F.col("id").alias("run_id"))
-            if include_run is not None:
-                visible = visible.unionByName(self.spark.range(1).select(F.lit(include_run).cast("bigint").alias("run_id")))
-            rows = self.spark.read.parquet(self.path(table)).join(visible.distinct(), on="run_id", how="left_semi")
-            parts.append(conform(rows, _ddl(table)))
-        extra = f"{self.path(table)}_unrun"
-        if _exists(self.spark, extra):
-            parts.append(conform(self.spark.read.parquet(extra), _ddl(table)))
+            visible = dict(self.committed_attempts())
+            if include is not None:
+                visible[int(include[0])] = include[1]
+            if visible:
+                keys = self.spark.createDataFrame(
+                    [(k, v) for k, v in visible.items()], "run_id bigint, attempt string"
+                )
+                rows = self.spark.read.parquet(self.path(table)).join(
+                    F.broadcast(keys), on=["run_id", "attempt"], how="left_semi"
+                )
+                parts.append(conform(rows, _ddl(table)))
+        unrun = self.current_unrun(table)
+        if unrun is not None:
+            parts.append(unrun)
         out = parts[0] if parts else self._empty(table)
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -176,31 +189,57 @@ class Warehouse:
             out = out.filter(F.col("run_id").isNull() | (F.col("run_id") != F.lit(exclude_run)))
         return out
 
-    def run_rows(self, table: str, run_id: int) -> DataFrame:
-        """The rows a run wrote to a fact table, committed or not."""
+    def run_rows(self, table: str, run_id: int, attempt: str) -> DataFrame:
+        """The rows one attempt of a run wrote to a fact table, committed or not."""
         return conform(
-            self.spark.read.parquet(self.partition(table, run_id)).withColumn("run_id", F.lit(run_id).cast("bigint")),
+            self.spark.read.parquet(self.partition(table, run_id, attempt))
+            .withColumn("run_id", F.lit(run_id).cast("bigint")),
             _ddl(table),
         )
 
+    def committed_run_rows(self, table: str, run_id: int) -> DataFrame:
+        return self.run_rows(table, run_id, self.committed_attempts()[int(run_id)])
+
     # -------------------------------------------------------------- writing
-    def write_run_facts(self, table: str, rows: DataFrame, run_id: int) -> None:
-        """Replace the run's partition of a fact table with ``rows``."""
-        out = conform(rows, _ddl(table)).withColumn("run_id", F.lit(run_id).cast("bigint"))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
-            self.path(table)
+    def write_run_facts(self, table: str, rows: DataFrame, run_id: int, attempt: str) -> None:
+        """Write the rows of one attempt of a run to a fact table."""
+        conform(rows, _ddl(table)).drop("run_id").write.mode("errorifexists").parquet(
+            self.partition(table, run_id, attempt)
         )
 
-    def write_unrun_facts(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the rows of a fact table that belong to no run (e.g. the old store's history)."""
-        path = f"{self.path(table)}_unrun"
-        conform(rows, _ddl(table)).write.mode("overwrite").parquet(path)
+    def write_version(self, table: str, rows: DataFrame, run_id: int, attempt: str) -> DataFrame:
+        """Write the whole table as of one attempt of a run and return it read back."""
+        path = self.partition(table, run_id, attempt)
+        conform(rows, _ddl(table)).write.mode("errorifexists").parquet(path)
         return conform(self.spark.read.parquet(path), _ddl(table))
 
-    def write_version(self, table: str, rows: DataFrame, run_id: int) -> DataFrame:
-        """Write the whole table as of ``run_id`` and return it read back."""
-        conform(rows, _ddl(table)).write.mode("overwrite").parquet(self.partition(table, run_id))
-        return conform(self.spark.read.parquet(self.partition(table, run_id)), _ddl(table))
+    def write_staging(self, name: str, rows: DataFrame, run_id: int, attempt: str) -> DataFrame:
+        """Keep an intermediate of one attempt as a table (cuts lineage, fixes its rows)."""
+        path = self.partition(name, run_id, attempt)
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    # ------------------------------------------------- rows outside any run
+    def _unrun_path(self, table: str) -> str:
+        return f"{self.path(table)}_unrun"
+
+    def current_unrun(self, table: str) -> DataFrame | None:
+        marks = f"{self._unrun_path(table)}/_commits"
+        if not _exists(self.spark, marks):
+            return None
+        last = self.spark.read.schema("committed_at timestamp, attempt string").parquet(marks).agg(
+            F.max(F.struct("committed_at", "attempt")).alias("m")
+        ).first()["m"]["attempt"]
+        return conform(self.spark.read.parquet(f"{self._unrun_path(table)}/attempt={last}"), _ddl(table))
+
+    def write_unrun_facts(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add a new version of a fact table's rows that belong to no run (the old store's history)."""
+        attempt = new_attempt()
+        conform(rows, _ddl(table)).write.mode("errorifexists").parquet(f"{self._unrun_path(table)}/attempt={attempt}")
+        self.spark.range(1).select(
+            F.current_timestamp().alias("committed_at"), F.lit(attempt).alias("attempt")
+        ).write.mode("append").parquet(f"{self._unrun_path(table)}/_commits")
+        return self.current_unrun(table)
 
 
 def open_warehouse(spark: SparkSession, base: str | None, root: str | None = None) -> Warehouse:
@@ -208,4 +247,3 @@ def open_warehouse(spark: SparkSession, base: str | None, root: str | None = Non
     from ..session import scratch_folder
 
     return Warehouse(spark, root or scratch_folder(spark, "warehouse"), base)
-

@@ -1,11 +1,12 @@
-"""Batch-versioned tables written from ``foreachBatch``.
+"""Batch-versioned, append-only tables written from ``foreachBatch``.
 
 Structured Streaming replays a micro-batch after a failure with the same
-batch id and the same rows.  Each batch therefore writes its outputs to
-folders named by its id (overwritten on replay) and finishes by writing a
-done marker.  A reader of "the state before batch N" takes the newest version
-with a done marker and an id below N, so a half-written batch is never read
-and a replayed batch recomputes exactly what it wrote the first time.
+batch id and the same rows.  Each run of a batch handler is an attempt: it
+writes its outputs under ``<table>/batch=N/attempt=A`` (always a new folder)
+and finishes by writing a done marker ``_done/batch=N/attempt=A``.  Readers
+use, per batch, the attempt marked done last, and "the state before batch N"
+is the newest done version older than N, so a half-written attempt is never
+read and nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..plans.warehouse import new_attempt
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -21,16 +24,17 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _list_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     jpath, fs = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and name[len(prefix):].isdigit():
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath)
 
 
 @dataclass
@@ -38,40 +42,59 @@ class BatchLog:
     spark: SparkSession
     root: str
 
-    def _path(self, table: str, batch_id: int) -> str:
-        return f"{self.root.rstrip('/')}/{table}/batch={int(batch_id)}"
+    def _path(self, table: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root.rstrip('/')}/{table}/batch={int(batch_id)}/attempt={attempt}"
+
+    def begin(self) -> str:
+        """A new attempt id for one run of a batch handler."""
+        return new_attempt()
+
+    def done(self) -> dict[int, str]:
+        """Per finished batch, its attempt marked done last."""
+        base = f"{self.root.rstrip('/')}/_done"
+        out = {}
+        for b in _children(self.spark, base, "batch="):
+            if b.isdigit():
+                attempts = sorted(_children(self.spark, f"{base}/batch={b}", "attempt="))
+                if attempts:
+                    out[int(b)] = attempts[-1]
+        return out
 
     def done_ids(self) -> list[int]:
-        return _list_ids(self.spark, f"{self.root.rstrip('/')}/_done", "batch=")
+        return sorted(self.done())
 
-    def mark_done(self, batch_id: int) -> None:
-        self.spark.range(1).write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/_done/batch={int(batch_id)}")
+    def mark_done(self, batch_id: int, attempt: str) -> None:
+        self.spark.range(1).write.mode("errorifexists").parquet(
+            f"{self.root.rstrip('/')}/_done/batch={int(batch_id)}/attempt={attempt}"
+        )
 
-    def write(self, table: str, batch_id: int, rows: DataFrame) -> DataFrame:
-        path = self._path(table, batch_id)
-        rows.write.mode("overwrite").parquet(path)
+    def write(self, table: str, batch_id: int, attempt: str, rows: DataFrame) -> DataFrame:
+        path = self._path(table, batch_id, attempt)
+        rows.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _done_paths(self, table: str, before: int | None = None, after: int | None = None) -> list[tuple[int, str]]:
+        out = []
+        for b, attempt in sorted(self.done().items()):
+            if (before is None or b < before) and (after is None or b > after):
+                path = self._path(table, b, attempt)
+                if _exists(self.spark, path):
+                    out.append((b, path))
+        return out
+
     def version_before(self, table: str, batch_id: int, schema) -> DataFrame:
         """The newest done version of a whole-table state older than ``batch_id`` (empty if none)."""
-        done = [b for b in self.done_ids() if b < batch_id]
-        have = set(_list_ids(self.spark, f"{self.root.rstrip('/')}/{table}", "batch="))
-        older = [b for b in done if b in have]
-        if not older:
+        paths = self._done_paths(table, before=batch_id)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(table, max(older)))
+        return self.spark.read.schema(schema).parquet(paths[-1][1])
 
     def latest(self, table: str, schema) -> DataFrame:
         return self.version_before(table, 2**62, schema)
 
     def appended(self, table: str, schema, before: int | None = None, after: int | None = None) -> DataFrame:
         """The union of a per-batch append table over done batches, optionally in ``(after, before)``."""
-        done = [
-            b for b in self.done_ids()
-            if (before is None or b < before) and (after is None or b > after)
-        ]
-        have = set(_list_ids(self.spark, f"{self.root.rstrip('/')}/{table}", "batch="))
-        paths = [self._path(table, b) for b in done if b in have]
+        paths = [p for _, p in self._done_paths(table, before=before, after=after)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

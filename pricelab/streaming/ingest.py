@@ -47,19 +47,20 @@ def ingest_batch(
     log: BatchLog, wh: Warehouse, responses: DataFrame, batch_id: int, run_ts, run_id: int,
     base_url: str, commit_every: int,
 ) -> None:
+    attempt = log.begin()
     docs = read_search_responses(responses.filter(F.col("page").isNotNull()))
     checked = ex.split_malformed(docs)
-    log.write("rejected", batch_id, checked.filter(~F.col("ok")).select(*schemas.column_names(REJECT_SCHEMA)))
+    log.write("rejected", batch_id, attempt, checked.filter(~F.col("ok")).select(*schemas.column_names(REJECT_SCHEMA)))
     kept = checked.filter(F.col("ok")).drop("ok", "reason")
-    staged = log.write("staged", batch_id, ex.extract_products(kept, base_url).select(*schemas.column_names(STAGED_SCHEMA)))
+    staged = log.write("staged", batch_id, attempt, ex.extract_products(kept, base_url).select(*schemas.column_names(STAGED_SCHEMA)))
     pending = _staged_since_last_load(log, batch_id) + staged.count()
     if pending >= commit_every:
         snapshot = ex.dedupe_products(
             log.appended("staged", schemas.struct_type(STAGED_SCHEMA), before=batch_id).unionByName(staged)
         ).select(*schemas.column_names(schemas.SNAPSHOT))
         load_catalog_run(wh, snapshot, run_ts, run_id=run_id, commit=True)
-        log.write("loads", batch_id, log.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("loaded_through")))
-    log.mark_done(batch_id)
+        log.write("loads", batch_id, attempt, log.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("loaded_through")))
+    log.mark_done(batch_id, attempt)
 
 
 def stream_ingest(
@@ -82,7 +83,7 @@ def stream_ingest(
     )
     query.awaitTermination()
     rejected = log.appended("rejected", schemas.struct_type(REJECT_SCHEMA))
-    load_catalog_run(wh, _snapshot(log), run_ts, run_id=run_id, commit=False, rejected=rejected)
-    refresh_volatility(wh, run_ts, run_id, include_run=True)
-    wh.commit_run(run_id, run_ts)
-    return wh.run_rows("prices", run_id)
+    _, attempt, _ = load_catalog_run(wh, _snapshot(log), run_ts, run_id=run_id, commit=False, rejected=rejected)
+    refresh_volatility(wh, run_ts, run_id, attempt, include_open_run=True)
+    wh.commit_run(run_id, run_ts, attempt)
+    return wh.run_rows("prices", run_id, attempt)

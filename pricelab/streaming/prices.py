@@ -41,13 +41,14 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 def latest_prices_batch(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
     """Merge a micro-batch into the latest-price table: per key, the newer of stored and arrived."""
+    attempt = log.begin()
     state = log.version_before("latest", batch_id, schemas.struct_type(schemas.PRICES))
     touched = rows.select(*KEY).distinct()
     candidates = state.join(touched, on=KEY, how="left_semi").unionByName(rows.select(*px.PRICE_COLUMNS))
     updated = px.latest_prices(candidates)
     merged = state.join(touched, on=KEY, how="left_anti").unionByName(updated)
-    log.write("latest", batch_id, merged)
-    log.mark_done(batch_id)
+    log.write("latest", batch_id, attempt, merged)
+    log.mark_done(batch_id, attempt)
 
 
 def stream_latest_prices(spark: SparkSession, source: str, root: str, checkpoint: str, **opts) -> DataFrame:
@@ -67,6 +68,7 @@ def price_changes_batch(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
     state keeps ``(last_ts, last_price)`` per key, where ``last_price`` is the
     representative (largest non-null) price at ``last_ts``, null included.
     """
+    attempt = log.begin()
     state = log.version_before("state", batch_id, schemas.struct_type(STATE_SCHEMA))
     obs = rows.select(*KEY, "price", "timestamp", "run_id").join(state, on=KEY, how="left")
     fresh = obs.filter(F.col("last_ts").isNull() | (F.col("timestamp") > F.col("last_ts")))
@@ -76,13 +78,13 @@ def price_changes_batch(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
         F.col("last_price").alias("price"), F.lit(0).cast("bigint").alias("n"),
     )
     changes = px.changes_from_grouped(grouped.unionByName(context))
-    log.write("changes", batch_id, changes)
+    log.write("changes", batch_id, attempt, changes)
     newest = grouped.groupBy(*KEY).agg(F.max(F.struct("timestamp", "price")).alias("m")).select(
         *KEY, F.col("m.timestamp").alias("last_ts"), F.col("m.price").alias("last_price")
     )
     merged = state.join(newest.select(*KEY), on=KEY, how="left_anti").unionByName(newest)
-    log.write("state", batch_id, merged)
-    log.mark_done(batch_id)
+    log.write("state", batch_id, attempt, merged)
+    log.mark_done(batch_id, attempt)
 
 
 def stream_price_changes(spark: SparkSession, source: str, root: str, checkpoint: str, **opts) -> DataFrame:
@@ -97,15 +99,16 @@ def stream_price_changes(spark: SparkSession, source: str, root: str, checkpoint
 
 def run_counts_batch(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
     """Record a micro-batch's row counts per run and the run's keys not seen in earlier batches."""
+    attempt = log.begin()
     runs_rows = rows.filter(F.col("run_id").isNotNull())
-    log.write("rows", batch_id, runs_rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")))
+    log.write("rows", batch_id, attempt, runs_rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")))
     pairs = runs_rows.select("run_id", *KEY).distinct()
     touched = pairs.select("run_id").distinct()
     seen = log.appended("pairs", schemas.struct_type(PAIRS_SCHEMA), before=batch_id).join(
         touched, on="run_id", how="left_semi"
     )
-    log.write("pairs", batch_id, pairs.join(seen, on=["run_id", *KEY], how="left_anti"))
-    log.mark_done(batch_id)
+    log.write("pairs", batch_id, attempt, pairs.join(seen, on=["run_id", *KEY], how="left_anti"))
+    log.mark_done(batch_id, attempt)
 
 
 def run_counts(log: BatchLog) -> DataFrame:

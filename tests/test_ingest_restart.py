@@ -33,10 +33,10 @@ def test_restarted_ingest_equals_batch_load(spark):
 
     batch_wh = open_warehouse(spark, tables, scratch_folder(spark, "wh-batch"))
     snapshot, rejected = collect_catalog_snapshot(read_table(spark, tables, "search_responses"), "https://loja.example")
-    _, batch = load_catalog_run(batch_wh, snapshot, RUN_TS, run_id=288, rejected=rejected)
+    _, _, batch = load_catalog_run(batch_wh, snapshot, RUN_TS, run_id=288, rejected=rejected)
 
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
     for name in ("products", "categories", "product_categories", "latest_prices"):
         assert sorted(map(repr, stream_wh.current(name).collect())) == sorted(map(repr, batch_wh.current(name).collect()))
-    assert sorted(map(repr, stream_wh.run_rows("price_changes", 288).collect())) == \
-        sorted(map(repr, batch_wh.run_rows("price_changes", 288).collect()))
+    assert sorted(map(repr, stream_wh.committed_run_rows("price_changes", 288).collect())) == \
+        sorted(map(repr, batch_wh.committed_run_rows("price_changes", 288).collect()))

@@ -72,13 +72,13 @@ def table_state(wh):
 def test_load_twice_equals_load_once_and_changes_follow(spark):
     wh = open_warehouse(spark, None, scratch_folder(spark, "wh-test"))
     first = snapshot(spark, [("1", "a", 10), ("2", "b", None), ("3", None, 7)])
-    run1, rows1 = load_catalog_run(wh, first, RUN1)
+    run1, _, rows1 = load_catalog_run(wh, first, RUN1)
     assert run1 == 1 and rows1.count() == 3
     assert {r.ean for r in rows1.collect()} == {"a", "b", ""}
     second = snapshot(spark, [("1", "a", 12.5), ("2", "b", 4), ("3", None, 7)], categories=("/A/", "/B/"))
-    run2, _ = load_catalog_run(wh, second, RUN2)
+    run2, _, _ = load_catalog_run(wh, second, RUN2)
     once = table_state(wh)
-    again, _ = load_catalog_run(wh, second, RUN2)
+    again, _, _ = load_catalog_run(wh, second, RUN2)
     assert again == run2 == 2 and table_state(wh) == once
     changes = [(r.sku, float(r.old_price), float(r.new_price), r.change_percent) for r in wh.facts("price_changes").collect()]
     assert changes == [("1", 10.0, 12.5, 25.0)]
@@ -87,9 +87,9 @@ def test_load_twice_equals_load_once_and_changes_follow(spark):
 
 def test_unfinished_run_is_invisible(spark):
     wh = open_warehouse(spark, None, scratch_folder(spark, "wh-test"))
-    load_catalog_run(wh, snapshot(spark, [("1", "a", 10)]), RUN1, commit=False)
+    _, attempt, _ = load_catalog_run(wh, snapshot(spark, [("1", "a", 10)]), RUN1, commit=False)
     assert wh.facts("prices").count() == 0 and wh.committed_runs().count() == 0
-    wh.commit_run(1, RUN1)
+    wh.commit_run(1, RUN1, attempt)
     assert wh.facts("prices").count() == 1
 
 
