@@ -125,3 +125,38 @@ def test_snapshot_and_its_json_round_trips_match_a_json_reading(spark, scale):
     assert spark_snapshot(jobs.write_catalog_json(spark, tables_dir(scale))) == expected
     assert spark_snapshot(jobs.read_catalog_json(spark, tables_dir(scale))) == expected
     assert spark_snapshot(jobs.read_catalog_json(spark, tables_dir(scale), layout="lines")) == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_distinct_keys_are_within_five_percent(spark, scale):
+    exact = dict(duckdb.sql(
+        f"SELECT run_id, count(DISTINCT (sku, ean)) FROM '{tables_dir(scale)}/prices.parquet' "
+        "WHERE run_id IS NOT NULL GROUP BY run_id").fetchall())
+    got = {r.run_id: r.skus_approx for r in jobs.approx_distinct_keys_per_run(spark, tables_dir(scale)).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_approximate_quantiles_are_within_one_percent_of_rank(spark, duck):
+    prices = duck.execute("""
+        WITH latest AS (
+          SELECT sku, ean, price FROM (
+            SELECT *, row_number() OVER (PARTITION BY sku, ean ORDER BY "timestamp" DESC, run_id DESC NULLS LAST,
+                                         price DESC NULLS LAST) AS rn FROM prices) WHERE rn = 1),
+        kl AS (SELECT DISTINCT b.sku, b.ean, c.level1 FROM product_categories b JOIN categories c ON b.category_id = c.id)
+        SELECT kl.level1, l.price FROM (SELECT DISTINCT sku, ean FROM products) p
+        JOIN latest l USING (sku, ean) JOIN kl USING (sku, ean) WHERE l.price IS NOT NULL""").fetchall()
+    by_level = {}
+    for level, price in prices:
+        by_level.setdefault(level, []).append(price)
+    got = {r.level1: r for r in jobs.approx_category_price_quantiles(spark, tables_dir()).collect()}
+    assert got.keys() == by_level.keys()
+    for level, values in by_level.items():
+        values.sort()
+        n = len(values)
+        assert got[level].n == n
+        for q, value in ((0.5, got[level].p50), (0.9, got[level].p90)):
+            lo = sum(1 for v in values if v < value)
+            hi = sum(1 for v in values if v <= value)
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
