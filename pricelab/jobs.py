@@ -629,3 +629,8 @@ def delisted_products(spark, tables_dir) -> DataFrame:
     return rep.delisted_products(
         _t(spark, tables_dir, "products"), _t(spark, tables_dir, "runs"), _t(spark, tables_dir, "prices")
     )
+
+
+def price_drop_alerts(spark, tables_dir, days: int = 30, as_of=AS_OF) -> DataFrame:
+    """Keys whose latest price of the last ``days`` is below their earlier low of that period."""
+    return rep.price_drop_alerts(_t(spark, tables_dir, "prices"), as_of, days)

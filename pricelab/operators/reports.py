@@ -290,3 +290,37 @@ def delisted_products(products: DataFrame, runs: DataFrame, prices: DataFrame) -
     joined = seen.join(stamps, on="last_seen", how="left")
     missed = F.when(F.col("last_seen").isNull(), F.lit(total)).otherwise(F.lit(total) - F.col("idx"))
     return joined.select(*KEY, "last_seen", missed.cast("bigint").alias("missed_runs"))
+
+
+def price_drop_alerts(prices: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Keys whose latest price is below their low of the period, for deal notifications.
+
+    Over the rows with ``as_of - days <= timestamp <= as_of``: a key alerts
+    when its latest row (greatest ``(timestamp, run_id)``, null run id lowest)
+    has a non-null price below the lowest non-null price of its rows at
+    earlier timestamps in the period.  Rows are first reduced per
+    ``(K, timestamp, run_id)`` with a partial aggregation; one per-key window
+    then finds the latest position and the low before it.
+    """
+    rows = prices.filter(
+        (F.col("timestamp") >= ts_lit(days_before(as_of, days))) & (F.col("timestamp") <= ts_lit(as_of))
+    )
+    at = rows.groupBy(*KEY, "timestamp", "run_id").agg(
+        F.max("price").alias("price"), F.min("price").alias("low_at")
+    ).withColumn("_t", F.unix_micros("timestamp"))
+    by_time = Window.partitionBy(*KEY).orderBy("_t")
+    newest = Window.partitionBy(*KEY).orderBy(F.col("_t").desc(), F.col("run_id").desc_nulls_last())
+    marked = (
+        at.repartition(*KEY)
+        .withColumn("previous_low", F.min("low_at").over(by_time.rangeBetween(Window.unboundedPreceding, -1)))
+        .withColumn("is_latest", F.row_number().over(newest) == 1)
+    )
+    alerts = marked.filter(
+        F.col("is_latest") & F.col("price").isNotNull() & F.col("previous_low").isNotNull()
+        & (F.col("price") < F.col("previous_low"))
+    )
+    pct = (F.col("price") - F.col("previous_low")).cast("double") / F.col("previous_low").cast("double") * 100.0
+    return alerts.select(
+        *KEY, "price", "previous_low", F.when(F.col("previous_low") != 0, pct).alias("below_low_pct"),
+        "timestamp", "run_id",
+    )
