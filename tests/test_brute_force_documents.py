@@ -160,3 +160,55 @@ def test_approximate_quantiles_are_within_one_percent_of_rank(spark, duck):
             hi = sum(1 for v in values if v <= value)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_full_extraction_matches_a_json_reading(spark):
+    expected = []
+    for page, requested, status, body in table_rows("sf0.01", "search_responses", "page, requested_id, status, body"):
+        if status != 200 or body is None:
+            continue
+        try:
+            products = json.loads(body)["products"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        for product in products if isinstance(products, list) else []:
+            if product is None or rejected(product):
+                continue
+            items = []
+            for item in product.get("items") or []:
+                seller = (item.get("sellers") or [{}])[0] or {}
+                offer = seller.get("commertialOffer") or {}
+                items.append((item.get("itemId"), item.get("ean"), dec(offer.get("Price")), seller.get("sellerName"),
+                              seller.get("sellerId"), offer.get("AvailableQuantity"), item.get("measurementUnit"),
+                              item.get("unitMultiplier"), [i.get("imageUrl") for i in item.get("images") or []]))
+            link = product.get("linkText")
+            expected.append((product.get("productId"), product.get("brandId"), link,
+                             f"{BASE}/{'None' if link is None else link}/p", product.get("description"),
+                             product.get("releaseDate"), items, json.loads(json.dumps(product))))
+    got = []
+    for r in jobs.extract_products_full(spark, tables_dir("sf0.01")).collect():
+        items = [(i.sku, i.ean, i.price, i.seller, i.seller_id, i.available_quantity, i.dimensions,
+                  i.unit_multiplier, list(i.images)) for i in r["items"]]
+        got.append((r.product_id, r.brand_id, r.link_text, r.url, r.description, r.release_date, items, json.loads(r.raw)))
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
+def test_postings_match_a_python_tokenizer(spark):
+    import regex
+
+    from pricelab.functions.text import portuguese_stop_words
+
+    stop = set(portuguese_stop_words())
+    names = {}
+    for sku, ean, name, brand in table_rows("sf0.01", "products", "sku, ean, name, brand"):
+        names.setdefault((sku, ean), (name, brand))
+    expected = {}
+    for (sku, ean), (name, brand) in names.items():
+        toks = regex.findall(r"[\p{L}\p{N}]+", (name or "").lower()) + regex.findall(r"[\p{L}\p{N}]+", (brand or "").lower())
+        for pos, term in enumerate(toks):
+            if term in stop:
+                continue
+            tf, first = expected.get((term, sku, ean), (0, pos))
+            expected[(term, sku, ean)] = (tf + 1, min(first, pos))
+    got = {(r.term, r.sku, r.ean): (r.tf, r.first_pos) for r in jobs.build_search_index(spark, tables_dir("sf0.01")).collect()}
+    assert got == expected
