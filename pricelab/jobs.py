@@ -3,9 +3,9 @@
 Every function takes ``(spark, tables_dir)`` plus keyword parameters with the
 defaults of the scheduled work (the collection of 2026-11-30, volatility as
 of its midnight).  Each applies the library's session settings first
-(``session.configure``: UTC session zone, adaptive execution).  Jobs that write take their output folder from the
-``warehouse`` argument or, when it is omitted, make a fresh one under the
-session's shared ``spark.checkpoint.dir``.
+(``session.configure``: UTC session zone, adaptive execution).  Jobs that
+write take their output folder from the ``warehouse`` argument or, when it is
+omitted, make a fresh one under the session's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
