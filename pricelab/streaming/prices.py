@@ -8,6 +8,7 @@ holds a large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,13 +68,17 @@ def price_changes_batch(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
     Rows not newer than the key's last processed timestamp emit nothing.  The
     state keeps ``(last_ts, last_price)`` per key, where ``last_price`` is the
     representative (largest non-null) price at ``last_ts``, null included.
+    The batch is read once: its rows, reduced per ``(K, timestamp, run_id,
+    price)``, are cached for both the changes and the state (a lost cache
+    block is recomputed from the batch's source files).
     """
     attempt = log.begin()
     state = log.version_before("state", batch_id, schemas.struct_type(STATE_SCHEMA))
     obs = rows.select(*KEY, "price", "timestamp", "run_id").join(state, on=KEY, how="left")
     fresh = obs.filter(F.col("last_ts").isNull() | (F.col("timestamp") > F.col("last_ts")))
     grouped = fresh.groupBy(*KEY, "timestamp", "run_id", "price").agg(F.count(F.lit(1)).alias("n"))
-    context = state.join(fresh.select(*KEY).distinct(), on=KEY, how="left_semi").select(
+    grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+    context = state.join(grouped.select(*KEY).distinct(), on=KEY, how="left_semi").select(
         *KEY, F.col("last_ts").alias("timestamp"), F.lit(None).cast("bigint").alias("run_id"),
         F.col("last_price").alias("price"), F.lit(0).cast("bigint").alias("n"),
     )
@@ -85,6 +90,7 @@ def price_changes_batch(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
     merged = state.join(newest.select(*KEY), on=KEY, how="left_anti").unionByName(newest)
     log.write("state", batch_id, attempt, merged)
     log.mark_done(batch_id, attempt)
+    grouped.unpersist()
 
 
 def stream_price_changes(spark: SparkSession, source: str, root: str, checkpoint: str, **opts) -> DataFrame:
@@ -98,17 +104,22 @@ def stream_price_changes(spark: SparkSession, source: str, root: str, checkpoint
 # --------------------------------------------------------------- run counts
 
 def run_counts_batch(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
-    """Record a micro-batch's row counts per run and the run's keys not seen in earlier batches."""
+    """Record a micro-batch's row counts per run and the run's keys not seen in earlier batches.
+
+    The batch is read once, reduced to row counts per ``(run_id, K)`` and cached.
+    """
     attempt = log.begin()
-    runs_rows = rows.filter(F.col("run_id").isNotNull())
-    log.write("rows", batch_id, attempt, runs_rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")))
-    pairs = runs_rows.select("run_id", *KEY).distinct()
-    touched = pairs.select("run_id").distinct()
+    per_pair = rows.filter(F.col("run_id").isNotNull()).groupBy("run_id", *KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_pair = per_pair.persist(StorageLevel.MEMORY_AND_DISK)
+    log.write("rows", batch_id, attempt, per_pair.groupBy("run_id").agg(F.sum("n").alias("n")))
+    touched = per_pair.select("run_id").distinct()
     seen = log.appended("pairs", schemas.struct_type(PAIRS_SCHEMA), before=batch_id).join(
         touched, on="run_id", how="left_semi"
     )
-    log.write("pairs", batch_id, attempt, pairs.join(seen, on=["run_id", *KEY], how="left_anti"))
+    new_pairs = per_pair.select("run_id", *KEY).join(seen, on=["run_id", *KEY], how="left_anti")
+    log.write("pairs", batch_id, attempt, new_pairs)
     log.mark_done(batch_id, attempt)
+    per_pair.unpersist()
 
 
 def run_counts(log: BatchLog) -> DataFrame:
