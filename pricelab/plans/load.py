@@ -39,12 +39,19 @@ def write_snapshot(
     return catalog_json.read_catalog_json(wh.spark, path)
 
 
-def latest_before(wh: Warehouse, run_id: int) -> DataFrame:
-    """Each key's latest price row before the run: the stored state, or the history when none is stored."""
+def latest_before(wh: Warehouse, run_id: int, attempt: str) -> DataFrame:
+    """Each key's latest price row before the run.
+
+    Normally the stored latest-price state of the previous run.  When there is
+    none yet (the first load over an existing history), it is computed once
+    from the history and kept as a table of the attempt, so the change log and
+    the new state do not each scan the history.
+    """
     state = wh.version_before("latest_prices", run_id)
     if state is not None:
         return state
-    return px.latest_prices(wh.facts("prices", before_run=run_id))
+    computed = px.latest_prices(wh.facts("prices", before_run=run_id))
+    return wh.write_staging("staging_latest_before", computed, run_id, attempt).select(*px.PRICE_COLUMNS)
 
 
 def run_price_rows(sku_rows: DataFrame, run_ts, run_id: int) -> DataFrame:
@@ -80,7 +87,7 @@ def load_catalog_run(
     wh.write_run_facts("prices", run_price_rows(sku_rows, run_ts, run_id), run_id, attempt)
     appended = wh.run_rows("prices", run_id, attempt)
 
-    before = latest_before(wh, run_id)
+    before = latest_before(wh, run_id, attempt)
     wh.write_run_facts("price_changes", px.detect_price_changes(appended, before), run_id, attempt)
     latest = px.latest_prices(before.unionByName(appended.select(*px.PRICE_COLUMNS)))
     wh.write_version("latest_prices", latest, run_id, attempt)
