@@ -20,6 +20,30 @@ PRICE_COLUMNS = ["sku", "ean", "price", "list_price", "available", "timestamp",
 CHANGE_COLUMNS = ["sku", "ean", "old_price", "new_price", "change_percent", "timestamp", "run_id"]
 
 
+REPEAT_CHUNK = 4096
+
+
+def repeat_rows(df: DataFrame, count: str = "n", chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Each row of ``df`` repeated ``count`` times (the column is dropped).
+
+    Counts come from collapsing identical rows and can be very large for a
+    hot key.  Rows are first cut into chunks of at most ``chunk`` copies,
+    the chunks are spread over tasks by a hash of their identity, and only
+    then expanded, so no task builds a large array or emits a hot key's
+    copies alone.
+    """
+    last_chunk = F.floor((F.col(count) - 1) / F.lit(chunk)).cast("int")
+    chunks = df.filter(F.col(count) > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
+    sized = chunks.withColumn(
+        "_size", F.least(F.lit(chunk).cast("long"), F.col(count) - F.col("_chunk").cast("long") * chunk).cast("int")
+    )
+    spread = sized.repartition(*[F.col(c) for c in df.columns if c != count], F.col("_chunk"))
+    return spread.select(
+        *[F.col(c) for c in df.columns if c != count],
+        F.explode(F.array_repeat(F.lit(0), F.col("_size"))).alias("_copy"),
+    ).drop("_copy")
+
+
 def recency(ts: Column | None = None, run_id: Column | None = None) -> Column:
     """Ordering of observations: by timestamp, then run id with null lowest."""
     ts = F.col("timestamp") if ts is None else ts
@@ -86,7 +110,7 @@ def changes_from_grouped(grouped: DataFrame) -> DataFrame:
         & F.col("old_price").isNotNull()
         & (F.col("price") != F.col("old_price"))
     )
-    return changed.select(
+    out = changed.select(
         "sku",
         "ean",
         F.col("old_price").cast("decimal(18,4)").alias("old_price"),
@@ -94,8 +118,9 @@ def changes_from_grouped(grouped: DataFrame) -> DataFrame:
         percent_change(F.col("old_price"), F.col("price")).alias("change_percent"),
         "timestamp",
         "run_id",
-        F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        "n",
+    )
+    return repeat_rows(out)
 
 
 def backfill_price_changes(prices: DataFrame, start=None, end=None) -> DataFrame:
@@ -197,14 +222,15 @@ def availability_changes(prices: DataFrame) -> DataFrame:
         .withColumn("prev", F.last("rep").over(earlier))
     )
     events = with_prev.filter(F.col("prev").isNotNull() & (F.col("avail") != F.col("prev")))
-    return events.select(
+    out = events.select(
         "sku",
         "ean",
         F.when(F.col("avail"), "back").otherwise("out").alias("went"),
         "timestamp",
         "run_id",
-        F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        "n",
+    )
+    return repeat_rows(out)
 
 
 def price_history(prices: DataFrame, sku: str, ean: str | None = None) -> DataFrame:
