@@ -154,7 +154,7 @@ def category_sku_counts(spark, tables_dir) -> DataFrame:
 
 def recent_price_changes(spark, tables_dir, limit: int = 50) -> DataFrame:
     """The newest price changes with product details."""
-    changes = px.backfill_price_changes(_t(spark, tables_dir, "prices"))
+    changes = px.price_change_groups(_t(spark, tables_dir, "prices"))
     return rep.recent_price_changes(changes, _t(spark, tables_dir, "products"), limit)
 
 
@@ -179,7 +179,7 @@ def category_change_summary(spark, tables_dir, days: int = 30, as_of=AS_OF) -> D
 def run_summary(spark, tables_dir) -> DataFrame:
     """Per run: keys loaded, price rows, null prices and changes."""
     prices = _t(spark, tables_dir, "prices")
-    return rep.run_summary(_t(spark, tables_dir, "runs"), prices, px.backfill_price_changes(prices))
+    return rep.run_summary(_t(spark, tables_dir, "runs"), prices, px.price_change_groups(prices))
 
 
 def catalog_churn_by_run(spark, tables_dir) -> DataFrame:

@@ -87,7 +87,7 @@ def price_as_of(prices: DataFrame, at) -> DataFrame:
     )
 
 
-def changes_from_grouped(grouped: DataFrame) -> DataFrame:
+def change_groups_from(grouped: DataFrame) -> DataFrame:
     """Emit changes from rows grouped by ``(K, timestamp, run_id, price)``.
 
     ``grouped`` has a count ``n`` per group (``n = 0`` marks a context row
@@ -110,7 +110,7 @@ def changes_from_grouped(grouped: DataFrame) -> DataFrame:
         & F.col("old_price").isNotNull()
         & (F.col("price") != F.col("old_price"))
     )
-    out = changed.select(
+    return changed.select(
         "sku",
         "ean",
         F.col("old_price").cast("decimal(18,4)").alias("old_price"),
@@ -120,25 +120,29 @@ def changes_from_grouped(grouped: DataFrame) -> DataFrame:
         "run_id",
         "n",
     )
-    return repeat_rows(out)
 
 
-def backfill_price_changes(prices: DataFrame, start=None, end=None) -> DataFrame:
-    """All price changes of a history in one pass.
+def changes_from_grouped(grouped: DataFrame) -> DataFrame:
+    """The changes of ``change_groups_from``, one row per changed observation."""
+    return repeat_rows(change_groups_from(grouped))
+
+
+def price_change_groups(prices: DataFrame, start=None, end=None) -> DataFrame:
+    """The price changes of a history with identical changes collapsed: one row and a count ``n``.
 
     A row with a non-null price at time ``t`` is a change when the key's rows
     at its greatest timestamp before ``t`` have a non-null price different
-    from it.  Repeated rows emit repeated changes.  With ``start``/``end``,
-    only changes with ``start <= timestamp <= end`` are produced; the rows
-    before ``start`` are reduced to one context row per key, so the time
-    bounds reach the Parquet scan.
+    from it.  With ``start``/``end``, only changes with
+    ``start <= timestamp <= end`` are produced; the rows before ``start`` are
+    reduced to one context row per key, so the time bounds reach the Parquet
+    scan.  Reports that count or rank changes use this form directly.
     """
     rows = prices.select(*KEY, "price", "timestamp", "run_id")
     if end is not None:
         rows = rows.filter(F.col("timestamp") <= ts_lit(end))
     if start is None:
         grouped = rows.groupBy(*KEY, "timestamp", "run_id", "price").agg(F.count(F.lit(1)).alias("n"))
-        return changes_from_grouped(grouped)
+        return change_groups_from(grouped)
     in_range = rows.filter(F.col("timestamp") >= ts_lit(start))
     grouped = in_range.groupBy(*KEY, "timestamp", "run_id", "price").agg(F.count(F.lit(1)).alias("n"))
     context = (
@@ -153,7 +157,26 @@ def backfill_price_changes(prices: DataFrame, start=None, end=None) -> DataFrame
             F.lit(0).cast("bigint").alias("n"),
         )
     )
-    return changes_from_grouped(grouped.unionByName(context))
+    return change_groups_from(grouped.unionByName(context))
+
+
+def backfill_price_changes(prices: DataFrame, start=None, end=None) -> DataFrame:
+    """All price changes of a history in one pass, one row per changed observation.
+
+    Repeated rows emit repeated changes.  See ``price_change_groups`` for the
+    rule and the time bounds.
+    """
+    return repeat_rows(price_change_groups(prices, start, end))
+
+
+def top_changes(groups: DataFrame, order: list, limit: int) -> DataFrame:
+    """The first ``limit`` changes in ``order`` from collapsed change groups.
+
+    Groups are ranked first (a top-k over groups), then only the winners are
+    expanded into rows and cut again to ``limit``.
+    """
+    top_groups = groups.orderBy(*order).limit(limit)
+    return repeat_rows(top_groups).orderBy(*order).limit(limit)
 
 
 def detect_price_changes(new_rows: DataFrame, latest: DataFrame) -> DataFrame:

@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 from ..functions.timefmt import days_before, ts_lit
 from ..schemas import KEY
 from .catalog import key_level1, product_fields
-from .prices import backfill_price_changes
+from .prices import price_change_groups, top_changes
 
 
 def recent_price_changes(changes: DataFrame, products: DataFrame, limit: int = 50) -> DataFrame:
     """The ``limit`` newest changes of keys in ``products`` (ties by key), with product fields.
 
-    The top-k (``TakeOrderedAndProject``) runs on the semi-joined change log;
-    product fields are joined to the ``limit`` survivors only.
+    ``changes`` may be the collapsed change groups (with a copy count ``n``):
+    the top-k then runs over groups and expands only the winners.  Product
+    fields are joined to the ``limit`` survivors only.
     """
     keys = products.select(*KEY).distinct()
-    top = (
-        changes.join(keys, on=KEY, how="left_semi")
-        .orderBy(F.col("timestamp").desc(), "sku", "ean")
-        .limit(limit)
-    )
+    order = [F.col("timestamp").desc(), F.col("sku"), F.col("ean")]
+    eligible = changes.join(keys, on=KEY, how="left_semi")
+    if "n" in changes.columns:
+        top = top_changes(eligible, order, limit)
+    else:
+        top = eligible.orderBy(*order).limit(limit)
     fields = product_fields(products)
     return (
         F.broadcast(top).join(fields, on=KEY)
         .select(*KEY, "name", "brand", "image", "url", "old_price", "new_price", "change_percent", "timestamp")
-        .orderBy(F.col("timestamp").desc(), "sku", "ean")
+        .orderBy(*order)
     )
 
 
@@ -64,19 +66,16 @@ def changes_by_direction(recent: DataFrame, direction: str = "all") -> DataFrame
 
 def biggest_price_drops(prices: DataFrame, products: DataFrame, as_of, days: int = 7, limit: int = 50) -> DataFrame:
     """The ``limit`` deepest cuts with ``as_of - days <= timestamp <= as_of`` (ties: newest, then key)."""
-    changes = backfill_price_changes(prices, start=days_before(as_of, days), end=as_of)
-    cuts = changes.filter(F.col("change_percent").isNotNull() & (F.col("change_percent") < 0))
+    groups = price_change_groups(prices, start=days_before(as_of, days), end=as_of)
+    cuts = groups.filter(F.col("change_percent").isNotNull() & (F.col("change_percent") < 0))
     keys = products.select(*KEY).distinct()
-    top = (
-        cuts.join(keys, on=KEY, how="left_semi")
-        .orderBy("change_percent", F.col("timestamp").desc(), "sku", "ean")
-        .limit(limit)
-    )
+    order = [F.col("change_percent"), F.col("timestamp").desc(), F.col("sku"), F.col("ean")]
+    top = top_changes(cuts.join(keys, on=KEY, how="left_semi"), order, limit)
     names = product_fields(products, ("name",))
     return (
         F.broadcast(top).join(names, on=KEY)
         .select(*KEY, "name", "old_price", "new_price", "change_percent", "timestamp")
-        .orderBy("change_percent", F.col("timestamp").desc(), "sku", "ean")
+        .orderBy(*order)
     )
 
 
@@ -85,27 +84,34 @@ def category_change_summary(
 ) -> DataFrame:
     """Rises, cuts, changed keys and mean percent per top-level category over a period.
 
-    A change counts once per distinct ``level1`` its key links to.
+    A change counts once per distinct ``level1`` its key links to.  Identical
+    changes stay collapsed with their count ``n``, which weights the sums.
     """
-    changes = backfill_price_changes(prices, start=days_before(as_of, days), end=as_of)
-    joined = changes.join(key_level1(bridge, categories), on=KEY)
+    groups = price_change_groups(prices, start=days_before(as_of, days), end=as_of)
+    joined = groups.join(key_level1(bridge, categories), on=KEY)
+    with_pct = F.col("change_percent").isNotNull()
     return joined.groupBy("level1").agg(
-        F.count(F.when(F.col("new_price") > F.col("old_price"), 1)).alias("ups"),
-        F.count(F.when(F.col("new_price") < F.col("old_price"), 1)).alias("downs"),
+        F.sum(F.when(F.col("new_price") > F.col("old_price"), F.col("n")).otherwise(0)).cast("bigint").alias("ups"),
+        F.sum(F.when(F.col("new_price") < F.col("old_price"), F.col("n")).otherwise(0)).cast("bigint").alias("downs"),
         F.count_distinct("sku", "ean").alias("keys"),
-        F.avg("change_percent").alias("mean_pct"),
+        (F.sum(F.when(with_pct, F.col("change_percent") * F.col("n")))
+         / F.sum(F.when(with_pct, F.col("n")))).alias("mean_pct"),
     )
 
 
 def run_summary(runs: DataFrame, prices: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per run: distinct keys, price rows, null prices and changes (zeros for empty runs)."""
+    """Per run: distinct keys, price rows, null prices and changes (zeros for empty runs).
+
+    ``changes`` may be collapsed change groups; their counts ``n`` are summed.
+    """
     per_run = prices.filter(F.col("run_id").isNotNull()).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("price_rows"),
         F.count_distinct("sku", "ean").alias("skus"),
         F.count(F.when(F.col("price").isNull(), 1)).alias("null_prices"),
     )
+    copies = F.col("n") if "n" in changes.columns else F.lit(1)
     per_change = changes.filter(F.col("run_id").isNotNull()).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("changes")
+        F.sum(copies).alias("changes")
     )
     base = runs.select(F.col("id").alias("run_id"), "timestamp")
     out = base.join(per_run, on="run_id", how="left").join(per_change, on="run_id", how="left")
