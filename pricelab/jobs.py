@@ -280,10 +280,10 @@ def dedupe_products(spark, tables_dir, base_url: str = BASE_URL) -> DataFrame:
     return dedupe(extract(_kept_docs(spark, tables_dir), base_url)).select("product_id", "page", "pos", "product_name")
 
 
-def _snapshot(spark, tables_dir, base_url: str = BASE_URL):
+def _snapshot(spark, tables_dir, base_url: str = BASE_URL, stage_checked: bool = False):
     from .plans.load import collect_catalog_snapshot as collect
 
-    return collect(_responses(spark, tables_dir), base_url)
+    return collect(_responses(spark, tables_dir), base_url, stage_checked)
 
 
 def collect_catalog_snapshot(spark, tables_dir, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:
@@ -292,7 +292,7 @@ def collect_catalog_snapshot(spark, tables_dir, base_url: str = BASE_URL, wareho
     from .plans.warehouse import new_attempt, open_warehouse
 
     wh = open_warehouse(spark, tables_dir, warehouse)
-    snapshot, rejected = _snapshot(spark, tables_dir, base_url)
+    snapshot, rejected = _snapshot(spark, tables_dir, base_url, stage_checked=True)
     return write_snapshot(wh, snapshot, rejected, _new_run(spark, tables_dir, RUN_TS), new_attempt())
 
 
@@ -447,7 +447,7 @@ def load_catalog_run(spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_URL,
     from .plans.warehouse import open_warehouse
 
     wh = open_warehouse(spark, tables_dir, warehouse)
-    snapshot, rejected = _snapshot(spark, tables_dir, base_url)
+    snapshot, rejected = _snapshot(spark, tables_dir, base_url, stage_checked=True)
     return load(wh, snapshot, run_ts, rejected=rejected)[2]
 
 

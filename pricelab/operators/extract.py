@@ -191,15 +191,19 @@ def flatten_skus(snapshot: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(F.max(F.struct(*rest)).alias("m")).select(*KEY, *[F.col(f"m.{c}").alias(c) for c in rest])
 
 
+def snapshot_from_checked(checked: DataFrame, base_url: str) -> tuple[DataFrame, DataFrame]:
+    """``(snapshot, rejected)`` from documents already marked by ``split_malformed``."""
+    rejected = checked.filter(~F.col("ok")).select("page", "pos", "product_id", "reason", "doc", "fetched_at")
+    kept = checked.filter(F.col("ok")).drop("ok", "reason")
+    extracted = extract_products(kept, base_url)
+    snapshot = dedupe_products(extracted).select(*schemas.column_names(schemas.SNAPSHOT))
+    return snapshot, rejected
+
+
 def snapshot_from_docs(docs: DataFrame, base_url: str) -> tuple[DataFrame, DataFrame]:
     """``(snapshot, rejected)`` from listing documents.
 
     Rejected documents keep their page, position, product id, reason and raw
     text for the quarantine table.
     """
-    checked = split_malformed(docs)
-    rejected = checked.filter(~F.col("ok")).select("page", "pos", "product_id", "reason", "doc", "fetched_at")
-    kept = checked.filter(F.col("ok")).drop("ok", "reason")
-    extracted = extract_products(kept, base_url)
-    snapshot = dedupe_products(extracted).select(*schemas.column_names(schemas.SNAPSHOT))
-    return snapshot, rejected
+    return snapshot_from_checked(split_malformed(docs), base_url)

@@ -22,10 +22,24 @@ from ..sources.responses import read_search_responses
 from .warehouse import Warehouse, new_attempt
 
 
-def collect_catalog_snapshot(responses: DataFrame, base_url: str) -> tuple[DataFrame, DataFrame]:
-    """``(snapshot, rejected)`` from one crawl's landed listing pages."""
+def collect_catalog_snapshot(
+    responses: DataFrame, base_url: str, stage_checked: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """``(snapshot, rejected)`` from one crawl's landed listing pages.
+
+    With ``stage_checked`` the documents and their verdicts are kept once as
+    a table (under the shared checkpoint folder), so writing both the
+    snapshot and the quarantine parses the crawl's JSON only once.
+    """
     docs = read_search_responses(responses.filter(F.col("page").isNotNull()))
-    return ex.snapshot_from_docs(docs, base_url)
+    checked = ex.split_malformed(docs)
+    if stage_checked:
+        from ..session import scratch_folder
+
+        path = scratch_folder(responses.sparkSession, "checked-docs")
+        checked.write.mode("errorifexists").parquet(path)
+        checked = responses.sparkSession.read.parquet(path)
+    return ex.snapshot_from_checked(checked, base_url)
 
 
 def write_snapshot(
@@ -121,7 +135,7 @@ def scheduled_collection_run(wh: Warehouse, responses: DataFrame, run_ts, base_u
     The run row is written only after the metrics, so readers never see a
     run whose volatility refresh failed.  Returns the fresh metrics.
     """
-    snapshot, rejected = collect_catalog_snapshot(responses, base_url)
+    snapshot, rejected = collect_catalog_snapshot(responses, base_url, stage_checked=True)
     run_id, attempt, _ = load_catalog_run(wh, snapshot, run_ts, commit=False, rejected=rejected)
     fresh, _ = refresh_volatility(wh, run_ts, run_id, attempt, include_open_run=True)
     wh.commit_run(run_id, run_ts, attempt)
