@@ -634,3 +634,11 @@ def delisted_products(spark, tables_dir) -> DataFrame:
 def price_drop_alerts(spark, tables_dir, days: int = 30, as_of=AS_OF) -> DataFrame:
     """Keys whose latest price of the last ``days`` is below their earlier low of that period."""
     return rep.price_drop_alerts(_t(spark, tables_dir, "prices"), as_of, days)
+
+
+def category_price_index(spark, tables_dir, first_day=HISTORY_START, last_day=AS_OF) -> DataFrame:
+    """Median current price per top-level category at every midnight of the history."""
+    return rep.category_price_index(
+        _t(spark, tables_dir, "prices"), _t(spark, tables_dir, "product_categories"),
+        _t(spark, tables_dir, "categories"), first_day, last_day,
+    )

@@ -330,3 +330,41 @@ def price_drop_alerts(prices: DataFrame, as_of, days: int = 30) -> DataFrame:
         *KEY, "price", "previous_low", F.when(F.col("previous_low") != 0, pct).alias("below_low_pct"),
         "timestamp", "run_id",
     )
+
+
+def category_price_index(
+    prices: DataFrame, bridge: DataFrame, categories: DataFrame, first_day, last_day
+) -> DataFrame:
+    """Per top-level category and UTC midnight, the median of its keys' current prices.
+
+    A key's current price at midnight ``d`` is the price of its latest row at
+    or before ``d`` (by ``(timestamp, run_id)``, null run id lowest); keys whose
+    current price is null do not count, and each key counts once per distinct
+    ``level1`` it links to.  Rows are reduced to the last row per key and day,
+    carried forward over the key's days with one per-key window (one row per
+    day), and only then joined to categories; the median is exact.
+    """
+    from ..functions.timefmt import epoch_day, epoch_day_ceil
+    from .prices import recency
+
+    d0, d1 = epoch_day(first_day), epoch_day(last_day)
+    rows = prices.filter(F.col("timestamp") <= ts_lit(last_day))
+    daily = rows.groupBy(*KEY, epoch_day_ceil(F.col("timestamp")).alias("day")).agg(
+        F.max(F.struct(recency().alias("o"), F.col("price"))).alias("m")
+    ).select(*KEY, F.greatest(F.col("day"), F.lit(d0)).alias("day"), "m")
+    # Rows before the first day all fall into the first day; keep the latest.
+    daily = daily.groupBy(*KEY, "day").agg(F.max("m").alias("m")).select(*KEY, "day", F.col("m.price").alias("price"))
+    by_day = Window.partitionBy(*KEY).orderBy("day")
+    spans = daily.withColumn("next_day", F.lead("day").over(by_day))
+    last = F.coalesce(F.col("next_day") - 1, F.lit(d1))
+    current = spans.select(*KEY, "price", F.explode(F.sequence(F.col("day"), last)).alias("day")).filter(
+        F.col("price").isNotNull()
+    )
+    joined = current.join(key_level1(bridge, categories), on=KEY)
+    out = joined.groupBy("level1", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile(F.col("price").cast("double"), 0.5).alias("median_price")
+    )
+    return out.select(
+        "level1", F.timestamp_seconds(F.col("day").cast("bigint") * 86400).alias("day"),
+        F.col("n").cast("bigint").alias("n"), "median_price",
+    )

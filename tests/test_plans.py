@@ -21,6 +21,7 @@ READ_JOBS = [
     "read_search_responses", "split_malformed", "extract_products", "extract_products_full", "dedupe_products",
     "flatten_skus", "category_paths", "match_requested_products", "list_product_sitemaps",
     "sitemap_product_ids", "distinct_product_ids", "build_search_index", "search_products", "price_extremes",
+    "price_drop_alerts", "category_price_index",
 ]
 # Jobs whose single-partition windows run over limited or per-load rows.
 LIMITED_WINDOWS = {"volatility_leaderboard", "browse_results", "search_page", "catalog_churn_by_run",

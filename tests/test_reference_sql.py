@@ -38,6 +38,7 @@ CASES = [
     ("price_extremes", "trailing_price_extremes"),
     ("delisted_products", "missing_from_latest_run"),
     ("price_drop_alerts", "prices_below_recent_low"),
+    ("category_price_index", "daily_category_median_price"),
     ("split_malformed", "product_reject_reasons"),
     ("read_search_responses", "pricelab.sources:landed_product_documents"),
     ("upgrade_legacy_tables", "pricelab.plans:legacy_rows_as_prices"),
