@@ -29,9 +29,12 @@ def price_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, trigger_seconds: int = 30):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")
     query = writer.start()
     if available_now:
         query.awaitTermination()
@@ -53,10 +56,14 @@ def latest_prices_batch(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
 
 
 def stream_latest_prices(spark: SparkSession, source: str, root: str, checkpoint: str, **opts) -> DataFrame:
-    """Keep each key's latest price row current as observations stream in; returns the table."""
+    """Bring the latest-price table up to date with every landed observation; returns the table.
+
+    Runs the stream until all available files are processed (see
+    ``start_price_stream`` for continuous operation).
+    """
     log = BatchLog(spark, root)
     _run(price_stream(spark, source, opts.get("max_files_per_trigger")),
-         lambda df, bid: latest_prices_batch(log, df, bid), checkpoint, opts.get("available_now", True))
+         lambda df, bid: latest_prices_batch(log, df, bid), checkpoint)
     return log.latest("latest", schemas.struct_type(schemas.PRICES))
 
 
@@ -97,7 +104,7 @@ def stream_price_changes(spark: SparkSession, source: str, root: str, checkpoint
     """Emit price changes continuously; returns every change emitted so far (append-only log)."""
     log = BatchLog(spark, root)
     _run(price_stream(spark, source, opts.get("max_files_per_trigger")),
-         lambda df, bid: price_changes_batch(log, df, bid), checkpoint, opts.get("available_now", True))
+         lambda df, bid: price_changes_batch(log, df, bid), checkpoint)
     return log.appended("changes", schemas.struct_type(schemas.PRICE_CHANGES))
 
 
@@ -138,5 +145,28 @@ def stream_run_summary(spark: SparkSession, source: str, root: str, checkpoint:
     """Running per-run row and distinct-key counts; returns the counts so far."""
     log = BatchLog(spark, root)
     _run(price_stream(spark, source, opts.get("max_files_per_trigger")),
-         lambda df, bid: run_counts_batch(log, df, bid), checkpoint, opts.get("available_now", True))
+         lambda df, bid: run_counts_batch(log, df, bid), checkpoint)
     return run_counts(log)
+
+
+# ------------------------------------------------------------- continuous use
+
+HANDLERS = {"latest": latest_prices_batch, "changes": price_changes_batch, "runs": run_counts_batch}
+
+
+def start_price_stream(
+    spark: SparkSession, kind: str, source: str, root: str, checkpoint: str,
+    trigger_seconds: int = 30, max_files_per_trigger: int | None = None,
+):
+    """Run one of the price streams continuously and return its ``StreamingQuery``.
+
+    ``kind`` is ``latest``, ``changes`` or ``runs``.  While it runs, readers
+    use ``BatchLog(spark, root)``: ``latest("latest", ...)``,
+    ``appended("changes", ...)`` or ``run_counts(log)``.  Stop it with
+    ``query.stop()``; a later start with the same checkpoint resumes.
+    """
+    handler = HANDLERS[kind]
+    log = BatchLog(spark, root)
+    return _run(price_stream(spark, source, max_files_per_trigger),
+                lambda df, bid: handler(log, df, bid), checkpoint, available_now=False,
+                trigger_seconds=trigger_seconds)

@@ -80,3 +80,15 @@ def test_replayed_batch_writes_the_same_state(spark):
     first = sorted(map(repr, log.appended("changes", schemas.struct_type(schemas.PRICE_CHANGES)).collect()))
     sp.price_changes_batch(log, df.filter("run_id > 4"), 1)
     assert sorted(map(repr, log.appended("changes", schemas.struct_type(schemas.PRICE_CHANGES)).collect())) == first
+
+
+def test_continuous_stream_resumes_from_its_checkpoint(spark):
+    df = history(spark)
+    landing = scratch_folder(spark, "landing")
+    work = scratch_folder(spark, "streams")
+    land(df, landing, [1, 2, 3, 4, 5, 6, 7, 8])
+    query = sp.start_price_stream(spark, "changes", landing, f"{work}/c", f"{work}/c-ck", trigger_seconds=1)
+    query.processAllAvailable()
+    query.stop()
+    changes = BatchLog(spark, f"{work}/c").appended("changes", schemas.struct_type(schemas.PRICE_CHANGES))
+    same(changes, px.backfill_price_changes(df))
