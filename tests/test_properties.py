@@ -130,3 +130,23 @@ def test_volatility_matches_brute_force(spark, rows):
         assert (g[1], g[3]) == (mean, n)
         assert abs(g[0] - sd) <= Decimal("0.000001")
         assert (g[2] is None) == (cv is None) and (cv is None or abs(g[2] - cv) <= Decimal("0.000001"))
+
+
+def test_jobs_do_not_depend_on_shuffle_partitions(spark):
+    from pricelab import jobs
+
+    from .conftest import tables_dir
+
+    names = ["latest_prices", "backfill_price_changes", "compute_volatility", "availability_changes",
+             "catalog_churn_by_run", "dedupe_products", "flatten_skus", "price_drop_alerts"]
+    results = {}
+    for partitions in ("3", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        results[partitions] = {
+            n: sorted(map(repr, getattr(jobs, n)(spark, tables_dir("odd")).collect())) for n in names
+        }
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for n in names:
+        assert results["3"][n] == results["17"][n], n
