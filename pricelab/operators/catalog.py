@@ -13,8 +13,14 @@ PRODUCT_COLUMNS = ["sku", "ean", "product_id", "name", "brand", "url", "image",
 
 
 def product_fields(products: DataFrame, fields=("name", "brand", "url", "image")) -> DataFrame:
-    """One row per key with its descriptive fields (copies of a key collapse to one)."""
-    return products.groupBy(*KEY).agg(*[F.first(c).alias(c) for c in fields])
+    """One row per key with its descriptive fields.
+
+    Copies of a key collapse to one row; should a key's rows differ, the
+    largest field tuple is taken, so the choice does not depend on row order.
+    """
+    return products.groupBy(*KEY).agg(F.max(F.struct(*fields)).alias("f")).select(
+        *KEY, *[F.col(f"f.{c}").alias(c) for c in fields]
+    )
 
 
 def current_catalog(products: DataFrame, prices: DataFrame) -> DataFrame:
