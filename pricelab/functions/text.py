@@ -22,23 +22,7 @@ def tokens(text: Column) -> Column:
 
 @lru_cache(maxsize=1)
 def portuguese_stop_words() -> tuple[str, ...]:
-    """Spark's standard Portuguese stop words.
-
-    Read from the list bundled in Spark's MLlib jar, so no JVM is needed;
-    falls back to ``StopWordsRemover`` when the jar is not on this machine.
-    """
-    import glob
-    import os
-    import zipfile
-
-    import pyspark
-
-    resource = "org/apache/spark/ml/feature/stopwords/portuguese.txt"
-    for jar in glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar")):
-        with zipfile.ZipFile(jar) as bundle:
-            if resource in bundle.namelist():
-                words = bundle.read(resource).decode("utf-8").split("\n")
-                return tuple(w.strip() for w in words if w.strip())
+    """Spark's standard Portuguese stop words; needs a running session."""
     from pyspark.ml.feature import StopWordsRemover
 
     return tuple(StopWordsRemover.loadDefaultStopWords("portuguese"))

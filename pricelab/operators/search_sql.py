@@ -7,9 +7,13 @@ words as the Spark jobs, then written into the SQL as a literal list.
 from ..functions.text import TOKEN_PATTERN, portuguese_stop_words, query_tokens
 
 DEFAULT_QUERY = "café"
+#: Its terms, so that the constants below need no running session.
+DEFAULT_TERMS = ["café"]
 
 
 def _terms(q: str) -> list[str]:
+    if q == DEFAULT_QUERY:
+        return DEFAULT_TERMS
     if q is None or len(q) < 2:
         return []
     stop = set(portuguese_stop_words())
