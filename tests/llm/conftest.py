@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from pricelab.llm.queries import table
+from pricelab.llm.storage import table
 
 
 @pytest.fixture(scope="session")
