@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe
+from . import bpe, fm
 from .line_dedup import dedup_lines
+from .quality import fit_quality, score_quality
 from .storage import table
+from .toxicity import fit_toxicity, score_toxicity
+
+#: Documents with a quality score below this are rejected.
+KEEP_QUALITY = 0.7
 
 
 def tokenizer_definition(name: str = "word_bpe_49k.json") -> str:
@@ -35,3 +40,28 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's lines before dropping, those dropped, and the digest of the text that stays."""
     kept = dedup_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def remainder(id: str, folds: int) -> Column:
+    """The fold of a row: the checksum of its id, as text, modulo ``folds``."""
+    return F.crc32(F.col(id).cast("string")) % folds
+
+
+def judged(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels outside the held-out fifth."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 5) == 0
+    model = fit_toxicity(fm.sampled(docs, table(spark, tables_dir, "labels").filter(~held_out), "toxic"))
+    return judged(score_toxicity(docs, model), held_out, 0.5)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labels outside the held-out quarter."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 4) == 2
+    model = fit_quality(fm.sampled(docs, table(spark, tables_dir, "labels").filter(~held_out), "quality"))
+    return judged(score_quality(docs, model), held_out, KEEP_QUALITY)

@@ -55,14 +55,14 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def list_array(values: np.ndarray, lengths, kind: pa.DataType) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, lengths, kind: pa.DataType) -> pa.ListArray:
     """An Arrow list column from flat values and the length of each list."""
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+    return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values, kind))
 
 
-def text_runs(column: pa.Array, size: int = 1 << 25) -> Iterator[list]:
+def text_runs(column: pa.Array, size: int = 1 << 22) -> Iterator[list]:
     """Values of a text column in runs of about ``size`` bytes, so that a batch of long texts fits in memory."""
     run = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
     bounds = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(column)]

@@ -38,6 +38,12 @@ def test_query_digests(spark, tables_dir, definition, documents):
         assert rows[d.doc_id].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
 
 
+def test_ids_outside_the_vocabulary_are_left_out(spark, definition):
+    cat = Tokenizer.from_str(definition).encode("cat", add_special_tokens=False).ids
+    df = spark.createDataFrame([(0, [-1, *cat, 10**8, None]), (1, None), (2, []), (3, cat * 2)], "k int, ids array<int>")
+    assert [r.decoded for r in bpe.decode(df, definition).orderBy("k").collect()] == ["cat</w>", "", "", "cat</w> cat</w>"]
+
+
 def test_empty_table_and_clashing_column(spark, definition):
     empty = spark.createDataFrame([], "ids string, text string")
     assert bpe.encode(empty, definition).collect() == []
