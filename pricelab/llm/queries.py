@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import bpe, fm
+from .jaccard_join import similar_groups
 from .line_dedup import dedup_lines
 from .quality import fit_quality, score_quality
 from .storage import table
@@ -65,3 +66,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 4) == 2
     model = fit_quality(fm.sampled(docs, table(spark, tables_dir, "labels").filter(~held_out), "quality"))
     return judged(score_quality(docs, model), held_out, KEEP_QUALITY)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document under links of 85 % common four-word shingles."""
+    return similar_groups(table(spark, tables_dir, "documents").select("doc_id", "text")).select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
