@@ -4,7 +4,8 @@ The distinct words of a batch are laid out as one row of symbols with an index
 from each merge's rank to all positions of its pair.  Ranks are applied in
 ascending order, each to all its positions at once; a merge touches only the
 index entries of the pairs it creates.  Texts are then put together from their
-words' ids, so a word is encoded once however often it occurs.
+words' ids, so a word is encoded once however often it occurs; a worker keeps
+what it has encoded for the texts that follow.
 
 Results equal those of the ``tokenizers`` library for the same definition file
 with ``add_special_tokens=False``.
@@ -22,15 +23,19 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .words import list_array, text_runs, utf8
+#: Encoded runs that a worker keeps for later texts, about 200 bytes each.
+KNOWN_RUNS = 150_000
+
 
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte: itself, or the next one from U+0100 on."""
@@ -39,6 +44,16 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+def assigned(text: str) -> bool:
+    """Whether Python's tables know every character."""
+    return text.isascii() or not any(unicodedata.category(c) == "Cn" for c in set(text))
+
+
+def lowered(text: str) -> str:
+    """Composed and in lower case, letter by letter: a capital sigma never becomes a final one."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 class WordBPE:
     """Encoder and decoder of one definition file: byte-level BPE with an end-of-word mark."""
 
@@ -67,6 +82,7 @@ class WordBPE:
         keys = left * len(self.tokens) + right
         self.rank_of_key = np.argsort(keys)
         self.keys = keys[self.rank_of_key]
+        self.forget()
 
     @cached_property
     def library(self):
@@ -82,14 +98,13 @@ class WordBPE:
 
     def split(self, text: str) -> list[str]:
         """The words of a text that holds no special token."""
-        if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in text):
+        if not assigned(text):
             # Newer characters than Python's tables know: leave their case and class to the library.
             plain = self.library.normalizer.normalize_str(text)
             back = {s: b for b, s in enumerate(byte_symbols())}
             words = self.library.pre_tokenizer.pre_tokenize_str(plain)
             return [bytes(back[c] for c in w).decode() for w, _ in words]
-        # Case is mapped letter by letter: a capital sigma never becomes a final one.
-        return self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        return self.pattern.findall(lowered(text))
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each word."""
@@ -158,24 +173,41 @@ class WordBPE:
                 blocked = -1
         return np.array(taken, np.int64)
 
-    def encode_batch(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and the number of ids of each text."""
-        # No token reaches across white space, so each distinct run without any is split up once.
-        runs: dict[bytes, int] = defaultdict(count().__next__)
-        rows = [np.fromiter(map(runs.__getitem__, parts), np.int64, len(parts)) for parts in (utf8(t).split() for t in texts)]
+    def forget(self) -> None:
+        """Start with no runs known: ``ids`` holds their tokens in a row, ``sizes`` the number of each."""
+        self.runs: dict[bytes, int] = defaultdict(count().__next__)
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def learn(self, runs: list[bytes]) -> None:
+        """Encode runs of characters without white space; no token reaches across white space."""
         special = list(self.specials.values())
         index: dict[str, int] = defaultdict(count(len(special)).__next__)
         words, lengths = [], []
-        for run in runs:
+        text = b" ".join(runs).decode()
+        plain = runs and assigned(text) and not self.special.search(text)
+        for run in lowered(text).split(" ") if plain else ():
+            found = self.pattern.findall(run)
+            words.extend(map(index.__getitem__, found))
+            lengths.append(len(found))
+        for run in () if plain else runs:
             before = len(words)
             for k, piece in enumerate(self.special.split(run.decode())):
                 words.extend([special.index(self.specials[piece])] if k % 2 else map(index.__getitem__, self.split(piece)))
             lengths.append(len(words) - before)
         ids, sizes = self.encode_words(list(index))
         ids, sizes = np.concatenate([np.array(special, np.int64), ids]), np.concatenate([np.ones(len(special), np.int64), sizes])
-        ids, sizes = joined(ids, sizes, np.array(words, np.int64), np.array(lengths, np.int64))
+        ids, sizes = joined(ids.astype(np.int32), sizes, np.array(words, np.int64), np.array(lengths, np.int64))
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+
+    def encode_batch(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the number of ids of each text."""
+        if len(self.runs) > KNOWN_RUNS:
+            self.forget()
+        known = len(self.runs)
+        rows = [np.fromiter(map(self.runs.__getitem__, parts), np.int64, len(parts)) for parts in (utf8(t).split() for t in texts)]
+        self.learn(list(islice(self.runs, known, None)))
         row = np.concatenate([np.zeros(0, np.int64), *rows])
-        return joined(ids.astype(np.int32), sizes, row, np.fromiter(map(len, rows), np.int64, len(rows)))
+        return joined(self.ids, self.sizes, row, np.fromiter(map(len, rows), np.int64, len(rows)))
 
 
 def joined(values: np.ndarray, sizes: np.ndarray, picked: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,9 +234,8 @@ def encode(df: DataFrame, definition: str, text: str = "text", ids: str = "ids")
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            runs = [coder(definition).encode_batch(texts) for texts in text_runs(column)]
-            flat, lengths = (np.concatenate(x) if x else np.zeros(0, np.int32) for x in zip(*runs)) if runs else ([], [])
-            yield list_array(flat, lengths, pa.int32())
+            for texts in text_runs(column):
+                yield list_array(*coder(definition).encode_batch(texts), pa.int32())
 
     return df.withColumn(ids, encoded(F.col(text)))
 
@@ -217,12 +248,16 @@ def decode(df: DataFrame, definition: str, ids: str = "ids", text: str = "decode
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = coder(definition).tokens
+        tokens = pa.array(coder(definition).tokens)
         for column in batches:
-            out = []
-            for row in column:
-                known = [i for i in row.values.to_pylist() if i is not None and 0 <= i < len(tokens)] if row.is_valid else []
-                out.append(" ".join(map(tokens.__getitem__, known)))
-            yield pa.array(out, pa.string())
+            for start in range(0, len(column), 1000):
+                rows = column.slice(start, 1000)
+                flat, lengths = rows.flatten(), pc.fill_null(pc.list_value_length(rows), 0)
+                known = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), False)
+                if not pc.all(known, min_count=0).as_py():
+                    inside = np.cumsum(np.concatenate([[0], known.to_numpy(zero_copy_only=False)]))
+                    bounds = np.concatenate([[0], np.cumsum(lengths.to_numpy())])
+                    flat, lengths = flat.filter(known), np.diff(inside[bounds])
+                yield pc.binary_join(list_array(tokens.take(flat), np.asarray(lengths), pa.string()), " ")
 
     return df.withColumn(text, decoded(F.col(ids)))
