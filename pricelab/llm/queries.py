@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import bpe, fm
+from .decontaminate import find_passages
 from .jaccard_join import similar_groups
 from .line_dedup import dedup_lines
 from .quality import fit_quality, score_quality
@@ -71,3 +72,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of each document under links of 85 % common four-word shingles."""
     return similar_groups(table(spark, tables_dir, "documents").select("doc_id", "text")).select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a passage of the benchmark, with the item, its similarity and its place."""
+    found = find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")

@@ -51,8 +51,8 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     count = len(hashes) - width + 1
     out = np.full(count, width, np.uint64)
     for k in range(width):
-        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + count])
-    return out
+        out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + count]
+    return mix(out)
 
 
 def list_array(values: np.ndarray | pa.Array, lengths, kind: pa.DataType) -> pa.ListArray:
