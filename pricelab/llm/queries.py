@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, fm
+from . import bpe, fm, ngram_lm
 from .decontaminate import find_passages
 from .jaccard_join import similar_groups
 from .line_dedup import dedup_lines
@@ -78,3 +78,12 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a passage of the benchmark, with the item, its similarity and its place."""
     found = find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a model of those outside the held-out fifth."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 5) == 1
+    model, counts = ngram_lm.fit(docs.filter(~held_out))
+    scored = ngram_lm.score(docs, model, counts).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
