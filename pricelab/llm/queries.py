@@ -11,6 +11,7 @@ from . import bpe, fm, ngram_lm
 from .decontaminate import find_passages
 from .jaccard_join import similar_groups
 from .line_dedup import dedup_lines
+from .nn_descent import nearest
 from .quality import fit_quality, score_quality
 from .storage import table
 from .toxicity import fit_toxicity, score_toxicity
@@ -87,3 +88,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, counts = ngram_lm.fit(docs.filter(~held_out))
     scored = ngram_lm.score(docs, model, counts).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all."""
+    found = nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.withColumnRenamed("id", "vec_id")
