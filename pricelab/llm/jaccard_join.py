@@ -24,9 +24,9 @@ id get no group.  Repeated ids count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -41,6 +41,8 @@ from .words import WordHashes, shingles, text_runs, words_of
 FREQUENT = 1 << 18
 #: A shingle is frequent once it stands in so many documents of one batch.
 OFTEN = 6
+#: Bits of the sketch of a set.
+SKETCH = 1024
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -71,37 +73,55 @@ def frequent_shingles(df: DataFrame, width: int) -> np.ndarray:
 
 
 def _positions(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each text its set's key and size, and the shingles that come first in the common order."""
+    """For each text its set's key, size and sketch, and the shingles that come first in the common order.
+
+    A bit of the sketch tells whether an odd number of the shingles falls on it,
+    so a shingle that only one of two sets has changes one bit at most.
+    """
     order = np.argsort(frequent)
     ranked = frequent[order]
     for batch in batches:
         row = 0
         for texts in text_runs(batch.column(1)):
-            keys, sizes, firsts = [], [], []
+            keys, sizes, sketches, firsts = [], [], [], []
             for members in shingle_sets(texts, width):
                 keys.append(int.from_bytes(xxhash.xxh3_64_digest(members.tobytes()), "little", signed=True))
                 sizes.append(len(members))
+                odd = np.bincount((members % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
                 if len(ranked):
                     at = np.minimum(np.searchsorted(ranked, members), len(ranked) - 1)
                     members = members[np.argsort(np.where(ranked[at] == members, order[at], -1), kind="stable")]
                 firsts.append(members[: len(members) - -(-percent * len(members) // 100) + 1].view(np.int64))
             ids = batch.column(0).slice(row, len(texts))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(firsts, pa.list_(pa.int64()))], ["id", "key", "n", "firsts"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), *(pa.array(x, pa.list_(pa.int64())) for x in (sketches, firsts))], ["id", "key", "n", "sketch", "firsts"])
             row += len(texts)
 
 
-def _cross_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs of one list that are in different groups and may link, by rising position."""
-    rows = rows.sort_values(["at", "id"])
-    at, n, group, ids = (rows[c].to_numpy(np.int64) for c in ("at", "n", "component", "id"))
-    found = [np.zeros((0, 2), np.int64)]
-    for i in range(1, len(rows)):
-        # Later positions differ more: behind the last that can still match, the list is skipped.
-        stop = min(i, np.searchsorted(at, difference(percent, n[i] + n.max()) - at[i], "right"))
-        other = np.flatnonzero((group[:stop] != group[i]) & may_link(at[:stop], n[:stop], at[i], n[i], percent))
-        found.append(np.stack([np.full(len(other), ids[i]), ids[other]], 1))
-    pairs = np.concatenate(found)
-    return pd.DataFrame({"a": pairs.min(1), "b": pairs.max(1)})
+def _cross_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of one list that are in different groups and may link; lists come whole, each by rising position."""
+    held = [np.zeros(0, np.int64)] * 5
+    for batch in chain(batches, [None]):
+        rows = [held] if batch is None else [held, [c.to_numpy() for c in batch.columns]]
+        columns = [np.concatenate(parts) for parts in zip(*rows)]
+        # The last list may go on in the next batch.
+        end = len(columns[0]) if batch is None else np.searchsorted(columns[0], columns[0][-1:]).sum()
+        held = [c[end:] for c in columns]
+        shingle, at, n, group, ids = (c[:end].astype(np.int64) for c in columns)
+        found = [np.zeros((0, 2), np.int64)]
+        furthest = difference(percent, n + n * 100 // percent) - at
+        here, ahead = np.arange(end), 0
+        while len(here):
+            # Later positions differ more: behind the last that can still match, the list is skipped.
+            ahead += 1
+            here = here[here + ahead < end]
+            other = here + ahead
+            near = (shingle[here] == shingle[other]) & (at[other] <= furthest[here])
+            here, other = here[near], other[near]
+            pairs = (group[here] != group[other]) & may_link(at[here], n[here], at[other], n[other], percent)
+            found.append(np.sort(np.stack([ids[here[pairs]], ids[other[pairs]]], 1), 1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
 def may_link(at, n, other_at, other_n, percent: int):
@@ -111,6 +131,14 @@ def may_link(at, n, other_at, other_n, percent: int):
     return ((before + behind) * (100 + percent) <= most) & ((before - behind) * (100 + percent) <= most)
 
 
+def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs whose sketches differ in more bits than linked sets can differ in shingles."""
+    a, b = (sets.select(F.col("id").alias(c), F.struct("n", "sketch").alias(f"{c}_set")) for c in ("a", "b"))
+    apart = F.aggregate(F.zip_with("a_set.sketch", "b_set.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    within = apart * (100 + percent) <= (F.col("a_set.n") + F.col("b_set.n")) * (100 - percent)
+    return pairs.join(a, "a").join(b, "b").filter(within).select("a", "b")
+
+
 def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose sets are similar enough, counted exactly."""
 
@@ -142,7 +170,7 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     """Columns ``id, n_shingles, component_id``: the smallest id that each document is linked with, directly or not."""
     texts = df.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).filter("id IS NOT NULL")
     frequent = frequent_shingles(texts, width)
-    sets = stored(texts.mapInArrow(lambda b: _positions(b, width, percent, frequent), "id long, key long, n int, firsts array<long>"), "sets")
+    sets = stored(texts.mapInArrow(lambda b: _positions(b, width, percent, frequent), "id long, key long, n int, sketch array<long>, firsts array<long>"), "sets")
 
     members = sets.select("id", "n", F.when(F.col("n") > 0, F.col("key")).otherwise(F.col("id")).alias("key"))
     first = members.groupBy("key", "n").agg(F.min("id").alias("first"))
@@ -162,8 +190,10 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     entries = lists.select("shingle", "id", "n", "at").union(lists.select("shingle", "head.id", "head.n", "head.at").distinct())
     grouped = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("shingle")
-    pairs = grouped.join(mixed, "shingle", "left_semi").groupBy("shingle").applyInPandas(lambda rows: _cross_pairs(rows, percent), "a long, b long")
-    more = linked(stored(pairs.distinct(), "pairs"), texts, width, percent)
+    split = grouped.join(mixed, "shingle", "left_semi").select("shingle", "at", "n", "component", "id")
+    by_list = split.repartition("shingle").sortWithinPartitions("shingle", "at", "id")
+    pairs = by_list.mapInArrow(lambda b: _cross_pairs(b, percent), "a long, b long").distinct()
+    more = linked(stored(alike(pairs, distinct, percent), "pairs"), texts, width, percent)
 
     whole = components(led.union(more))
     named = first.join(whole, first["first"] == whole["id"], "left").select("key", "n", F.coalesce("component", "first").alias("component_id"))
