@@ -60,19 +60,18 @@ def epoch_day(value) -> int:
     return (d - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).days
 
 
-# Text layouts of the old store's timestamps, tried in order.  Offsets and
-# fractions are optional in the ISO form.
-LEGACY_TIMESTAMP_FORMATS = (
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS][XXX][XX][X]",
-    "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS][XXX][XX][X]",
-    "dd/MM/yyyy HH:mm",
-)
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
 def parse_legacy_timestamp(text: Column) -> Column:
-    """Parse the old store's timestamp text as a UTC instant; null if no layout fits."""
-    trimmed = F.trim(text)
-    cleaned = F.when(trimmed == "", F.lit(None)).otherwise(trimmed)
-    return F.coalesce(*[F.try_to_timestamp(cleaned, F.lit(fmt)) for fmt in LEGACY_TIMESTAMP_FORMATS])
+    """Parse the old store's timestamp text as a UTC instant; null if no layout fits.
+
+    The layouts are ISO 8601, with a blank or ``T`` and optional seconds,
+    fraction (cut to microseconds) and offset, and ``dd/MM/yyyy HH:mm``.
+    """
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    iso = F.regexp_replace(F.translate(trimmed, ",", "."), r"(\.\d{6})\d+", "$1")
+    iso = F.regexp_replace(iso, r"(:\d{2}(?:\.\d+)?[+-]\d{2}):?(\d{2})$", "$1:$2")
+    return F.when(trimmed.rlike(ISO_TIMESTAMP), iso.try_cast("timestamp")).otherwise(
+        F.try_to_timestamp(trimmed, F.lit("dd/MM/yyyy HH:mm"))
+    )

@@ -227,12 +227,18 @@ def read_search_responses(spark, tables_dir) -> DataFrame:
     return read(_responses(spark, tables_dir)).drop("fetched_at")
 
 
-def split_malformed(spark, tables_dir) -> DataFrame:
-    """Each product document marked usable or not, with the reason."""
+def split_malformed(spark, tables_dir, warehouse: str | None = None) -> DataFrame:
+    """Each product document marked usable or not, with the reason; the rejected ones are kept in quarantine."""
     from .operators.extract import split_malformed as split
+    from .session import scratch_folder
     from .sources.responses import read_search_responses as read
 
-    return split(read(_responses(spark, tables_dir))).select("page", "pos", "product_id", "ok", "reason")
+    base = warehouse or scratch_folder(spark, "warehouse")
+    checked = scratch_folder(spark, "checked-docs")
+    split(read(_responses(spark, tables_dir))).write.parquet(checked)
+    docs = spark.read.parquet(checked)
+    docs.filter(~F.col("ok")).write.mode("append").parquet(f"{base}/rejected_products")
+    return docs.select("page", "pos", "product_id", "ok", "reason")
 
 
 def _kept_docs(spark, tables_dir):
@@ -297,7 +303,7 @@ def collect_catalog_snapshot(spark, tables_dir, base_url: str = BASE_URL, wareho
 
 
 def write_catalog_json(spark, tables_dir, path: str | None = None) -> DataFrame:
-    """Write the snapshot to a new folder and read it back (a new folder replaces the old one)."""
+    """Write the snapshot to ``path``, replacing what readers find there, and read it back."""
     from .session import scratch_folder
     from .sources.catalog_json import read_catalog_json as read
     from .sources.catalog_json import write_catalog_json as write
@@ -307,20 +313,15 @@ def write_catalog_json(spark, tables_dir, path: str | None = None) -> DataFrame:
     return read(spark, path)
 
 
-def read_catalog_json(spark, tables_dir, path: str | None = None, layout: str = "array") -> DataFrame:
-    """Read a snapshot file back, in the one-array layout (default) or as JSON Lines."""
+def read_catalog_json(spark, tables_dir, path: str | None = None) -> DataFrame:
+    """Read the snapshot in ``path``, or the crawl's one written for it, as JSON Lines or one array."""
     from .session import scratch_folder
     from .sources.catalog_json import read_catalog_json as read
     from .sources.catalog_json import write_catalog_json as write
 
-    snapshot = _snapshot(spark, tables_dir)[0]
     if path is None:
         path = scratch_folder(spark, "catalog-json")
-        if layout == "array":
-            snapshot.select(F.to_json(F.collect_list(F.struct("*")), {"ignoreNullFields": "false"}).alias("value")) \
-                .coalesce(1).write.mode("errorifexists").text(path)
-        else:
-            write(snapshot, path)
+        write(_snapshot(spark, tables_dir)[0], path)
     return read(spark, path)
 
 
@@ -422,10 +423,11 @@ def append_prices(spark, tables_dir, run_ts=RUN_TS, run_id: int | None = None, w
     from .plans.warehouse import new_attempt, open_warehouse
 
     wh = open_warehouse(spark, tables_dir, warehouse)
-    run_id = run_id if run_id is not None else _new_run(spark, tables_dir, run_ts)
+    run_id = run_id if run_id is not None else wh.next_run_id(run_ts)
     attempt = new_attempt()
     wh.write_run_facts("prices", _new_price_rows(spark, tables_dir, run_ts, run_id), run_id, attempt)
-    return wh.facts("prices", exclude_run=run_id).unionByName(wh.run_rows("prices", run_id, attempt))
+    wh.commit_run(run_id, run_ts, attempt, tables=["prices"])
+    return wh.facts("prices")
 
 
 def append_price_changes(spark, tables_dir, run_ts=RUN_TS, warehouse: str | None = None) -> DataFrame:
@@ -433,9 +435,10 @@ def append_price_changes(spark, tables_dir, run_ts=RUN_TS, warehouse: str | None
     from .plans.warehouse import new_attempt, open_warehouse
 
     wh = open_warehouse(spark, tables_dir, warehouse)
-    run_id = _new_run(spark, tables_dir, run_ts)
+    run_id = wh.next_run_id(run_ts)
     attempt = new_attempt()
     wh.write_run_facts("price_changes", detect_price_changes(spark, tables_dir, run_ts), run_id, attempt)
+    wh.commit_run(run_id, run_ts, attempt, tables=["price_changes"])
     history = px.backfill_price_changes(_t(spark, tables_dir, "prices"))
     kept = history.filter(F.col("run_id").isNull() | (F.col("run_id") != run_id))
     return kept.unionByName(wh.run_rows("price_changes", run_id, attempt))
@@ -470,7 +473,7 @@ def refresh_volatility(spark, tables_dir, as_of=AS_OF, warehouse: str | None = N
     run_id, run_ts = (int(top["id"]), top["timestamp"]) if top else (0, as_of)
     attempt = new_attempt()
     merged = refresh(wh, as_of, run_id, attempt)[1]
-    wh.commit_run(run_id, run_ts, attempt)
+    wh.commit_run(run_id, run_ts, attempt, tables=["volatility_metrics"])
     return merged
 
 
@@ -483,13 +486,16 @@ def scheduled_collection_run(spark, tables_dir, run_ts=RUN_TS, base_url: str = B
     return scheduled(wh, _responses(spark, tables_dir), run_ts, base_url)
 
 
-def upgrade_legacy_tables(spark, tables_dir, warehouse: str | None = None) -> DataFrame:
-    """The old store's price rows in the prices layout, appended beside the run partitions."""
+def upgrade_legacy_tables(spark, tables_dir, warehouse: str | None = None, source: str | None = None) -> DataFrame:
+    """The old store's price rows in the prices layout, appended beside the run partitions.
+
+    ``source`` names the store (default: its folder); upgrading it again replaces its rows.
+    """
     from .plans.load import upgrade_legacy_prices
     from .plans.warehouse import open_warehouse
 
     wh = open_warehouse(spark, tables_dir, warehouse)
-    return wh.write_unrun_facts("prices", upgrade_legacy_prices(_t(spark, tables_dir, "legacy_prices")))
+    return wh.write_unrun_facts("prices", upgrade_legacy_prices(_t(spark, tables_dir, "legacy_prices")), source or tables_dir)
 
 
 # ---------------------------------------------------------------------- search
@@ -610,7 +616,7 @@ def stream_ingest(
     configure(spark)
     wh = open_warehouse(spark, tables_dir, warehouse)
     checkpoint = checkpoint or f"{wh.root}/_checkpoint/ingest"
-    run_id = run_id if run_id is not None else _new_run(spark, tables_dir, run_ts)
+    run_id = run_id if run_id is not None else wh.next_run_id(run_ts)
     source = source or glob_of(table_path(tables_dir, "search_responses"))
     return ingest(spark, source, wh, checkpoint, run_ts, run_id, base_url, **opts)
 

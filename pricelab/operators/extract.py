@@ -26,7 +26,8 @@ def _is_json_null(v: Column, path: str) -> Column:
 def reject_reason(doc: Column) -> Column:
     """The first failing reject rule of a raw product document, or null.
 
-    * ``items_null``: ``items`` is JSON null;
+    * ``items_null``: ``items`` is JSON null, or the document itself is null or
+      cannot be read as one value (a key that occurs twice, say);
     * ``sellers_empty``: an item's ``sellers`` is null or empty;
     * ``offer_null``: an item's first seller has a null ``commertialOffer``;
     * ``images_null``: an item's ``images`` is null.
@@ -46,7 +47,7 @@ def reject_reason(doc: Column) -> Column:
     offer_bad = any_item(lambda it: _is_json_null(it, "$.sellers[0].commertialOffer"))
     images_bad = any_item(lambda it: _is_json_null(it, "$.images"))
     return (
-        F.when(_is_json_null(v, "$.items"), F.lit("items_null"))
+        F.when(v.isNull() | F.is_variant_null(v) | _is_json_null(v, "$.items"), F.lit("items_null"))
         .when(sellers_bad, F.lit("sellers_empty"))
         .when(offer_bad, F.lit("offer_null"))
         .when(images_bad, F.lit("images_null"))

@@ -63,7 +63,9 @@ def latest_before(wh: Warehouse, run_id: int, attempt: str) -> DataFrame:
     """
     state = wh.version_before("latest_prices", run_id)
     if state is not None:
-        return state
+        # Rows of an old store can have been appended since the state was written.
+        unrun = wh.current_unrun("prices")
+        return state if unrun is None else px.latest_prices(state.unionByName(unrun))
     computed = px.latest_prices(wh.facts("prices", before_run=run_id))
     return wh.write_staging("staging_latest_before", computed, run_id, attempt).select(*px.PRICE_COLUMNS)
 
@@ -120,7 +122,7 @@ def refresh_volatility(
 
     With ``include_open_run`` the attempt's own (not yet committed) price rows
     count.  Returns ``(fresh, merged)``; keys that no longer qualify keep their
-    old rows.
+    old rows.  Commit the attempt for ``volatility_metrics`` alone if it wrote nothing else.
     """
     prices = wh.facts("prices", include=(run_id, attempt) if include_open_run else None)
     fresh = wh.write_staging("staging_volatility", vol.compute_volatility(prices, as_of), run_id, attempt)

@@ -56,7 +56,7 @@ def sitemap_catalog_load(
     """Commit the run row, then load the sitemap products under it; returns the run's price rows."""
     run_id = wh.next_run_id(run_ts)
     opening = new_attempt()
-    wh.commit_run(run_id, run_ts, opening)
+    wh.commit_run(run_id, run_ts, opening, tables=[])
     snapshot, rejected = sitemap_snapshot(sitemap_docs, responses, base_url, batch_size)
     wh.write_staging("sitemap_batches", snapshot.select("product_id", "batch"), run_id, opening)
     return load_catalog_run(

@@ -8,10 +8,12 @@ by ``attempt`` (a fresh id per load attempt):
 * versioned tables (``products``, ``categories``, ``product_categories``,
   ``latest_prices``, ``volatility_metrics``) hold the whole table *as of* a
   run;
-* ``runs/run_id=N/attempt=A`` holds the run's row and the commit time, and is
-  written last: it is the commit.  Readers use, per run, the attempt
-  committed last, so a failed attempt is never read and a retry writes a new
-  attempt beside it.  Nothing is ever deleted or overwritten.
+* ``runs/run_id=N/attempt=A`` holds the run's row, the commit time and the names
+  of the tables that the attempt wrote, and is written last: it is the commit.
+  Readers use, per run and table, the attempt committed last, so a failed
+  attempt is never read, a retry replaces what it wrote again, and a job that
+  writes one table leaves the others as they are.  Nothing is ever deleted or
+  overwritten.
 
 The starting tables (the ``base`` folder, one ``<table>.parquet`` each) are
 read in place, never copied.
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..files import exists
 from ..sources.tables import TABLE_SCHEMAS, conform, table_path
 
 EXTRA_SCHEMAS = {"latest_prices": schemas.PRICES}
@@ -36,17 +39,6 @@ def _ddl(name: str) -> str:
     return EXTRA_SCHEMAS.get(name) or TABLE_SCHEMAS[name]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _fs(spark, path)
-    return fs.exists(jpath)
-
-
 def new_attempt() -> str:
     """A fresh attempt id; ids sort by creation time and always read back as text."""
     return "a" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:8]
@@ -69,7 +61,7 @@ class Warehouse:
         if not self.base:
             return None
         path = table_path(self.base, table)
-        if not _exists(self.spark, path):
+        if not exists(self.spark, path):
             return None
         return conform(self.spark.read.parquet(path), _ddl(table))
 
@@ -78,17 +70,18 @@ class Warehouse:
 
     # ------------------------------------------------------------------ runs
     def _commits(self) -> DataFrame | None:
-        if not _exists(self.spark, self.path("runs")):
+        if not exists(self.spark, self.path("runs")):
             return None
         return self.spark.read.schema(
-            "timestamp timestamp, committed_at timestamp, run_id bigint, attempt string"
+            "timestamp timestamp, committed_at timestamp, tables array<string>, run_id bigint, attempt string"
         ).parquet(self.path("runs"))
 
-    def committed_attempts(self) -> dict[int, str]:
-        """Per committed run, the attempt committed last (one small row per run)."""
+    def committed_attempts(self, table: str) -> dict[int, str]:
+        """Per run, the attempt committed last among those that wrote ``table`` (one small row per run)."""
         commits = self._commits()
         if commits is None:
             return {}
+        commits = commits.filter(F.col("tables").isNull() | F.array_contains("tables", table))
         rows = commits.groupBy("run_id").agg(F.max(F.struct("committed_at", "attempt")).alias("m")).collect()
         return {int(r["run_id"]): r["m"]["attempt"] for r in rows}
 
@@ -121,23 +114,24 @@ class Warehouse:
             return int(row["same"])
         return int(row["top"] or 0) + 1
 
-    def commit_run(self, run_id: int, run_ts, attempt: str) -> None:
-        """Make ``attempt`` the visible state of run ``run_id``."""
+    def commit_run(self, run_id: int, run_ts, attempt: str, tables: list[str] | None = None) -> None:
+        """Make ``attempt`` the visible state of run ``run_id``: of all tables, or of ``tables`` only."""
         from ..functions.timefmt import ts_lit
 
         row = self.spark.range(1).select(
-            ts_lit(run_ts).alias("timestamp"), F.current_timestamp().alias("committed_at")
+            ts_lit(run_ts).alias("timestamp"), F.current_timestamp().alias("committed_at"),
+            F.lit(tables).cast("array<string>").alias("tables"),
         )
         row.write.mode("errorifexists").parquet(self.partition("runs", run_id, attempt))
 
     # -------------------------------------------------------------- reading
     def version_before(self, table: str, run_id: int) -> DataFrame | None:
         """The newest committed version of ``table`` older than ``run_id``, if any."""
-        for prior, attempt in sorted(self.committed_attempts().items(), reverse=True):
+        for prior, attempt in sorted(self.committed_attempts(table).items(), reverse=True):
             if prior >= run_id:
                 continue
             path = self.partition(table, prior, attempt)
-            if _exists(self.spark, path):
+            if exists(self.spark, path):
                 return conform(self.spark.read.parquet(path), _ddl(table))
         return None
 
@@ -158,6 +152,8 @@ class Warehouse:
     ) -> DataFrame:
         """A fact table: starting rows, rows of committed attempts, and optionally one open attempt.
 
+        A run written under the root replaces its starting rows.
+
         Attempts are selected by a semi join on ``(run_id, attempt)`` with the
         (small) commit table, which Spark turns into partition pruning.
         """
@@ -165,8 +161,8 @@ class Warehouse:
         base = self._base(table)
         if base is not None:
             parts.append(base)
-        if _exists(self.spark, self.path(table)):
-            visible = dict(self.committed_attempts())
+        if exists(self.spark, self.path(table)):
+            visible = self.committed_attempts(table)
             if include is not None:
                 visible[int(include[0])] = include[1]
             if visible:
@@ -176,6 +172,7 @@ class Warehouse:
                 rows = self.spark.read.parquet(self.path(table)).join(
                     F.broadcast(keys), on=["run_id", "attempt"], how="left_semi"
                 )
+                parts = [p.join(F.broadcast(keys.select("run_id")), "run_id", "left_anti").select(p.columns) for p in parts]
                 parts.append(conform(rows, _ddl(table)))
         unrun = self.current_unrun(table)
         if unrun is not None:
@@ -198,7 +195,7 @@ class Warehouse:
         )
 
     def committed_run_rows(self, table: str, run_id: int) -> DataFrame:
-        return self.run_rows(table, run_id, self.committed_attempts()[int(run_id)])
+        return self.run_rows(table, run_id, self.committed_attempts(table)[int(run_id)])
 
     # -------------------------------------------------------------- writing
     def write_run_facts(self, table: str, rows: DataFrame, run_id: int, attempt: str) -> None:
@@ -224,22 +221,27 @@ class Warehouse:
         return f"{self.path(table)}_unrun"
 
     def current_unrun(self, table: str) -> DataFrame | None:
+        """The rows of every source appended outside any run, each as appended last."""
         marks = f"{self._unrun_path(table)}/_commits"
-        if not _exists(self.spark, marks):
+        if not exists(self.spark, marks):
             return None
-        last = self.spark.read.schema("committed_at timestamp, attempt string").parquet(marks).agg(
-            F.max(F.struct("committed_at", "attempt")).alias("m")
-        ).first()["m"]["attempt"]
-        return conform(self.spark.read.parquet(f"{self._unrun_path(table)}/attempt={last}"), _ddl(table))
+        commits = self.spark.read.schema("committed_at timestamp, attempt string, source string").parquet(marks)
+        last = commits.groupBy("source").agg(F.max(F.struct("committed_at", "attempt")).alias("m")).collect()
+        paths = [f"{self._unrun_path(table)}/attempt={row['m']['attempt']}" for row in last]
+        return conform(self.spark.read.parquet(*paths), _ddl(table))
 
-    def write_unrun_facts(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add a new version of a fact table's rows that belong to no run (the old store's history)."""
+    def write_unrun_facts(self, table: str, rows: DataFrame, source: str) -> DataFrame:
+        """Append rows that belong to no run (an old store's history) and return them.
+
+        ``source`` names where they come from; appending it again replaces its rows.
+        """
         attempt = new_attempt()
-        conform(rows, _ddl(table)).write.mode("errorifexists").parquet(f"{self._unrun_path(table)}/attempt={attempt}")
+        path = f"{self._unrun_path(table)}/attempt={attempt}"
+        conform(rows, _ddl(table)).write.mode("errorifexists").parquet(path)
         self.spark.range(1).select(
-            F.current_timestamp().alias("committed_at"), F.lit(attempt).alias("attempt")
+            F.current_timestamp().alias("committed_at"), F.lit(attempt).alias("attempt"), F.lit(source).alias("source")
         ).write.mode("append").parquet(f"{self._unrun_path(table)}/_commits")
-        return self.current_unrun(table)
+        return conform(self.spark.read.parquet(path), _ddl(table))
 
 
 def open_warehouse(spark: SparkSession, base: str | None, root: str | None = None) -> Warehouse:

@@ -19,17 +19,19 @@ def read_search_responses(responses: DataFrame) -> DataFrame:
     """One row per product document: ``page, requested_id, pos, product_id, doc``.
 
     ``pos`` is the position in the response's array from 0 and ``doc`` the
-    element as JSON text.  ``fetched_at`` is carried along for tie-breaks
+    element as JSON text (``null`` for an element that is null).  ``fetched_at`` is carried along for tie-breaks
     between retries of the same page.  Repeated responses repeat their rows.
     """
-    ok = responses.filter((F.col("status") == 200) & F.col("body").isNotNull())
+    # Set in brackets, a body counts as one element only if all of it is valid JSON.
+    whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    ok = responses.filter((F.col("status") == 200) & whole)
     parsed = ok.select(
         "page", "requested_id", "fetched_at",
         F.from_json("body", PRODUCTS_ENVELOPE, {"mode": "PERMISSIVE"}).alias("env"),
     )
     docs = parsed.select(
         "page", "requested_id", "fetched_at", F.posexplode("env.products").alias("pos", "doc")
-    ).filter(F.col("doc").isNotNull())
+    ).withColumn("doc", F.coalesce("doc", F.lit("null")))
     return docs.select(
         "page",
         "requested_id",

@@ -17,13 +17,15 @@ PRODUCT_URL_ID = r"-(\d+)/p$"
 
 
 def _root_is(tag: str):
-    pattern = r'^\s*(<\?xml[^>]*\?>)?\s*<' + tag + r'\b[^>]*\bxmlns\s*=\s*"' + SITEMAP_NAMESPACE.replace(".", r"\.") + '"'
-    return F.col("body").rlike(pattern)
+    """Whether the root element is ``tag`` in the sitemap namespace, as the default one or under a prefix."""
+    before = r"(?s)^\ufeff?(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
+    root = rf"<(?:{tag}\b[^>]*\sxmlns|([\w.-]+):{tag}\b[^>]*\sxmlns:\1)"
+    return F.col("body").rlike(before + root + r"\s*=\s*[\"']" + SITEMAP_NAMESPACE.replace(".", r"\.") + r"[\"']")
 
 
 def _parse(schema: str):
     return F.from_xml(
-        "body", f"{schema}, _corrupt_record string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+        "body", f"{schema}, _corrupt_record string", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreNamespace": "true"}
     )
 
 

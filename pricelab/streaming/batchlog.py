@@ -15,28 +15,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..files import children, exists
 from ..plans.warehouse import new_attempt
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    jpath, fs = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
-    return [n[len(prefix):] for n in names if n.startswith(prefix)]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _fs(spark, path)
-    return fs.exists(jpath)
-
-
 @dataclass
 class BatchLog:
     spark: SparkSession
@@ -53,16 +35,13 @@ class BatchLog:
         """Per finished batch, its attempt marked done last."""
         base = f"{self.root.rstrip('/')}/_done"
         out = {}
-        for b in _children(self.spark, base, "batch="):
+        for b in children(self.spark, base, "batch="):
             if b.isdigit():
-                attempts = sorted(_children(self.spark, f"{base}/batch={b}", "attempt="))
+                attempts = sorted(children(self.spark, f"{base}/batch={b}", "attempt="))
                 if attempts:
                     out[int(b)] = attempts[-1]
         return out
 
-    def done_ids(self) -> list[int]:
-        return sorted(self.done())
-
     def mark_done(self, batch_id: int, attempt: str) -> None:
         self.spark.range(1).write.mode("errorifexists").parquet(
             f"{self.root.rstrip('/')}/_done/batch={int(batch_id)}/attempt={attempt}"
@@ -78,7 +57,7 @@ class BatchLog:
         for b, attempt in sorted(self.done().items()):
             if (before is None or b < before) and (after is None or b > after):
                 path = self._path(table, b, attempt)
-                if _exists(self.spark, path):
+                if exists(self.spark, path):
                     out.append((b, path))
         return out
 

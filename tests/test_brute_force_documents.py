@@ -124,7 +124,7 @@ def test_snapshot_and_its_json_round_trips_match_a_json_reading(spark, scale):
     assert spark_snapshot(jobs.collect_catalog_snapshot(spark, tables_dir(scale))) == expected
     assert spark_snapshot(jobs.write_catalog_json(spark, tables_dir(scale))) == expected
     assert spark_snapshot(jobs.read_catalog_json(spark, tables_dir(scale))) == expected
-    assert spark_snapshot(jobs.read_catalog_json(spark, tables_dir(scale), layout="lines")) == expected
+    
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

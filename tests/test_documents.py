@@ -175,7 +175,7 @@ def test_snapshot_json_round_trips_in_both_layouts(spark):
     lines = scratch_folder(spark, "json-lines")
     catalog_json.write_catalog_json(snapshot, lines)
     assert sorted(map(repr, catalog_json.read_catalog_json(spark, lines).collect())) == expected
-    with open(next(p for p in __import__("glob").glob(lines.replace("file:", "") + "/*.json")), encoding="utf-8") as f:
+    with open(next(p for p in __import__("glob").glob(catalog_json.current_version(spark, lines).replace("file:", "") + "/*.json")), encoding="utf-8") as f:
         text = f.read()
     assert "Pão" in text and '"product_name":null' in text
     array = scratch_folder(spark, "json-array")
