@@ -114,14 +114,18 @@ def dedup_lines(df: DataFrame, id: str = "doc_id", text: str = "text", min_lengt
     lost = repeated_lines(df, id, text, min_length, min_documents).groupBy(F.col("id").alias("__lost_by")).agg(F.collect_set("a").alias("__lost"))
 
     @F.arrow_udf("kept string, n_lines long, n_dropped long")
-    def without(texts: pa.Array, lost: pa.Array) -> pa.Array:
-        out = []
-        for text, hashes in zip(texts.to_pylist(), lost.to_pylist()):
-            lines, gone = utf8(text).split(b"\n"), set(hashes or ())
-            kept = [line for line in lines if not gone or (key := line_key(line, min_length)) is None or _first_half(key) not in gone]
-            out.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
-        kept, before, dropped = zip(*out) if out else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], ["kept", "n_lines", "n_dropped"])
+    def without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for column, hashes in batches:
+            row = 0
+            for texts in text_runs(column):
+                out = []
+                for text, gone in zip(texts, hashes.slice(row, len(texts)).to_pylist()):
+                    lines, gone = utf8(text).split(b"\n"), set(gone or ())
+                    kept = [line for line in lines if not gone or (key := line_key(line, min_length)) is None or _first_half(key) not in gone]
+                    out.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
+                row += len(texts)
+                parts = zip(*out) if out else ((), (), ())
+                yield pa.StructArray.from_arrays([pa.array(p, t) for p, t in zip(parts, (pa.string(), pa.int64(), pa.int64()))], ["kept", "n_lines", "n_dropped"])
 
     joined = df.join(lost, F.col(id).cast("long") == F.col("__lost_by"), "left").withColumn("__done", without(text, "__lost"))
     return joined.withColumns({text: F.col("__done.kept"), "n_lines": F.col("__done.n_lines"), "n_dropped": F.col("__done.n_dropped")}).drop("__lost_by", "__lost", "__done")
