@@ -11,10 +11,11 @@ group.  No link between different groups is lost.
   tells how many shingles they differ in at least, so runs of the list that lie
   too far apart are skipped without a look at the sets.
 * The answers of a set are derived from those of a highly similar one.  First,
-  each set is compared with one leader: of the heads of its lists, the one that
-  is least different.  A set that links to its leader takes over the leader's
-  group, and with it all links inside the group.  Then only pairs that stand in
-  one list but in different groups are compared.
+  each set is compared with one leader: of the heads of its lists, the one whose
+  sketch is least different.  A set that links to its leader takes over the
+  leader's group, and with it all links inside the group.  Then only pairs that
+  stand in one list but in different groups are compared, one for two groups at
+  first, as a single link makes them one.
 
 Texts shorter than ``width`` words make one shingle of all their words.  Null,
 empty and blank texts have no shingles and link with nothing.  Rows without an
@@ -132,11 +133,11 @@ def may_link(at, n, other_at, other_n, percent: int):
 
 
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Leave out pairs whose sketches differ in more bits than linked sets can differ in shingles."""
+    """Add how many bits the sketches of ``a`` and ``b`` differ in; leave out pairs that differ in more than linked sets can."""
     a, b = (sets.select(F.col("id").alias(c), F.struct("n", "sketch").alias(f"{c}_set")) for c in ("a", "b"))
     apart = F.aggregate(F.zip_with("a_set.sketch", "b_set.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    within = apart * (100 + percent) <= (F.col("a_set.n") + F.col("b_set.n")) * (100 - percent)
-    return pairs.join(a, "a").join(b, "b").filter(within).select("a", "b")
+    within = F.col("apart") * (100 + percent) <= (F.col("a_set.n") + F.col("b_set.n")) * (100 - percent)
+    return pairs.join(a, "a").join(b, "b").withColumn("apart", apart).filter(within).select("a", "b", "apart")
 
 
 def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -181,20 +182,34 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text", width:
     headed = postings.withColumn("head", F.first(F.struct("id", "n", "at")).over(by_position))
     lists = stored(headed.filter("head.id <> id"), "lists")
 
+    entries = lists.select("shingle", "id", "n", "at").union(lists.select("shingle", "head.id", "head.n", "head.at").distinct())
+    texts = stored(texts.join(entries.select("id").distinct(), "id", "left_semi"), "texts")
+
     fit = may_link(F.col("at"), F.col("n"), F.col("head.at"), F.col("head.n"), percent)
-    apart = F.col("at") + F.col("head.at")
-    leaders = lists.filter(fit).groupBy(F.col("id").alias("a")).agg(F.min_by("head.id", F.struct(apart, "head.id")).alias("b"))
-    led = stored(linked(leaders, texts, width, percent), "links")
-    groups = components(led)
+    heads = lists.filter(fit).select(F.col("id").alias("a"), F.col("head.id").alias("b")).distinct()
+    leaders = alike(heads, distinct, percent).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    links = stored(linked(leaders, texts, width, percent), "links")
+    groups = components(links)
 
-    entries = lists.select("shingle", "id", "n", "at").union(lists.select("shingle", "head.id", "head.n", "head.at").distinct())
     grouped = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("shingle")
     split = grouped.join(mixed, "shingle", "left_semi").select("shingle", "at", "n", "component", "id")
     by_list = split.repartition("shingle").sortWithinPartitions("shingle", "at", "id")
     pairs = by_list.mapInArrow(lambda b: _cross_pairs(b, percent), "a long, b long").distinct()
-    more = linked(stored(alike(pairs, distinct, percent), "pairs"), texts, width, percent)
-
-    whole = components(led.union(more))
-    named = first.join(whole, first["first"] == whole["id"], "left").select("key", "n", F.coalesce("component", "first").alias("component_id"))
+    pairs = stored(alike(pairs, distinct, percent), "pairs")
+    texts = stored(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), "texts")
+
+    # One link joins two groups: compare their likeliest pairs first, more each time, until no pair is left.
+    taken = 1
+    while not pairs.isEmpty():
+        a, b = (groups.select(F.col("id").alias(c), F.col("component").alias(f"{c}_group")) for c in ("a", "b"))
+        apart = pairs.join(a, "a", "left").join(b, "b", "left").withColumns({f"{c}_group": F.coalesce(f"{c}_group", c) for c in ("a", "b")})
+        between = Window.partitionBy(F.least("a_group", "b_group"), F.greatest("a_group", "b_group")).orderBy("apart", "a", "b")
+        ranked = stored(apart.filter("a_group <> b_group").select("a", "b", "apart", F.row_number().over(between).alias("place")), "ranked")
+        links = stored(links.union(linked(ranked.filter(F.col("place") <= taken).select("a", "b"), texts, width, percent)), "links")
+        pairs = ranked.filter(F.col("place") > taken).select("a", "b", "apart")
+        groups = components(links)
+        taken *= 16
+
+    named = first.join(groups, first["first"] == groups["id"], "left").select("key", "n", F.coalesce("component", "first").alias("component_id"))
     return members.join(named, ["key", "n"]).select("id", F.col("n").cast("long").alias("n_shingles"), "component_id")
