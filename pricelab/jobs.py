@@ -96,6 +96,12 @@ def upsert_volatility(spark, tables_dir, as_of_old=PREVIOUS_AS_OF, as_of=AS_OF)
     return vol.upsert_volatility(vol.compute_volatility(prices, as_of_old), vol.compute_volatility(prices, as_of))
 
 
+def volatility_refresh_report(spark, tables_dir, as_of_old=PREVIOUS_AS_OF, as_of=AS_OF) -> DataFrame:
+    """Per window, what merging fresh metrics into the stored ones wrote and what it left stale."""
+    prices = _t(spark, tables_dir, "prices")
+    return vol.volatility_refresh_report(vol.compute_volatility(prices, as_of_old), vol.compute_volatility(prices, as_of))
+
+
 def volatility_backfill_daily(spark, tables_dir, first_day=HISTORY_START, last_day=AS_OF) -> DataFrame:
     """Volatility as it would have been computed at every midnight of the history."""
     return vol.volatility_backfill_daily(_t(spark, tables_dir, "prices"), first_day, last_day)
@@ -103,7 +109,8 @@ def volatility_backfill_daily(spark, tables_dir, first_day=HISTORY_START, last_d
 
 def top_volatility(spark, tables_dir, window_days: int = 30, limit: int = 50, as_of=AS_OF) -> DataFrame:
     """The most volatile keys of one window, with product details."""
-    metrics = vol.compute_volatility(_t(spark, tables_dir, "prices"), as_of)
+    windows = (window_days,) if window_days in vol.WINDOWS else vol.WINDOWS
+    metrics = vol.compute_volatility(_t(spark, tables_dir, "prices"), as_of, windows)
     return vol.top_volatility(metrics, _t(spark, tables_dir, "products"), window_days, limit)
 
 
@@ -630,6 +637,18 @@ def price_extremes(spark, tables_dir, days: int = 90, as_of=AS_OF) -> DataFrame:
     return rep.price_extremes(prices, latest, as_of, days)
 
 
+def changes_page(spark, tables_dir, direction: str = "all") -> DataFrame:
+    """The price-change page as shown: one card per change."""
+    return rep.changes_page(recent_price_changes(spark, tables_dir, limit=100), direction)
+
+
+def seller_mix(spark, tables_dir, shop_seller_id: str = "1") -> DataFrame:
+    """Per archived crawl, how many SKUs a seller other than the shop offers."""
+    from .operators.sellers import seller_mix as mix
+
+    return mix(_t(spark, tables_dir, "archived_responses"), shop_seller_id)
+
+
 def delisted_products(spark, tables_dir) -> DataFrame:
     """Products missing from the latest run with prices, and how many runs they missed."""
     return rep.delisted_products(

@@ -1,12 +1,8 @@
 -- Products the latest run with prices did not see, with the number of runs with prices after their last sighting.
-WITH stamps AS (
-  SELECT last_seen, max(idx) AS idx FROM (
-    SELECT r."timestamp" AS last_seen, row_number() OVER (ORDER BY r."timestamp", r.id) AS idx
-    FROM runs r WHERE r.id IN (SELECT run_id FROM prices WHERE run_id IS NOT NULL))
-  GROUP BY last_seen),
-b AS (SELECT max(idx) AS total, max(last_seen) AS latest FROM stamps),
+WITH loaded AS (
+  SELECT "timestamp" AS t FROM runs WHERE id IN (SELECT run_id FROM prices WHERE run_id IS NOT NULL)),
 seen AS (SELECT sku, ean, max(last_seen) AS last_seen FROM products GROUP BY sku, ean)
-SELECT s.sku, s.ean, s.last_seen,
-       CASE WHEN s.last_seen IS NULL THEN b.total ELSE b.total - st.idx END AS missed_runs
-FROM seen s CROSS JOIN b LEFT JOIN stamps st ON st.last_seen = s.last_seen
-WHERE s.last_seen IS NULL OR s.last_seen < b.latest
+SELECT s.sku, s.ean, s.last_seen, count(l.t) AS missed_runs
+FROM seen s LEFT JOIN loaded l ON s.last_seen IS NULL OR l.t > s.last_seen
+GROUP BY s.sku, s.ean, s.last_seen
+HAVING s.last_seen IS NULL OR count(l.t) > 0

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import days_before, ts_lit
+from ..functions.money import brl_label
+from ..functions.timefmt import day_time_label, days_before, ts_lit
 from ..schemas import KEY
 from .catalog import key_level1, product_fields
 from .prices import price_change_groups, top_changes
@@ -27,16 +28,17 @@ def recent_price_changes(changes: DataFrame, products: DataFrame, limit: int = 5
         top = eligible.orderBy(*order).limit(limit)
     fields = product_fields(products)
     return (
-        F.broadcast(top).join(fields, on=KEY)
+        top.join(fields, on=KEY)
         .select(*KEY, "name", "brand", "image", "url", "old_price", "new_price", "change_percent", "timestamp")
         .orderBy(*order)
     )
 
 
-def changes_by_direction(recent: DataFrame, direction: str = "all") -> DataFrame:
+def changes_by_direction(recent: DataFrame, direction: str = "all", carry: tuple[str, ...] = ()) -> DataFrame:
     """Filter the latest changes by direction and add the page's labels.
 
     A null percent (change from zero) counts by the sign of ``new - old``.
+    Columns named in ``carry`` are kept.
     """
     if direction not in ("up", "down", "all"):
         raise ValueError("direction must be up, down or all")
@@ -61,6 +63,24 @@ def changes_by_direction(recent: DataFrame, direction: str = "all") -> DataFrame
         F.when(sign > 0, "up").when(sign < 0, "down").alias("dir"),
         pct_label.alias("pct_label"),
         "timestamp",
+        *carry,
+    )
+
+
+def changes_page(recent: DataFrame, direction: str = "all") -> DataFrame:
+    """One card per change as the page shows it: place, brand and time, both prices, signed percent.
+
+    ``recent`` is already limited, so the whole-frame window numbers a page of rows.
+    """
+    order = Window.partitionBy(F.lit(0)).orderBy(F.col("timestamp").desc(), *KEY)
+    return changes_by_direction(recent, direction, carry=("brand",)).select(
+        F.row_number().over(order).cast("int").alias("position"),
+        *KEY,
+        "name",
+        F.concat(F.coalesce("brand", F.lit("")), F.lit(" · "), day_time_label(F.col("timestamp"))).alias("meta"),
+        brl_label(F.col("new_price")).alias("new_label"),
+        brl_label(F.col("old_price")).alias("old_label"),
+        "pct_label",
     )
 
 
@@ -73,7 +93,7 @@ def biggest_price_drops(prices: DataFrame, products: DataFrame, as_of, days: int
     top = top_changes(cuts.join(keys, on=KEY, how="left_semi"), order, limit)
     names = product_fields(products, ("name",))
     return (
-        F.broadcast(top).join(names, on=KEY)
+        top.join(names, on=KEY)
         .select(*KEY, "name", "old_price", "new_price", "change_percent", "timestamp")
         .orderBy(*order)
     )
@@ -275,27 +295,17 @@ def price_extremes(prices: DataFrame, latest: DataFrame, as_of, days: int = 90)
 def delisted_products(products: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Products the latest run with prices did not see, with how many such runs they missed.
 
-    ``last_seen`` is the time of the last run that saw a key, so the runs it
-    missed are the runs with prices after that run: their count is the run's
-    position from the end.  Runs are numbered by one small window over the
-    runs table (a few loads a day); products join it on the run time.
-    Products never seen (null ``last_seen``) missed every run.
+    A product missed the runs with prices after ``last_seen``, which need not be
+    the time of such a run itself.  The run times, a few a day, are gathered once
+    and counted in place.  Products never seen (null ``last_seen``) missed every run.
     """
     with_rows = prices.filter(F.col("run_id").isNotNull()).select("run_id").distinct()
-    stamps = (
-        runs.select(F.col("id").alias("run_id"), F.col("timestamp").alias("last_seen"))
-        .join(with_rows, on="run_id", how="left_semi")
-        .withColumn("idx", F.row_number().over(Window.orderBy("last_seen", "run_id")))
-        .groupBy("last_seen").agg(F.max("idx").alias("idx"))
-    )
-    bounds = stamps.agg(F.max("idx").alias("total"), F.max("last_seen").alias("latest")).first()
-    total, latest = int(bounds["total"] or 0), bounds["latest"]
+    loaded = runs.select(F.col("id").alias("run_id"), "timestamp").join(with_rows, on="run_id", how="left_semi")
+    stamps = sorted(row["micros"] for row in loaded.select(F.unix_micros("timestamp").alias("micros")).collect())
     seen = products.groupBy(*KEY).agg(F.max("last_seen").alias("last_seen"))
-    if latest is not None:
-        seen = seen.filter(F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(latest)))
-    joined = seen.join(stamps, on="last_seen", how="left")
-    missed = F.when(F.col("last_seen").isNull(), F.lit(total)).otherwise(F.lit(total) - F.col("idx"))
-    return joined.select(*KEY, "last_seen", missed.cast("bigint").alias("missed_runs"))
+    after = F.filter(F.lit(stamps).cast("array<bigint>"), lambda t: F.col("last_seen").isNull() | (t > F.unix_micros("last_seen")))
+    counted = seen.select(*KEY, "last_seen", F.size(after).cast("bigint").alias("missed_runs"))
+    return counted.filter(F.col("last_seen").isNull() | (F.col("missed_runs") > 0))
 
 
 def price_drop_alerts(prices: DataFrame, as_of, days: int = 30) -> DataFrame:

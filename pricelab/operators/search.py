@@ -77,7 +77,6 @@ def search_products(
         top = matched.orderBy(*KEY).limit(limit)
     else:
         raise ValueError("order must be 'key' or 'rank'")
-    top = F.broadcast(top)
     fields = product_fields(products.join(top.select(*KEY), on=KEY, how="left_semi"))
     latest = latest_rows(prices.join(top.select(*KEY), on=KEY, how="left_semi"), ["price", "list_price", "available"])
     out = top.join(fields, on=KEY).join(latest, on=KEY, how="left").select(*RESULT_COLUMNS)

@@ -217,9 +217,31 @@ def volatility_backfill_daily(
 
 def upsert_volatility(metrics: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh rows replace stored ones per ``(K, window_days)``; rows no longer fresh stay."""
+    return merged_volatility(metrics, fresh).select(*METRIC_COLUMNS)
+
+
+def merged_volatility(metrics: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The merged metrics with marks of where each row was found: ``is_stored``, ``is_fresh``."""
     key = [*KEY, "window_days"]
-    kept = metrics.join(fresh.select(*key), on=key, how="left_anti")
-    return kept.select(*METRIC_COLUMNS).unionByName(fresh.select(*METRIC_COLUMNS))
+    rest = [c for c in METRIC_COLUMNS if c not in key]
+    old, new = (df.select(*key, F.struct(*rest).alias(name)) for df, name in ((metrics, "old"), (fresh, "new")))
+    chosen = F.coalesce("new", "old").alias("m")
+    both = old.join(new, on=key, how="full").select(*key, chosen, F.col("old").isNotNull().alias("is_stored"), F.col("new").isNotNull().alias("is_fresh"))
+    return both.select(*key, "m.*", "is_stored", "is_fresh")
+
+
+def volatility_refresh_report(metrics: DataFrame, fresh: DataFrame, windows=WINDOWS) -> DataFrame:
+    """Per window, the rows a refresh wrote, added, left stale and holds in all, and those without a ``cv``."""
+    count = lambda condition: F.coalesce(F.count_if(condition), F.lit(0))
+    counts = merged_volatility(metrics, fresh).groupBy("window_days").agg(
+        count(F.col("is_fresh")).alias("written"),
+        count(~F.col("is_stored")).alias("added"),
+        count(~F.col("is_fresh")).alias("kept"),
+        F.count("*").alias("total"),
+        count(F.col("cv").isNull()).alias("no_cv"),
+    )
+    asked = metrics.sparkSession.createDataFrame([(int(w),) for w in windows], "window_days int")
+    return asked.join(counts, "window_days", "left").fillna(0)
 
 
 def sku_volatility(metrics: DataFrame, sku: str, ean: str) -> DataFrame:
@@ -258,7 +280,7 @@ def top_volatility(metrics: DataFrame, products: DataFrame, window_days: int = 3
     top = eligible.orderBy(F.col("cv").desc_nulls_last(), "sku", "ean").limit(limit)
     fields = product_fields(products)
     return (
-        F.broadcast(top).join(fields, on=KEY, how="inner")
+        top.join(fields, on=KEY, how="inner")
         .select(*KEY, "name", "brand", "url", "image", "stddev_price", "mean_price", "cv", "sample_size")
         .orderBy(F.col("cv").desc_nulls_last(), "sku", "ean")
     )

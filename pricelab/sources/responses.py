@@ -15,22 +15,22 @@ from pyspark.sql import functions as F
 PRODUCTS_ENVELOPE = "products array<string>"
 
 
-def read_search_responses(responses: DataFrame) -> DataFrame:
+def read_search_responses(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per product document: ``page, requested_id, pos, product_id, doc``.
 
     ``pos`` is the position in the response's array from 0 and ``doc`` the
     element as JSON text (``null`` for an element that is null).  ``fetched_at`` is carried along for tie-breaks
-    between retries of the same page.  Repeated responses repeat their rows.
+    between retries of the same page, as are the columns named in ``carry``.  Repeated responses repeat their rows.
     """
     # Set in brackets, a body counts as one element only if all of it is valid JSON.
     whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
     ok = responses.filter((F.col("status") == 200) & whole)
     parsed = ok.select(
-        "page", "requested_id", "fetched_at",
+        "page", "requested_id", "fetched_at", *carry,
         F.from_json("body", PRODUCTS_ENVELOPE, {"mode": "PERMISSIVE"}).alias("env"),
     )
     docs = parsed.select(
-        "page", "requested_id", "fetched_at", F.posexplode("env.products").alias("pos", "doc")
+        "page", "requested_id", "fetched_at", *carry, F.posexplode("env.products").alias("pos", "doc")
     ).withColumn("doc", F.coalesce("doc", F.lit("null")))
     return docs.select(
         "page",
@@ -39,6 +39,7 @@ def read_search_responses(responses: DataFrame) -> DataFrame:
         F.get_json_object("doc", "$.productId").alias("product_id"),
         "doc",
         "fetched_at",
+        *carry,
     )
 
 
