@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbering import numbered
 from ..functions.paths import path_levels
 from ..schemas import KEY
 from .prices import latest_rows
@@ -80,15 +81,14 @@ def category_paths(snapshot: DataFrame) -> DataFrame:
 def upsert_categories(categories: DataFrame, paths: DataFrame) -> DataFrame:
     """Add unseen paths with ids ``max(id) + 1, + 2, ...`` in path order; old rows never change.
 
-    Only the new paths are numbered, by a global window over that set (the
-    paths first seen in one crawl); the id offset is a single scalar
-    aggregate of the existing table.
+    Only the new paths are numbered; the id offset is a single scalar aggregate
+    of the existing table.
     """
     new = paths.join(categories.select("category_path"), on="category_path", how="left_anti")
     base = categories.agg(F.coalesce(F.max("id"), F.lit(0)).alias("base")).first()["base"]
-    numbered = new.withColumn("id", F.lit(base) + F.row_number().over(Window.orderBy("category_path")))
+    placed = numbered(new, "category_path", "place").withColumn("id", F.lit(base) + F.col("place"))
     cols = ["id", "category_path", "level1", "level2", "level3"]
-    return categories.select(*cols).unionByName(numbered.select(F.col("id").cast("bigint").alias("id"), *cols[1:]))
+    return categories.select(*cols).unionByName(placed.select(F.col("id").cast("bigint").alias("id"), *cols[1:]))
 
 
 def link_product_categories(bridge: DataFrame, sku_rows: DataFrame, categories: DataFrame) -> DataFrame:

@@ -237,16 +237,16 @@ def check_constraints(
     )
     product_keys = products.select(*KEY).distinct()
     orphan_prices = (
-        prices.join(product_keys, on=KEY, how="left_anti").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+        prices.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).join(product_keys, on=KEY, how="left_anti")
         .select(F.lit("price_orphan").alias("rule"), F.lit("prices").alias("table"), kp.alias("key"), "n")
     )
     orphan_links = (
-        bridge.join(product_keys, on=KEY, how="left_anti").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+        bridge.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).join(product_keys, on=KEY, how="left_anti")
         .select(F.lit("link_orphan_key").alias("rule"), F.lit("product_categories").alias("table"), kp.alias("key"), "n")
     )
     cat_ids = categories.select(F.col("id").alias("category_id")).distinct()
     orphan_cats = (
-        bridge.join(cat_ids, on="category_id", how="left_anti").groupBy("category_id").agg(F.count(F.lit(1)).alias("n"))
+        bridge.groupBy("category_id").agg(F.count(F.lit(1)).alias("n")).join(cat_ids, on="category_id", how="left_anti")
         .select(F.lit("link_orphan_category").alias("rule"), F.lit("product_categories").alias("table"),
                 F.col("category_id").cast("string").alias("key"), "n")
     )

@@ -9,9 +9,10 @@ numbered into batches of ``batch_size`` and loaded under that run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbering import numbered
 from ..operators import extract as ex
 from ..sources import responses as rs
 from ..sources import sitemaps as sm
@@ -31,8 +32,7 @@ def sitemap_snapshot(
     """``(snapshot, rejected)`` of the products found by sitemap id.
 
     The snapshot carries a ``batch`` number per product (ids in text order,
-    ``batch_size`` per batch).  Numbering runs one window over the matched
-    products, which are at most one row per listed id.
+    ``batch_size`` per batch).
     """
     ids = sitemap_ids(sitemap_docs)
     lookups = responses.filter(F.col("requested_id").isNotNull()).join(
@@ -44,10 +44,8 @@ def sitemap_snapshot(
         F.lit(None).cast("timestamp").alias("fetched_at"),
     )
     snapshot, rejected = ex.snapshot_from_docs(docs, base_url)
-    numbered = snapshot.withColumn(
-        "batch", F.floor((F.row_number().over(Window.orderBy("product_id")) - 1) / F.lit(batch_size)).cast("int")
-    )
-    return numbered, rejected
+    placed = numbered(snapshot, "product_id", "place")
+    return placed.withColumn("batch", F.floor((F.col("place") - 1) / F.lit(batch_size)).cast("int")).drop("place"), rejected
 
 
 def sitemap_catalog_load(
