@@ -30,7 +30,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -42,7 +42,7 @@ from .words import WordHashes, shingles, text_runs, words_of
 FREQUENT = 1 << 18
 #: A shingle is frequent once it stands in so many documents of one batch.
 OFTEN = 6
-#: Bits of the sketch of a set.
+#: Bits of the sketch of a set; sets of over twice as many shingles have longer ones, by powers of two.
 SKETCH = 1024
 
 
@@ -88,7 +88,8 @@ def _positions(batches: Iterator[pa.RecordBatch], width: int, percent: int, freq
             for members in shingle_sets(texts, width):
                 keys.append(int.from_bytes(xxhash.xxh3_64_digest(members.tobytes()), "little", signed=True))
                 sizes.append(len(members))
-                odd = np.bincount((members % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+                size = max(SKETCH, 1 << (len(members) // 2).bit_length())
+                odd = np.bincount((members % np.uint64(size)).astype(np.int64), minlength=size) & 1
                 sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
                 if len(ranked):
                     at = np.minimum(np.searchsorted(ranked, members), len(ranked) - 1)
@@ -135,11 +136,19 @@ def may_link(at, n, other_at, other_n, percent: int):
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Add how many bits the sketches of ``a`` and ``b`` differ in; leave out pairs that differ in more than linked sets can."""
     a, b = (sets.select(F.col("id").alias(c), F.struct("n", "sketch").alias(f"{c}_set")) for c in ("a", "b"))
-    apart = F.aggregate(F.zip_with("a_set.sketch", "b_set.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    sketches = (_folded(F.col(f"{x}_set.sketch"), F.col(f"{y}_set.sketch")) for x, y in ("ab", "ba"))
+    apart = F.aggregate(F.zip_with(*sketches, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     within = F.col("apart") * (100 + percent) <= (F.col("a_set.n") + F.col("b_set.n")) * (100 - percent)
     return pairs.join(a, "a").join(b, "b").withColumn("apart", apart).filter(within).select("a", "b", "apart")
 
 
+def _folded(sketch: Column, other: Column) -> Column:
+    """A sketch in half its length if the other is shorter; sets that may link are within one power of two."""
+    half = (F.size(sketch) / 2).cast("int")
+    both = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > F.size(other), both).otherwise(sketch)
+
+
 def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose sets are similar enough, counted exactly."""
 

@@ -39,9 +39,10 @@ def edited(rng, words, edits):
     return words
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
-def test_chains_and_near_copies_equal_all_pairs(spark, width, percent):
+@pytest.mark.parametrize("width, percent, sketch", [(4, 85, 1024), (5, 80, 64)])
+def test_chains_and_near_copies_equal_all_pairs(spark, monkeypatch, width, percent, sketch):
     # Made up for the test: families of texts, each text an edited copy of an earlier one, and a passage that most texts hold.
+    monkeypatch.setattr(jaccard_join, "SKETCH", sketch)
     rng = random.Random(width)
     passage = [f"p{i}" for i in range(60)]
     texts = []
