@@ -72,9 +72,9 @@ class Model:
                 if len(marks) > KNOWN_WORDS:
                     marks.clear()
                 rows, stats = read_texts(texts, self.inputs, marks)
-                rows = [[*row, *bins, len(weights) - 1] for row, bins in zip(rows, (self.bins(stats) + len(self.terms)).tolist())]
+                rows = [np.concatenate([row.astype(np.int64), bins, [len(weights) - 1]]) for row, bins in zip(rows, self.bins(stats) + len(self.terms))]
                 starts = np.cumsum([0, *map(len, rows[:-1])])
-                flat = np.concatenate(rows).astype(np.int64)
+                flat = np.concatenate(rows)
                 vectors = factors[flat]
                 sums = np.add.reduceat(vectors, starts)
                 pairs = (sums**2 - np.add.reduceat(vectors**2, starts)).sum(1) / 2
@@ -85,12 +85,13 @@ class Model:
         return np.stack([np.searchsorted(e, s) + k * BINS for k, (e, s) in enumerate(zip(self.edges, stats.T))], 1) if len(self.edges) else np.zeros((len(stats), 0), np.int64)
 
 
-def read_texts(texts: list[str | None], inputs: Inputs, marks: Marks) -> tuple[list[set[int]], np.ndarray]:
+def read_texts(texts: list[str | None], inputs: Inputs, marks: Marks) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct marks of each text's words, and its statistics."""
     rows, stats = [], []
     for text in texts:
         words = (text or "").split()
-        rows.append(set().union(*map(marks.__getitem__, set(words))))
+        found = set().union(*map(marks.__getitem__, set(words)))
+        rows.append(np.fromiter(found, np.uint64, len(found)))
         stats.append(inputs.statistics(text or "", words))
     return rows, np.array(stats, float).reshape(len(rows), len(inputs.statistics("", [])))
 
@@ -99,7 +100,6 @@ def fit(sample: pd.DataFrame, inputs: Inputs, factors: int = 4, rounds: int = 12
     """Fit to the columns ``text`` and ``label`` (0 or 1)."""
     label = sample["label"].to_numpy(float)
     rows, stats = read_texts(sample["text"].tolist(), inputs, Marks(inputs.terms, None))
-    rows = [np.fromiter(row, np.uint64, len(row)) for row in rows]
     known, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *rows]), return_counts=True)
     known, counts = known[counts >= 5], counts[counts >= 5]
     columns = [np.searchsorted(known, row) for row in rows]
