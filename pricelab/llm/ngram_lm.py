@@ -1,23 +1,24 @@
 """Score texts with a smoothed word-pair model kept in a log-frequency Bloom filter.
 
 A text's tokens are its words, A-Z in lower case, and one end mark.  Every
-training token is counted exactly.  Counts of word pairs are kept as levels: a
-pair seen ``unit * 2**(k-1)`` times is entered k times, once for each level, and
-a probe asks for level after level until one is missing.  The filter is built
-in segments by Spark and broadcast to the workers.
-
-``unit`` is one, or the total count divided by ``ENTRIES`` in a larger corpus:
-counts add up to the total, so there are never more than ``ENTRIES`` entries and
-the filter has a proven size at any scale.  For the same reason at most
-``FREQUENT`` words make up one in ``FREQUENT`` tokens or more each; their exact
-counts travel with the filter, and pairs are counted among them.  The exact
-counts of all other words are joined.
+training token and every pair of neighbours is counted exactly.  The model reads
+counts of pairs as levels: a pair seen at least ``2**k`` times counts as ``2**k``.
+
+The filter takes the pairs that most probes ask for.  A pair is entered once for
+each level it reaches from ``unit`` on, and a probe asks for level after level
+until one is missing.  The filter is built in segments by Spark and broadcast to
+the workers, so its size is bounded: it holds pairs of frequent words only, of
+which at most ``FREQUENT`` make up one in ``FREQUENT`` tokens or more each, and
+``unit`` is the smallest power of two that leaves at most ``ENTRIES`` entries.
+All other pairs stay in a table with their counts, as do the counts of all other
+words, and what a text asks of these is joined.  A pair thus has the same level
+wherever it is kept, and none is left out at any size.
 
 With c the count of a word, N of all tokens and V of distinct ones, a token has
-the base probability ``(c + 0.5) / (N + 0.5 * (V + 1))``.  After a frequent word
-v, a token w has ``(level(v, w) + PRIOR * base(w)) / (c(v) + PRIOR)``, and the
-base probability elsewhere.  A level never exceeds the count, so that these do
-not add up to more than one, false positives of the filter (1 in 100) aside.
+the base probability ``(c + 0.5) / (N + 0.5 * (V + 1))``.  After a word v, a
+token w has ``(level(v, w) + PRIOR * base(w)) / (c(v) + PRIOR)``; the first token
+has its base probability.  A level never exceeds the count, so that these do not
+add up to more than one, false positives of the filter (1 in 100) aside.
 
 * null and empty texts are the end mark alone;
 * without training texts every token has the base probability of an unseen one;
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
@@ -85,13 +86,13 @@ def _segment(rows: pd.DataFrame, unit: float, size: int) -> pd.DataFrame:
 
 
 class PairModel:
-    """Frequent words with their counts, and the filter of their pairs' levels."""
+    """Frequent words with their counts, and the filter of their pairs' levels from ``unit`` on."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
         self.total, self.distinct = total, distinct
-        self.unit = max(1.0, total / ENTRIES)
+        self.unit = 1
         self.bits, self.segments, self.size = np.zeros(0, np.uint8), 1, 8
 
     def base(self, counts):
@@ -104,13 +105,14 @@ class PairModel:
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         return np.where(self.words[at] == tokens, self.counts[at], 0)
 
-    def pairs(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the neighbouring frequent tokens of each text, and where their second token stands."""
-        frequent = self.count_of(tokens) > 0
+    def pairs(self, tokens: np.ndarray, lengths: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the neighbouring tokens of each text, odd if both are frequent, and where their second token stands."""
+        frequent = (self.count_of(tokens) if counts is None else counts) > 0
         inside = np.ones(len(tokens), bool)
-        inside[np.cumsum(lengths)[:-1]] = False
-        second = np.flatnonzero(frequent[1:] & frequent[:-1] & inside[1:]) + 1
-        return mix(tokens[second - 1] * np.uint64(0x9E3779B97F4A7C15) + tokens[second]), second
+        inside[np.cumsum(lengths) - lengths] = False
+        second = np.flatnonzero(inside)
+        keys = mix(tokens[second - 1] * np.uint64(0x9E3779B97F4A7C15) + tokens[second])
+        return (keys & ~np.uint64(1)) | (frequent[second - 1] & frequent[second]), second
 
     def level_counts(self, keys: np.ndarray) -> np.ndarray:
         """The count that each pair reaches at least, by its highest level; 0 if it has none."""
@@ -125,17 +127,29 @@ class PairModel:
         return found
 
 
+def highest_level(n: str) -> Column:
+    """The largest k with ``2**k`` not above a count."""
+    return F.length(F.bin(n)) - 1
+
+
 def fit(df: DataFrame, text: str = "text") -> tuple[PairModel, DataFrame]:
-    """The model of the texts, and the exact counts ``key, n`` of all their tokens."""
+    """The model of the texts, and exact counts ``key, n, pair``: of all tokens, and of the pairs outside the filter."""
     texts = df.select(F.col(text).alias("text"))
-    counts = stored(counted(texts, lambda tokens, lengths: tokens), "token-counts")
+    counts = stored(counted(texts, lambda tokens, lengths: tokens), "token-counts", free_shuffles=True)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    common = counts.filter(F.col("n") >= max(1.0, total / FREQUENT)).toPandas()
+    # The end mark is always held, as it is the one token that nothing follows.
+    common = counts.filter((F.col("n") >= max(1.0, total / FREQUENT)) | (F.col("key") == int(END))).toPandas()
     model = PairModel(common["key"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64), total, distinct)
 
-    unit = model.unit
-    kept = stored(counted(texts, lambda tokens, lengths: model.pairs(tokens, lengths)[0]).filter(F.col("n") >= unit), "pair-counts")
-    entries = kept.agg(F.sum(F.floor(F.log2(F.col("n") / unit) + 1 + 1e-9))).first()[0] or 0
+    pairs = stored(counted(texts, lambda tokens, lengths: model.pairs(tokens, lengths)[0]), "pair-counts", free_shuffles=True)
+    frequent = F.pmod("key", F.lit(2)) == 1
+    reached = dict(pairs.filter(frequent).groupBy(highest_level("n")).count().collect())
+    # Pairs whose highest level is k have k + 1 entries, less those below the unit.
+    entries = lambda least: sum((k + 1 - least) * count for k, count in reached.items() if k >= least)
+    least = next(k for k in range(65) if entries(k) <= ENTRIES)
+    entries, unit = entries(least), 2**least
+    model.unit = unit
+    kept = pairs.filter(frequent & (F.col("n") >= unit))
     segments = max(1, -(-entries // SEGMENT_ENTRIES))
     size = max(64, -(-entries * BITS_PER_ENTRY // segments // 8) * 8)
     # The key as an unsigned number modulo the segments, as the workers take it.
@@ -144,7 +158,15 @@ def fit(df: DataFrame, text: str = "text") -> tuple[PairModel, DataFrame]:
     model.segments, model.size, model.bits = segments, size, np.zeros(segments * size // 8, np.uint8)
     for row in parts.itertuples():
         model.bits[row.segment * size // 8 : (row.segment + 1) * size // 8] = np.frombuffer(row.bits, np.uint8)
-    return model, counts
+    others = pairs.filter(~frequent | (F.col("n") < unit))
+    return model, counts.withColumn("pair", F.lit(False)).unionByName(others.withColumn("pair", F.lit(True)))
+
+
+def _per_text(chosen: np.ndarray, lengths: np.ndarray, **columns: np.ndarray) -> pa.ListArray:
+    """For each text a list of the chosen tokens' values."""
+    bounds = np.append(0, np.cumsum(chosen))[np.append(0, np.cumsum(lengths))]
+    values = pa.StructArray.from_arrays([pa.array(x[chosen].view(np.int64)) for x in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
 def score(df: DataFrame, model: PairModel, counts: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,7 +174,7 @@ def score(df: DataFrame, model: PairModel, counts: DataFrame, id: str = "doc_id"
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's sums over its frequent tokens, and its other tokens."""
+        """Each text's sums over what the model holds, its other tokens, each with the pair it ends, and other pairs that end in a frequent token."""
         model = shared.value
         for batch in batches:
             row = 0
@@ -161,24 +183,38 @@ def score(df: DataFrame, model: PairModel, counts: DataFrame, id: str = "doc_id"
                 count = model.count_of(tokens)
                 frequent = count > 0
                 base = np.where(frequent, model.base(count), 0.0)
+                keys, second = model.pairs(tokens, lengths, count)
+                inside = np.flatnonzero(keys & np.uint64(1))
+                seen = np.zeros(len(keys))
+                seen[inside] = model.level_counts(keys[inside])
                 gain = np.zeros(len(tokens))
-                after = np.flatnonzero(np.append(False, frequent[:-1]) & (np.append(-1, of[:-1]) == of))
-                gain[after] = np.log10(PRIOR / (count[after - 1] + PRIOR))
-                keys, second = model.pairs(tokens, lengths)
-                seen = model.level_counts(keys)
+                gain[second - 1] = np.log10(PRIOR / (count[second - 1] + PRIOR))
                 gain[second] += np.log10(1 + seen / (PRIOR * 10.0 ** base[second]))
                 sums = [np.bincount(of, x, len(lengths)) for x in (base, gain)]
-                rare = np.cumsum(np.concatenate([[0], ~frequent]))[np.concatenate([[0], np.cumsum(lengths)])]
-                others = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~frequent].view(np.int64)))
+
+                # A first token ends no pair; its own hash stands for one that no text has.
+                ends = tokens.copy()
+                ends[second] = keys
+                missed = np.zeros(len(tokens), bool)
+                missed[second] = (seen == 0) & ((keys & np.uint64(1) == 0) | (model.unit > 1))
+                words = _per_text(~frequent, lengths, key=tokens, pair=ends)
+                pairs = _per_text(frequent & missed, lengths, pair=ends, n=count)
                 ids = batch.column(0).slice(row, len(lengths))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(lengths), *map(pa.array, sums), others], ["id", "n_tokens", "base", "gain", "others"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(lengths), *map(pa.array, sums), words, pairs], ["id", "n_tokens", "base", "gain", "words", "pairs"])
                 row += len(lengths)
 
     docs = df.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    scored = stored(docs.mapInArrow(known, f"id {df.schema[id].dataType.simpleString()}, n_tokens long, base double, gain double, others array<long>"), "scores")
-    norm = float(model.total + 0.5 * (model.distinct + 1))
-    asked = scored.select("id", F.explode("others").alias("key")).join(counts, "key", "left")
-    rest = asked.groupBy("id").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / norm)).alias("rest"), F.sum(F.isnull("n").cast("long")).alias("unknown"))
-    whole = scored.join(rest.withColumnRenamed("id", "rest_of"), F.col("id").eqNullSafe(F.col("rest_of")), "left")
-    base = F.col("base") + F.coalesce("rest", F.lit(0.0))
-    return whole.select("id", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    columns = "n_tokens long, base double, gain double, words array<struct<key: long, pair: long>>, pairs array<struct<pair: long, n: long>>"
+    scored = stored(docs.mapInArrow(known, f"id {df.schema[id].dataType.simpleString()}, {columns}"), "scores")
+    words = scored.select("id", F.inline("words")).join(counts.filter("NOT pair").select("key", "n"), "key", "left")
+    asked = words.select("id", "pair", "n", F.lit(1).alias("word")).unionByName(scored.select("id", F.inline("pairs")).withColumn("word", F.lit(0)))
+    levels = counts.filter("pair").select(F.col("key").alias("pair"), F.pow(F.lit(2.0), highest_level("n")).alias("level"))
+
+    n = F.coalesce("n", F.lit(0))
+    base = (n + 0.5) / float(model.total + 0.5 * (model.distinct + 1))
+    gain = F.log10(1 + F.coalesce("level", F.lit(0.0)) / (PRIOR * base)) + F.col("word") * F.log10(PRIOR / (n + PRIOR))
+    rest = asked.join(levels, "pair", "left").groupBy(F.col("id").alias("rest_of")).agg(
+        F.sum(F.col("word") * F.log10(base)).alias("rest_base"), F.sum(gain).alias("rest_gain"), F.sum(F.isnull("n").cast("long")).alias("unknown"))
+    whole = scored.drop("words", "pairs").join(rest, F.col("id").eqNullSafe(F.col("rest_of")), "left").na.fill(0, ["rest_base", "rest_gain", "unknown"])
+    base = F.col("base") + F.col("rest_base")
+    return whole.select("id", "n_tokens", (F.col("n_tokens") - F.col("unknown")).alias("n_known"), base.alias("base_score"), (base + F.col("gain") + F.col("rest_gain")).alias("score"))

@@ -33,6 +33,34 @@ def test_exact_columns_equal_a_plain_version(spark, tables_dir, documents, monke
     assert got == base_by_hand([(r.doc_id, r.text) for r in documents])
 
 
+def scores_by_hand(rows):
+    held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i, _ in rows}
+    counts = Counter(t for i, text in rows if not held[i] for t in tokens(text))
+    pairs = Counter(pair for i, text in rows if not held[i] for pair in zip(tokens(text), tokens(text)[1:]))
+    norm = sum(counts.values()) + 0.5 * (len(counts) + 1)
+    out = {}
+    for i, text in rows:
+        own = tokens(text)
+        out[i] = math.log10((counts[own[0]] + 0.5) / norm)
+        for v, w in zip(own, own[1:]):
+            level = 2 ** (pairs[v, w].bit_length() - 1) if pairs[v, w] else 0
+            out[i] += math.log10((level + ngram_lm.PRIOR * (counts[w] + 0.5) / norm) / (counts[v] + ngram_lm.PRIOR))
+    return out
+
+
+@pytest.mark.parametrize("frequent, entries", [(1 << 20, 1 << 26), (100, 1 << 26), (1 << 20, 1000), (1, 1 << 26)])
+def test_every_pair_counts_wherever_it_is_kept(spark, tables_dir, documents, monkeypatch, frequent, entries):
+    monkeypatch.setattr(ngram_lm, "FREQUENT", frequent)
+    monkeypatch.setattr(ngram_lm, "ENTRIES", entries)
+    truth = scores_by_hand([(r.doc_id, r.text) for r in documents])
+    rows = queries.language_model_scores(spark, tables_dir).collect()
+    # The filter's false positives can only raise a score, each by little.
+    over = [(r.score - truth[r.doc_id]) / r.n_tokens for r in rows]
+    assert len(rows) == len(truth) and min(over) > -1e-9 and sum(over) / len(over) < 0.01
+    if frequent == 1:
+        assert max(over) < 1e-9
+
+
 def test_pairs_make_held_out_texts_likelier(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = queries.language_model_scores(spark, tables).filter("held_out")
