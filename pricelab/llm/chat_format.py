@@ -14,6 +14,7 @@ order of ``turn, step, call_id`` a conversation reads from top to bottom: step 0
 is the turn's own text, then each call at an odd step, its result one later.
 ``problem`` is null or the first of:
 
+* ``id``: the call has no conversation or no id, so it has no result and comes last in its turn;
 * ``arguments``: not a JSON object without repeated keys (the text is kept as a string);
 * ``tool``: the tool is unknown;
 * ``missing`` / ``type`` / ``unexpected``: a parameter is absent or null, of another type, or not known;
@@ -72,18 +73,22 @@ def argument_problem(arguments: Column, parameters: Column) -> Column:
 def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
     """Messages ``conv_id, turn, role, text``; calls ``conv_id, turn, call_id, tool, arguments, needs``;
     results ``conv_id, call_id, content``; tools' parameters ``tool, name, type, required``."""
-    calls = calls.groupBy(*CALL).agg(F.min(F.struct("turn", "tool", "arguments", "needs")).alias("c")).select(*CALL, "c.*")
-    calls = stored(calls.filter("conv_id IS NOT NULL AND call_id IS NOT NULL"), "calls")
+    columns = [*CALL, "turn", "tool", "arguments", "needs"]
+    unlinked = calls.filter("conv_id IS NULL OR call_id IS NULL").select(columns)
+    calls = calls.filter("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*CALL).agg(F.min(F.struct("turn", "tool", "arguments", "needs")).alias("c")).select(*CALL, "c.*")
+    calls = stored(calls, "calls")
     answers = results.groupBy(*CALL).agg(F.coalesce(F.min("content"), F.lit("")).alias("content"))
     tools = parameters.filter("tool IS NOT NULL AND name IS NOT NULL").groupBy("tool").agg(
         F.sort_array(F.collect_set(F.struct("name", F.coalesce("type", F.lit("string")).alias("type"), F.coalesce("required", F.lit(False)).alias("required")))).alias("parameters"))
 
-    linked = calls.join(answers.hint("shuffle_hash"), CALL, "left").join(ordered(calls), CALL, "left").join(tools, "tool", "left")
+    linked = calls.join(answers.hint("shuffle_hash"), CALL, "left").join(ordered(calls), CALL, "left")
+    linked = linked.unionByName(unlinked, allowMissingColumns=True).join(tools, "tool", "left")
     linked = linked.withColumn("parsed", F.try_parse_json("arguments"))
-    fault = F.coalesce(argument_problem(F.col("parsed"), F.col("parameters")), F.when(F.col("depth").isNull(), "needs"), F.when(F.col("content").isNull(), "result"))
+    unnamed = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "id")
+    fault = F.coalesce(unnamed, argument_problem(F.col("parsed"), F.col("parameters")), F.when(F.col("depth").isNull(), "needs"), F.when(F.col("content").isNull(), "result"))
     step = F.coalesce(2 * F.col("depth") - 1, F.lit(LAST))
     argument = F.coalesce(F.to_json("parsed"), _quoted(F.col("arguments")), F.lit("null"))
-    call = F.concat(F.lit('{"arguments":'), argument, F.lit(',"id":'), _quoted(F.col("call_id")), F.lit(',"name":'), F.coalesce(_quoted(F.col("tool")), F.lit("null")), F.lit(',"role":"assistant","type":"tool_call"}'))
+    call = F.concat(F.lit('{"arguments":'), argument, F.lit(',"id":'), F.coalesce(_quoted(F.col("call_id")), F.lit("null")), F.lit(',"name":'), F.coalesce(_quoted(F.col("tool")), F.lit("null")), F.lit(',"role":"assistant","type":"tool_call"}'))
     answer = F.concat(F.lit('{"content":'), _quoted(F.col("content")), F.lit(',"id":'), _quoted(F.col("call_id")), F.lit(',"role":"tool","type":"tool_result"}'))
     parts = F.array(F.struct(step.alias("step"), F.lit("assistant").alias("role"), call.alias("message"), fault.alias("problem")),
                     F.struct((step + 1).alias("step"), F.lit("tool").alias("role"), answer.alias("message"), F.lit(None).cast("string").alias("problem")))

@@ -48,5 +48,14 @@ def test_arguments_are_checked_and_canonical(formatted, tool, arguments, problem
 def test_odd_rows(formatted):
     assert formatted([], [], []) == []
     rows = formatted([(None, None, None, None), (1, 0, "user", "é\t"), (1, 0, "user", "é\t")], [(1, 1, "a", None, None, None), (None, 1, "a", "find", "{}", [])], [])
-    assert [r.message for r in rows[:3]] == ['{"content":"","role":"user"}', *['{"content":"é\\t","role":"user"}'] * 2]
-    assert rows[3].problem == "arguments" and len(rows) == 4
+    assert [r.message for r in (rows[0], *rows[2:4])] == ['{"content":"","role":"user"}', *['{"content":"é\\t","role":"user"}'] * 2]
+    assert rows[1].problem == "id" and rows[4].problem == "arguments" and len(rows) == 5
+
+
+def test_calls_without_ids_are_kept(formatted):
+    # Made up for the test: equal calls without an id, and one without a conversation.
+    calls = [(1, 1, None, "find", '{"q":"x"}', None)] * 2 + [(None, 1, "a", "find", '{"q":"y"}', []), (1, 1, "b", "find", '{"q":"z"}', [])]
+    rows = formatted([], calls, [(1, None, "r"), (None, "a", "r"), (1, "b", "r")])
+    assert [(r.conv_id, r.call_id, r.role, r.problem) for r in rows] == [
+        (None, "a", "assistant", "id"), (1, "b", "assistant", None), (1, "b", "tool", None), *[(1, None, "assistant", "id")] * 2]
+    assert json.loads(rows[-1].message) == {"arguments": {"q": "x"}, "id": None, "name": "find", "role": "assistant", "type": "tool_call"}
