@@ -14,6 +14,7 @@ from .line_dedup import dedup_lines
 from .nn_descent import nearest
 from .quality import fit_quality, score_quality
 from .storage import table
+from .token_alignment import align, with_link_counts
 from .toxicity import fit_toxicity, score_toxicity
 
 #: Documents with a quality score below this are rejected.
@@ -94,3 +95,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all."""
     found = nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer match in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = align(docs, tokenizer_definition("byte_bpe_50k.json"), model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(found.withColumn("groups_sha256", digest).drop("text", "groups"))
