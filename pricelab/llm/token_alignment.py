@@ -56,21 +56,21 @@ def cut_at_common_ends(a: list[int], b: list[int]) -> list[tuple[int, int, int,
     groups, waiting = [], [(0, len(a), 0, len(b))]
     while waiting:
         a0, a1, b0, b1 = waiting.pop()
-        middle = (a0 + a1 - 1) // 2
-        for place in sorted(range(a0, a1 - 1), key=lambda i: abs(i - middle)) if b1 - b0 > 1 else ():
+        middle = (a0 + a1) // 2 - 1
+        for step in range(1, a1 - a0) if b1 - b0 > 1 else ():
+            place = middle + (-(step // 2) if step & 1 else step // 2)
             at = bisect_left(b, a[place], b0, b1 - 1)
             if b[at] == a[place]:
-                waiting += [(place + 1, a1, at + 1, b1), (a0, place + 1, b0, at + 1)]
+                waiting += (place + 1, a1, at + 1, b1), (a0, place + 1, b0, at + 1)
                 break
         else:
             groups.append((a0, a1, b0, b1))
     return groups
 
 
-def overlapping(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """Places of the tokens of A and B that share a byte, from the offsets at which they end."""
-    i = j = 0
-    while i < len(a) and j < len(b):
+def overlapping(a: list[int], b: list[int], i: int, stop: int, j: int) -> Iterator[tuple[int, int]]:
+    """Places of tokens that share a byte, in the group of A's tokens from ``i`` to ``stop`` and of B's from ``j``."""
+    while i < stop:
         yield i, j
         i, j = i + (a[i] <= b[j]), j + (b[j] <= a[i])
 
@@ -90,8 +90,14 @@ class Aligner:
         self.b = SentencePieceProcessor(model_proto=model)
         pieces = range(self.b.get_piece_size())
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
+        self.a_sizes, self.b_sizes = {i: len(name) for i, name in self.a_bytes.items()}, list(map(len, self.b_bytes))
         self.forget()
 
+    def given_back(self, stretches: list[str], a: list[list[int]], b: list[list[int]]) -> bool:
+        """Whether the tokens of both, joined, are the bytes of the stretches."""
+        whole = "".join([" " + s for s in stretches]).encode()
+        return all(b"".join([names[i] for row in ids for i in row]) == whole for names, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+
     def forget(self) -> None:
         self.known: dict[str, int] = defaultdict(count().__next__)
         self.groups: list[str | None] = []
@@ -100,19 +106,24 @@ class Aligner:
     def learn(self, stretches: list[str]) -> None:
         """Align stretches given without their first blank; those not given back by their tokens have no groups."""
         numbers, pairs = [], []
-        tokens = self.a.encode_batch_fast([" " + s for s in stretches], add_special_tokens=False)
-        for stretch, a, b in zip(stretches, (t.ids for t in tokens), self.b.encode(stretches, num_threads=1)):
-            parts, whole = ([self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]), b" " + stretch.encode()
-            if any(b"".join(p) != whole for p in parts):
+        a_ids = [t.ids for t in self.a.encode_batch_fast([" " + s for s in stretches], add_special_tokens=False)]
+        b_ids = self.b.encode(stretches, num_threads=1)
+        exact = self.given_back(stretches, a_ids, b_ids)
+        for stretch, a, b in zip(stretches, a_ids, b_ids):
+            if not exact and not self.given_back([stretch], [a], [b]):
                 self.groups.append(None)
                 numbers.append((0, 0, 0, 0))
                 continue
-            ends = [list(accumulate(map(len, p))) for p in parts]
-            links = [b[j] << 32 | a[i] for i, j in overlapping(*ends)]
-            groups = cut_at_common_ends(*ends)
-            self.groups.append(";".join(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in groups))
-            numbers.append((len(a), len(b), len(groups), len(links)))
-            pairs += links
+            a_ends, b_ends = list(accumulate([self.a_sizes[i] for i in a])), list(accumulate([self.b_sizes[i] for i in b]))
+            before, groups = len(pairs), []
+            for i, j, k, m in cut_at_common_ends(a_ends, b_ends):
+                if j - i == 1 or m - k == 1:
+                    pairs += [y << 32 | x for x in a[i:j] for y in b[k:m]]
+                else:
+                    pairs += [b[y] << 32 | a[x] for x, y in overlapping(a_ends, b_ends, i, j, k)]
+                groups.append(f"{','.join([str(x) for x in a[i:j]])}|{','.join([str(y) for y in b[k:m]])}")
+            self.groups.append(";".join(groups))
+            numbers.append((len(a), len(b), len(groups), len(pairs) - before))
         self.numbers = np.concatenate([self.numbers, np.array(numbers, np.int64).reshape(-1, 4)])
         self.pairs = np.concatenate([self.pairs, np.array(pairs, np.int64)])
 
@@ -162,7 +173,7 @@ def align(df: DataFrame, definition: str, model: bytes, text: str = "text") -> D
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         run = count(TaskContext.get().partitionId() << 32)
         for column in batches:
-            for texts in text_runs(column):
+            for texts in text_runs(column, 1 << 21):
                 yield aligner(definition, model).align(texts, next(run))
 
     new = [*NUMBERS, "groups", "links"]
