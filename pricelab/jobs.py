@@ -493,6 +493,24 @@ def scheduled_collection_run(spark, tables_dir, run_ts=RUN_TS, base_url: str = B
     return scheduled(wh, _responses(spark, tables_dir), run_ts, base_url)
 
 
+def publish_site_tables(spark, tables_dir, run_ts=RUN_TS, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:
+    """Load the crawl as a run and publish the tables that the web pages read; returns the product table."""
+    from .plans.site import publish_site_tables as publish
+    from .plans.warehouse import open_warehouse
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    snapshot, rejected = _snapshot(spark, tables_dir, base_url, stage_checked=True)
+    return publish(wh, snapshot, run_ts, rejected)
+
+
+def rebuild_from_archive(spark, tables_dir, base_url: str = BASE_URL, warehouse: str | None = None) -> DataFrame:
+    """Replace the prices of archived runs by what their raw pages show; returns all prices after that."""
+    from .plans.archive import rebuild_from_archive as rebuild
+    from .plans.warehouse import open_warehouse
+
+    return rebuild(open_warehouse(spark, tables_dir, warehouse), _t(spark, tables_dir, "archived_responses"), base_url)
+
+
 def upgrade_legacy_tables(spark, tables_dir, warehouse: str | None = None, source: str | None = None) -> DataFrame:
     """The old store's price rows in the prices layout, appended beside the run partitions.
 
@@ -649,6 +667,52 @@ def seller_mix(spark, tables_dir, shop_seller_id: str = "1") -> DataFrame:
     return mix(_t(spark, tables_dir, "archived_responses"), shop_seller_id)
 
 
+def product_versions(spark, tables_dir, base_url: str = BASE_URL) -> DataFrame:
+    """How each product's name, brand, link and categories changed over the archived crawls."""
+    from .operators import crawls
+
+    checked = crawls.checked_documents(_t(spark, tables_dir, "archived_responses"))
+    return crawls.product_versions(crawls.crawl_snapshots(checked, base_url))
+
+
+def stock_movements(spark, tables_dir) -> DataFrame:
+    """Units sold and restocked per key, estimated from the stock seen at successive crawls."""
+    from .operators import crawls
+
+    return crawls.stock_movements(crawls.crawl_offers(_t(spark, tables_dir, "archived_responses")))
+
+
+def installment_offers(spark, tables_dir, run_id: int | None = None) -> DataFrame:
+    """How each key of one crawl (default: the newest) can be paid in instalments."""
+    from .operators import crawls
+
+    responses = _t(spark, tables_dir, "archived_responses")
+    newest = responses.agg(F.max("run_id").alias("run_id")) if run_id is None else spark.range(1).select(F.lit(run_id).alias("run_id"))
+    return crawls.installment_offers(crawls.crawl_offers(responses.join(F.broadcast(newest), "run_id", "left_semi")))
+
+
+def promotion_periods(spark, tables_dir) -> DataFrame:
+    """When each key was on promotion, for how long and how deep."""
+    from .operators.promotions import promotion_periods as periods
+
+    return periods(_t(spark, tables_dir, "prices"))
+
+
+def discount_check(spark, tables_dir, days: int = 90) -> DataFrame:
+    """Each advertised discount against the prices really asked in the ``days`` before it."""
+    from .operators.promotions import discount_check as check
+
+    return check(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "prices"), days)
+
+
+def unit_prices(spark, tables_dir) -> DataFrame:
+    """The products of each category ranked by price per kilo or litre."""
+    from .operators.unit_prices import unit_prices as ranked
+
+    catalog = cat.current_catalog(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "prices"))
+    return ranked(catalog, _t(spark, tables_dir, "product_categories"), _t(spark, tables_dir, "categories"))
+
+
 def delisted_products(spark, tables_dir) -> DataFrame:
     """Products missing from the latest run with prices, and how many runs they missed."""
     return rep.delisted_products(

@@ -103,7 +103,7 @@ def extract_products(docs: DataFrame, base_url: str) -> DataFrame:
         _url(base_url).alias("url"),
         F.col("p.categories").alias("categories"),
         F.coalesce(items, F.array().cast(f"array<{schemas.SNAPSHOT_ITEM}>")).alias("items"),
-        *[c for c in ("fetched_at",) if c in docs.columns],
+        *[c for c in ("fetched_at", "run_id") if c in docs.columns],
     )
 
 
@@ -153,29 +153,34 @@ def extract_products_full(docs: DataFrame, base_url: str) -> DataFrame:
     )
 
 
-def dedupe_products(products: DataFrame, order=("page", "pos", "fetched_at")) -> DataFrame:
+def dedupe_products(products: DataFrame, order=("page", "pos", "fetched_at"), per: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``product_id`` (null ids form one group): the greatest ``(page, pos)`` wins.
 
     Retries of one page tie on ``(page, pos)``; the later fetch wins.  The
     winner is chosen by ``max(struct(order..., row))``, a partial aggregate,
-    so a product repeated on many pages is reduced map-side.
+    so a product repeated on many pages is reduced map-side.  ``per`` names
+    columns, such as the crawl's ``run_id``, within which products are deduplicated.
     """
+    group = [*per, "product_id"]
     order = [c for c in order if c in products.columns]
-    rest = [c for c in products.columns if c not in order and c != "product_id"]
+    rest = [c for c in products.columns if c not in order and c not in group]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    return products.groupBy("product_id").agg(F.max(packed).alias("m")).select("product_id", "m.*")
+    return products.groupBy(*group).agg(F.max(packed).alias("m")).select(*group, "m.*")
 
 
-def flatten_skus(snapshot: DataFrame) -> DataFrame:
+def flatten_skus(snapshot: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per SKU with its product's fields; null ``ean`` becomes ``''``.
 
     Items with a null or empty ``sku`` are skipped.  When a key occurs in more
-    than one item, one row is kept (the largest by product id and fields).
+    than one item, one row is kept (the largest by product id and fields), within
+    the columns ``per`` if any.
     """
+    group = [*per, *KEY]
     items = snapshot.select(
-        "product_id", "product_name", "brand", "url", "categories", F.explode("items").alias("it")
+        *per, "product_id", "product_name", "brand", "url", "categories", F.explode("items").alias("it")
     ).filter(F.col("it.sku").isNotNull() & (F.col("it.sku") != ""))
     rows = items.select(
+        *per,
         F.col("it.sku").alias("sku"),
         F.coalesce(F.col("it.ean"), F.lit("")).alias("ean"),
         "product_id",
@@ -188,8 +193,8 @@ def flatten_skus(snapshot: DataFrame) -> DataFrame:
         F.col("it.available").alias("available"),
         "categories",
     )
-    rest = [c for c in rows.columns if c not in KEY]
-    return rows.groupBy(*KEY).agg(F.max(F.struct(*rest)).alias("m")).select(*KEY, *[F.col(f"m.{c}").alias(c) for c in rest])
+    rest = [c for c in rows.columns if c not in group]
+    return rows.groupBy(*group).agg(F.max(F.struct(*rest)).alias("m")).select(*group, *[F.col(f"m.{c}").alias(c) for c in rest])
 
 
 def snapshot_from_checked(checked: DataFrame, base_url: str) -> tuple[DataFrame, DataFrame]:

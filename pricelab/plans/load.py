@@ -8,6 +8,8 @@ every table as after one load.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +58,23 @@ def write_snapshot(
 def latest_before(wh: Warehouse, run_id: int, attempt: str) -> DataFrame:
     """Each key's latest price row before the run.
 
-    Normally the stored latest-price state of the previous run.  When there is
-    none yet (the first load over an existing history), it is computed once
+    Normally the stored latest-price state of the previous run, with the rows of
+    runs written after it.  When there is none yet (the first load over an
+    existing history), or an earlier run was rewritten since, it is computed once
     from the history and kept as a table of the attempt, so the change log and
     the new state do not each scan the history.
     """
-    state = wh.version_before("latest_prices", run_id)
-    if state is not None:
-        # Rows of an old store can have been appended since the state was written.
-        unrun = wh.current_unrun("prices")
-        return state if unrun is None else px.latest_prices(state.unionByName(unrun))
+    found = wh.last_version("latest_prices", run_id)
+    if found is not None:
+        # Prices can have been written since by jobs that do not keep this state.
+        kept_run, kept_attempt = found
+        written = {r: a for r, a in wh.committed_attempts("prices").items() if r < run_id}
+        if not any(r <= kept_run and a > kept_attempt for r, a in written.items()):
+            missed = [wh.run_rows("prices", r, a) for r, a in written.items() if r > kept_run]
+            unrun = wh.current_unrun("prices")
+            state = wh.version_before("latest_prices", run_id)
+            more = missed + ([unrun] if unrun is not None else [])
+            return px.latest_prices(reduce(DataFrame.unionByName, more, state)) if more else state
     computed = px.latest_prices(wh.facts("prices", before_run=run_id))
     return wh.write_staging("staging_latest_before", computed, run_id, attempt).select(*px.PRICE_COLUMNS)
 

@@ -15,6 +15,10 @@ by ``attempt`` (a fresh id per load attempt):
   writes one table leaves the others as they are.  Nothing is ever deleted or
   overwritten.
 
+Some jobs change many runs or tables that belong together.  They write first, then one row in
+``commits``, which makes all of it visible at once: the runs whose prices were rebuilt, the parts
+of the change log, and the published tables of the site.
+
 The starting tables (the ``base`` folder, one ``<table>.parquet`` each) are
 read in place, never copied.
 """
@@ -24,8 +28,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -35,6 +40,11 @@ from ..sources.tables import TABLE_SCHEMAS, conform, table_path
 EXTRA_SCHEMAS = {"latest_prices": schemas.PRICES}
 
 
+#: One row per commit of several runs or tables: the runs whose prices it rebuilt, the parts that
+#: make up the change log and the search postings, and whether it published the site's tables.
+COMMITS = "committed_at timestamp, runs array<bigint>, log array<string>, postings array<string>, site boolean, attempt string"
+
+
 def _ddl(name: str) -> str:
     return EXTRA_SCHEMAS.get(name) or TABLE_SCHEMAS[name]
 
@@ -78,12 +88,37 @@ class Warehouse:
 
     def committed_attempts(self, table: str) -> dict[int, str]:
         """Per run, the attempt committed last among those that wrote ``table`` (one small row per run)."""
+        found = []
         commits = self._commits()
-        if commits is None:
+        if commits is not None:
+            wrote = commits.filter(F.col("tables").isNull() | F.array_contains("tables", table))
+            found.append(wrote.select("run_id", "committed_at", "attempt"))
+        if table == "prices" and exists(self.spark, self.path("commits")):
+            rebuilt = self.spark.read.schema(COMMITS).parquet(self.path("commits"))
+            found.append(rebuilt.select(F.explode("runs").alias("run_id"), "committed_at", "attempt"))
+        if not found:
             return {}
-        commits = commits.filter(F.col("tables").isNull() | F.array_contains("tables", table))
-        rows = commits.groupBy("run_id").agg(F.max(F.struct("committed_at", "attempt")).alias("m")).collect()
-        return {int(r["run_id"]): r["m"]["attempt"] for r in rows}
+        newest = reduce(DataFrame.unionByName, found).groupBy("run_id").agg(F.max(F.struct("committed_at", "attempt")).alias("m"))
+        return {int(r["run_id"]): r["m"]["attempt"] for r in newest.collect()}
+
+    def commit(self, attempt: str, runs=None, log=None, postings=None, site: bool = False) -> None:
+        """Make visible at once all that ``attempt`` wrote for several runs or tables."""
+        columns = {"runs": "array<bigint>", "log": "array<string>", "postings": "array<string>"}
+        given = [F.lit(v).cast(columns[k]).alias(k) for k, v in (("runs", runs), ("log", log), ("postings", postings))]
+        row = self.spark.range(1).select(F.current_timestamp().alias("committed_at"), *given, F.lit(site).alias("site"))
+        row.write.mode("errorifexists").parquet(f"{self.path('commits')}/attempt={attempt}")
+
+    def last_commit(self, condition: str) -> Row | None:
+        """The newest row of ``commits`` that meets ``condition``."""
+        if not exists(self.spark, self.path("commits")):
+            return None
+        return self.spark.read.schema(COMMITS).parquet(self.path("commits")).filter(condition).orderBy(F.desc("committed_at"), F.desc("attempt")).first()
+
+    def prices_changed_since(self, attempt: str) -> bool:
+        """Whether prices of any run, or outside any run, were committed after ``attempt`` began."""
+        marks = f"{self._unrun_path('prices')}/_commits"
+        later = [a for a in self.committed_attempts("prices").values() if a > attempt]
+        return bool(later) or exists(self.spark, marks) and not self.spark.read.parquet(marks).filter(F.col("attempt") > attempt).isEmpty()
 
     def committed_runs(self) -> DataFrame:
         """All runs: the starting ones and those committed under the root."""
@@ -125,16 +160,22 @@ class Warehouse:
         row.write.mode("errorifexists").parquet(self.partition("runs", run_id, attempt))
 
     # -------------------------------------------------------------- reading
-    def version_before(self, table: str, run_id: int) -> DataFrame | None:
-        """The newest committed version of ``table`` older than ``run_id``, if any."""
+    def last_version(self, table: str, before_run: int) -> tuple[int, str] | None:
+        """Run and attempt of the newest committed version of ``table`` older than ``before_run``, if any."""
         for prior, attempt in sorted(self.committed_attempts(table).items(), reverse=True):
-            if prior >= run_id:
-                continue
-            path = self.partition(table, prior, attempt)
-            if exists(self.spark, path):
-                return conform(self.spark.read.parquet(path), _ddl(table))
+            if prior < before_run and exists(self.spark, self.partition(table, prior, attempt)):
+                return prior, attempt
         return None
 
+    def version_before(self, table: str, run_id: int) -> DataFrame | None:
+        """The newest committed version of ``table`` older than ``run_id``, if any."""
+        found = self.last_version(table, run_id)
+        return conform(self.spark.read.parquet(self.partition(table, *found)), _ddl(table)) if found else None
+
+    def open_version(self, table: str, run_id: int, attempt: str) -> DataFrame:
+        """A versioned table as one attempt wrote it, committed or not."""
+        return conform(self.spark.read.parquet(self.partition(table, run_id, attempt)), _ddl(table))
+
     def table_before(self, table: str, run_id: int) -> DataFrame:
         """A versioned table as of the last committed run before ``run_id`` (else the starting table)."""
         version = self.version_before(table, run_id)
@@ -148,9 +189,11 @@ class Warehouse:
 
     def facts(
         self, table: str, before_run: int | None = None, exclude_run: int | None = None,
-        include: tuple[int, str] | None = None,
+        include: tuple[int, str] | None = None, rebuilt: dict[int, str] | None = None,
     ) -> DataFrame:
-        """A fact table: starting rows, rows of committed attempts, and optionally one open attempt.
+        """A fact table: starting rows, rows of committed attempts, and optionally those of open ones.
+
+        ``include`` names one run's open attempt, ``rebuilt`` those of several runs.
 
         A run written under the root replaces its starting rows.
 
@@ -165,6 +208,7 @@ class Warehouse:
             visible = self.committed_attempts(table)
             if include is not None:
                 visible[int(include[0])] = include[1]
+            visible |= rebuilt or {}
             if visible:
                 keys = self.spark.createDataFrame(
                     [(k, v) for k, v in visible.items()], "run_id bigint, attempt string"
@@ -204,6 +248,23 @@ class Warehouse:
             self.partition(table, run_id, attempt)
         )
 
+    def write_rebuilt_runs(self, table: str, rows: DataFrame, attempt: str) -> None:
+        """Write the rows of many runs to a fact table as one attempt."""
+        conform(rows, _ddl(table)).withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("run_id", "attempt").parquet(self.path(table))
+
+    def write_part(self, table: str, rows: DataFrame, attempt: str) -> DataFrame:
+        """Write one part of a table that ``commits`` puts together, and return it read back."""
+        rows.write.mode("errorifexists").parquet(f"{self.path(table)}/attempt={attempt}")
+        return self.parts(table, [attempt])
+
+    def parts(self, table: str, attempts: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path(table)}/attempt={a}" for a in attempts])
+
+    def change_log(self) -> DataFrame | None:
+        """The stored log of all price changes as committed last, if any job keeps one."""
+        last = self.last_commit("log IS NOT NULL")
+        return conform(self.parts("change_log", last["log"]), _ddl("price_changes")) if last else None
+
     def write_version(self, table: str, rows: DataFrame, run_id: int, attempt: str) -> DataFrame:
         """Write the whole table as of one attempt of a run and return it read back."""
         path = self.partition(table, run_id, attempt)

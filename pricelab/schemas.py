@@ -38,6 +38,7 @@ LEGACY_PRICES = (
 )
 
 SEARCH_RESPONSES = "page int, requested_id string, status int, body string, fetched_at timestamp"
+ARCHIVED_RESPONSES = "run_id bigint, page int, status int, body string, fetched_at timestamp"
 SITEMAP_DOCS = "url string, body string"
 
 # One element of the search response's ``products`` array, as the shop sends

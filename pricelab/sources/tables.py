@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
     "legacy_prices": schemas.LEGACY_PRICES,
     "search_responses": schemas.SEARCH_RESPONSES,
     "sitemap_docs": schemas.SITEMAP_DOCS,
+    "archived_responses": schemas.ARCHIVED_RESPONSES,
 }
 
 

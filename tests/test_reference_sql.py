@@ -39,6 +39,8 @@ CASES = [
     ("delisted_products", "missing_from_latest_run"),
     ("price_drop_alerts", "prices_below_recent_low"),
     ("category_price_index", "daily_category_median_price"),
+    ("promotion_periods", "promotion_stretches"),
+    ("discount_check", "discounts_against_history"),
     ("split_malformed", "product_reject_reasons"),
     ("read_search_responses", "pricelab.sources:landed_product_documents"),
     ("upgrade_legacy_tables", "pricelab.plans:legacy_rows_as_prices"),
