@@ -1,8 +1,9 @@
 """Chat messages with tool calls, as canonical JSON in a consistent order.
 
 Calls meet their results by a hash join on the conversation and the call's id.
-A call may need the results of other calls; calls are ordered so that each
-comes after all it needs, in steps that one join a step resolves.  Arguments are
+A call may need the results of other calls.  Those of earlier turns come before it
+anyway; calls of one turn are ordered so that each comes after all it needs there,
+in steps that one join a step resolves.  Arguments are
 checked against the tool's parameters.  Everything is DataFrame work, one row a
 message, so no conversation has to fit in one task.
 
@@ -18,7 +19,7 @@ is the turn's own text, then each call at an odd step, its result one later.
 * ``arguments``: not a JSON object without repeated keys (the text is kept as a string);
 * ``tool``: the tool is unknown;
 * ``missing`` / ``type`` / ``unexpected``: a parameter is absent or null, of another type, or not known;
-* ``needs``: the call waits for an unknown call, itself or a circle; it comes last in its turn;
+* ``needs``: the call waits for an unknown call, one of a later turn, itself or a circle; it comes last in its turn;
 * ``result``: the call has none; a result without a call is left out.
 
 Null roles count as ``user``, null texts as empty; rows without a conversation or
@@ -30,6 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_folder
 from .storage import stored
 
 CALL = ["conv_id", "call_id"]
@@ -39,19 +41,28 @@ LAST = 1_000_000_000
 
 
 def ordered(calls: DataFrame) -> DataFrame:
-    """Columns ``conv_id, call_id, depth``: 1 for calls that need none, else one more than the deepest need; none in a circle."""
-    needs = stored(calls.select(*CALL, F.explode(F.array_distinct("needs")).alias("need")), "call-needs")
-    waiting = needs.groupBy(*CALL).agg(F.count("*").alias("open"))
-    done = stored(calls.join(waiting, CALL, "left_anti").select(*CALL, F.lit(1).alias("depth")), "call-depths")
-    fresh = done
-    while not fresh.isEmpty():
-        # Only calls that need one of the last step can have become ready.
-        touched = needs.join(fresh.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"], "left_semi").select(*CALL).distinct()
-        met = needs.join(touched, CALL, "left_semi").join(done.select("conv_id", F.col("call_id").alias("need"), "depth"), ["conv_id", "need"])
-        ready = met.groupBy(*CALL).agg(F.count("*").alias("open"), (F.max("depth") + 1).alias("depth")).join(waiting, [*CALL, "open"], "left_semi")
-        fresh = stored(ready.select(*CALL, "depth"), "call-depths")
-        done = done.unionByName(fresh)
-    return done
+    """Columns ``conv_id, call_id, depth``: the place of each call in its turn, after all that it needs there.
+
+    What a call needs from an earlier turn is met.  A call that has nothing left to
+    wait for is written to the folder of its depth; the next depth follows from
+    that, so there are as many steps as the longest chain within one turn has calls.
+    """
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63)))
+    known = calls.select("conv_id", F.col("call_id").alias("need"), turn.alias("need_turn"))
+    needs = calls.select(*CALL, turn.alias("turn"), F.explode(F.array_distinct("needs")).alias("need")).join(known, ["conv_id", "need"], "left")
+    unmet = stored(needs.filter("need_turn IS NULL OR need_turn >= turn").select(*CALL, "need", (F.col("need_turn") == F.col("turn")).alias("same_turn")), "call-needs")
+    waiting = stored(unmet.groupBy(*CALL).agg(F.count("*").alias("open")), "waiting-calls")
+    spark, folder, depth = calls.sparkSession, scratch_folder(calls.sparkSession, "call-depths"), 1
+    fresh = calls.join(waiting, CALL, "left_anti").select(*CALL)
+    while True:
+        fresh.write.parquet(f"{folder}/depth={depth}")
+        fresh = spark.read.parquet(f"{folder}/depth={depth}")
+        if fresh.isEmpty():
+            return spark.read.parquet(folder)
+        met = unmet.filter("same_turn").join(fresh.withColumnRenamed("call_id", "need"), ["conv_id", "need"]).groupBy(*CALL).agg(F.count("*").alias("met"))
+        left = F.col("open") - F.coalesce("met", F.lit(0))
+        waiting = stored(waiting.filter("open > 0").join(met, CALL, "left").select(*CALL, left.alias("open")), "waiting-calls")
+        fresh, depth = waiting.filter("open = 0").select(*CALL), depth + 1
 
 
 def argument_problem(arguments: Column, parameters: Column) -> Column:

@@ -1,8 +1,9 @@
 import json
+import random
 
 import pytest
 
-from pricelab.llm.chat_format import format_chats
+from pricelab.llm.chat_format import format_chats, ordered
 
 MESSAGES = "conv_id long, turn long, role string, text string"
 CALLS = "conv_id long, turn long, call_id string, tool string, arguments string, needs array<string>"
@@ -59,3 +60,40 @@ def test_calls_without_ids_are_kept(formatted):
     assert [(r.conv_id, r.call_id, r.role, r.problem) for r in rows] == [
         (None, "a", "assistant", "id"), (1, "b", "assistant", None), (1, "b", "tool", None), *[(1, None, "assistant", "id")] * 2]
     assert json.loads(rows[-1].message) == {"arguments": {"q": "x"}, "id": None, "name": "find", "role": "assistant", "type": "tool_call"}
+
+
+def depths_by_hand(calls):
+    """Longest chain of needs within the turn, or nothing for calls that wait for ever."""
+    known = {(c[0], c[2]): c for c in calls}
+    depths = {}
+
+    def depth(key, above=()):
+        if key in above:
+            return None
+        conv, turn, _, _, _, needs = known[key]
+        below = [0]
+        for need in needs:
+            other = known.get((conv, need))
+            if other is None or other[1] > turn:
+                return None
+            if other[1] == turn:
+                below.append(depth((conv, need), (*above, key)))
+        return None if None in below else max(below) + 1
+
+    for key in known:
+        depths[key] = depth(key)
+    return {key: d for key, d in depths.items() if d}
+
+
+def test_random_chats_equal_a_plain_version(spark):
+    # Made up for the test: calls that need others of any turn, unknown ones and themselves.
+    draw = random.Random(4)
+    calls = [(c, draw.randrange(4), f"c{k}", "find", "{}", [f"c{draw.randrange(max(k, 1) + draw.randrange(12) // 11)}" for _ in range(draw.randrange(3))]) for c in range(6) for k in range(25)]
+    got = {(r.conv_id, r.call_id): r.depth for r in ordered(spark.createDataFrame(calls, CALLS)).collect()}
+    expected = depths_by_hand(calls)
+    assert got == expected and max(got.values()) > 2 and len(got) < len(calls)
+
+
+def test_hundreds_of_turns_in_a_chain_take_one_step(spark):
+    calls = [(1, k, f"c{k}", "find", "{}", [f"c{k - 1}"] if k else []) for k in range(600)]
+    assert {r.depth for r in ordered(spark.createDataFrame(calls, CALLS)).collect()} == {1}
