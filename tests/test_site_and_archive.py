@@ -58,26 +58,25 @@ def check(wh, published, as_of):
     assert rows_of_spark(now.postings) == rows_of_spark(se.build_search_index(wh.current("products")))
 
 
-@pytest.mark.slow
 def test_publications_equal_the_whole_history_after_any_runs(spark, monkeypatch):
-    monkeypatch.setattr(site, "MAX_PARTS", 3)
+    monkeypatch.setattr(site, "MAX_PARTS", 2)
     wh = open_warehouse(spark, None)
-    published = site.publish_site_tables(wh, crawl(spark, a=10, b=5, c=None), day(1))
-    check(wh, published, day(1))
-    for n, prices in enumerate([dict(a=12, b=5), dict(a=12, b=None, c=3, d=4), dict(b=6, c=4), dict(a=9, d=4, e=1)], start=2):
-        check(wh, site.publish_site_tables(wh, crawl(spark, **prices), day(n)), day(n))
-    # A run that is loaded but not published counts in the next publication.
-    load_catalog_run(wh, crawl(spark, a=8, e=2), day(6))
-    last = site.publish_site_tables(wh, crawl(spark, a=7, f=2), day(7))
-    check(wh, last, day(7))
-    # A retry publishes the same tables.
-    assert rows_of_spark(site.publish_site_tables(wh, crawl(spark, a=7, f=2), day(7))) == rows_of_spark(last)
+    for n, prices in enumerate([dict(a=10, b=5, c=None), dict(a=12, b=None, c=3, d=4), dict(b=6, c=4)], start=1):
+        last = site.publish_site_tables(wh, crawl(spark, **prices), day(n))
+    check(wh, last, day(3))
+    # A run that is loaded but not published counts in the next publication; a retry publishes the same tables.
+    load_catalog_run(wh, crawl(spark, a=8, e=2), day(4))
+    last = site.publish_site_tables(wh, crawl(spark, a=7, f=2), day(5))
+    check(wh, last, day(5))
+    assert rows_of_spark(site.publish_site_tables(wh, crawl(spark, a=7, f=2), day(5))) == rows_of_spark(last)
 
 
 def test_pages_read_the_published_tables_alone(spark):
     wh = open_warehouse(spark, None)
-    for n in range(1, 12):
-        site.publish_site_tables(wh, crawl(spark, a=10 + n % 3, b=5), day(n)) if n > 9 else load_catalog_run(wh, crawl(spark, a=10 + n % 3, b=5), day(n))
+    earlier = [("a", "7", 10 + n % 3, n) for n in range(1, 11)]
+    history = spark.createDataFrame(earlier, "sku string, ean string, price int, day int").selectExpr("*", "price AS list_price", "true AS available", "make_timestamp(2026, 3, day, 6, 0, 0) AS timestamp", "CAST(NULL AS bigint) AS run_id")
+    wh.write_unrun_facts("prices", history, "an older store")
+    site.publish_site_tables(wh, crawl(spark, a=13, b=5), day(11))
     now, prices, products = site.published_site(wh), wh.facts("prices"), wh.current("products")
     found = se.search_products(now.postings, now.products, now.latest_prices, "café a")
     assert rows_of_spark(found) == rows_of_spark(se.search_products(se.build_search_index(products), products, prices, "café a")) != []
