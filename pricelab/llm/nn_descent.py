@@ -12,10 +12,12 @@ A query walks the graph: it holds the ``BEAM`` nearest nodes seen, looks up the
 neighbours of those not yet visited, and ends when all were.  All queries walk
 together, one join a step.
 
-Distances are Euclidean.  The graph compares vectors rounded to bytes, the
-search the original ones in double precision.  Equal vectors are one node.
+Distances are Euclidean.  The graph compares vectors rounded to bytes, each in a
+scale of its own, the search the original ones in double precision.  Equal vectors
+are one node.
 Vectors that are null, zero, empty or hold null or non-finite numbers take no
-part, nor do rows without an id; repeated ids count once.
+part, nor do those of another length than most, and rows without an id; repeated
+ids count once.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ from .storage import stored
 DEGREE = 24
 RUN = 1000
 SORTS = 8
-ROUNDS = 3
+#: Rounds end when no more than this share of the nodes got other neighbours.
+SETTLED = 0.05
 BEAM = 64
 #: Better neighbours that one comparison of neighbours can propose to a node.
 PROPOSALS = 6
@@ -53,12 +56,14 @@ def nearest_first(lists: Column, size: int) -> Column:
     return F.slice(F.sort_array(F.array_distinct(F.flatten(lists))), 1, size)
 
 
-def as_bytes(vectors: np.ndarray, most: float) -> np.ndarray:
-    return np.round(vectors * (127 / most)).astype(np.int8)
+def as_bytes(vectors: np.ndarray, usual: float) -> list[bytes]:
+    """Each vector's own scale, in units of the ``usual`` one, and its numbers as bytes in that scale."""
+    most = np.abs(vectors).max(axis=1, keepdims=True)
+    scales = (most / usual / 127).clip(1e-15, 1e15).astype(np.float32)
+    return [s.tobytes() + v.tobytes() for s, v in zip(scales, np.round(vectors / most * 127).astype(np.int8))]
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    a, b = a.astype(np.float32), b.astype(np.float32)
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
 
 
@@ -90,7 +95,8 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1)
+    rows = np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1)
+    return rows[:, 4:] * rows[:, :4].copy().view(np.float32)
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,14 +114,15 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def build_graph(nodes: DataFrame) -> DataFrame:
     """Columns ``id, near``: the nearest neighbours found of each of the distinct vectors ``id, vector``."""
-    total, width, most = nodes.agg(F.count("*"), F.max(F.size("vector")), F.max(F.array_max(F.transform("vector", F.abs)))).first()
+    largest = F.array_max(F.transform("vector", F.abs))
+    total, width, usual = nodes.agg(F.count("*"), F.max(F.size("vector")), F.percentile_approx(largest, 0.5)).first()
     planes = np.random.default_rng(0).normal(size=(SORTS, max(1, (total // RUN).bit_length()) + 1, width or 1))
 
     def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector once for each sort: on which sides of random planes it lies, then how far along another."""
         for batch in batches:
             vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-            packed = pa.array([v.tobytes() for v in as_bytes(vectors, most)], pa.binary())
+            packed = pa.array(as_bytes(vectors, usual), pa.binary())
             for sort, normals in enumerate(planes):
                 sides = vectors @ normals.T
                 side = (sides[:, 1:] > 0) @ (1 << np.arange(sides.shape[1] - 1))
@@ -128,7 +135,8 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     graph = stored(started.groupBy("id").agg(nearest_first(F.collect_list("near"), DEGREE).alias("near")), "graph")
     packed = keyed.filter("sort = 0").select("id", "bytes")
 
-    for _ in range(ROUNDS if total > RUN else 0):
+    changed = total if total > RUN else 0
+    while changed > SETTLED * total:
         worst = F.when(F.size("near") < DEGREE, float("inf")).otherwise(F.element_at("near", -1)["d"]).cast("float")
         members = packed.join(graph.select("id", worst.alias("worst")), "id")
         links = graph.select(F.col("id").alias("a"), F.inline("near")).withColumnRenamed("id", "b")
@@ -136,14 +144,18 @@ def build_graph(nodes: DataFrame) -> DataFrame:
         around = links.select(F.col("a").alias("hub"), F.col("b").alias("id")).union(back.select("b", "a")).distinct()
         met = around.join(members, "id").groupBy("hub").agg(F.collect_list(F.struct("id", "worst", "bytes")).alias("members"))
         proposed = met.select("members").mapInArrow(_compare_neighbours, f"id long, near {NEAR}")
+        old = graph.select("id", F.col("near.id").alias("old"))
         graph = stored(graph.union(proposed).groupBy("id").agg(nearest_first(F.collect_list("near"), DEGREE).alias("near")), "graph")
+        changed = graph.join(old, "id").filter(F.col("near.id") != F.col("old")).count()
     return graph
 
 
 def nearest(df: DataFrame, queries: Column, k: int = 10, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each row that ``queries`` picks its ``k`` nearest other rows: ``query_id, rank, id, score``."""
     picked = df.select(F.col(id).cast("long").alias("own"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks"))
-    rows = picked.filter(F.col("own").isNotNull() & valid(F.col("vector"))).dropDuplicates(["own"])
+    able = picked.filter(F.col("own").isNotNull() & valid(F.col("vector")))
+    length = able.agg(F.mode(F.size("vector"), True)).first()[0]
+    rows = able.filter(F.size("vector") == F.lit(length)).dropDuplicates(["own"])
     # Of equal vectors no more than k + 1 can be among anyone's k nearest; the first stands for all in the graph.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("own"))
     alike = stored(rows.withColumn("place", place).filter(F.col("place") <= k + 1), "vectors")
