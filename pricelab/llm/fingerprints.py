@@ -65,7 +65,7 @@ def entropy_ranks(df: DataFrame, text: str = "text") -> list[int]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(STEPS, np.int64)
         for batch in batches:
-            for texts in text_runs(batch.column(0)):
+            for texts in text_runs(batch.column(0), 1 << 20):
                 data, ends = laid_out(texts)
                 inside = np.ones(len(data), bool)
                 inside[(ends[:, None] - np.arange(1, WIDTH)).ravel()] = False
@@ -146,7 +146,7 @@ def fingerprint(df: DataFrame, ranks: list[int], text: str = "text", name: str =
     @F.arrow_udf("string")
     def made(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            for texts in text_runs(column):
+            for texts in text_runs(column, 1 << 20):
                 yield pa.array([base64.b64encode(f).decode() for f in filters(texts, table)], pa.string())
 
     return df.withColumn(name, made(F.col(text)))

@@ -35,7 +35,7 @@ DEGREE = 24
 RUN = 1000
 SORTS = 8
 #: Rounds end when no more than this share of the nodes got other neighbours.
-SETTLED = 0.05
+SETTLED = 0.2
 BEAM = 64
 #: Better neighbours that one comparison of neighbours can propose to a node.
 PROPOSALS = 6
