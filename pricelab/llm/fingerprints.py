@@ -144,10 +144,8 @@ def fingerprint(df: DataFrame, ranks: list[int], text: str = "text", name: str =
     table = np.array(ranks)
 
     @F.arrow_udf("string")
-    def made(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in batches:
-            for texts in text_runs(column, 1 << 20):
-                yield pa.array([base64.b64encode(f).decode() for f in filters(texts, table)], pa.string())
+    def made(texts: pa.Array) -> pa.Array:
+        return pa.array([base64.b64encode(f).decode() for run in text_runs(texts, 1 << 20) for f in filters(run, table)], pa.string())
 
     return df.withColumn(name, made(F.col(text)))
 
