@@ -25,9 +25,9 @@ def base_by_hand(rows):
     return out
 
 
-@pytest.mark.parametrize("frequent", [1 << 20, 100])
-def test_exact_columns_equal_a_plain_version(spark, tables_dir, documents, monkeypatch, frequent):
-    monkeypatch.setattr(ngram_lm, "FREQUENT", frequent)
+@pytest.mark.parametrize("words", [1 << 20, 100])
+def test_exact_columns_equal_a_plain_version(spark, tables_dir, documents, monkeypatch, words):
+    monkeypatch.setattr(ngram_lm, "WORDS", words)
     rows = queries.language_model_scores(spark, tables_dir).collect()
     got = {r.doc_id: (r.held_out, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows}
     assert got == base_by_hand([(r.doc_id, r.text) for r in documents])
@@ -48,16 +48,16 @@ def scores_by_hand(rows):
     return out
 
 
-@pytest.mark.parametrize("frequent, entries", [(1 << 20, 1 << 26), (100, 1 << 26), (1 << 20, 1000), (1, 1 << 26)])
-def test_every_pair_counts_wherever_it_is_kept(spark, tables_dir, documents, monkeypatch, frequent, entries):
-    monkeypatch.setattr(ngram_lm, "FREQUENT", frequent)
+@pytest.mark.parametrize("words, entries", [(1 << 20, 1 << 26), (100, 1 << 26), (1 << 20, 1000), (100, 1000), (1 << 20, 0), (1, 0)])
+def test_every_pair_counts_wherever_it_is_kept(spark, tables_dir, documents, monkeypatch, words, entries):
+    monkeypatch.setattr(ngram_lm, "WORDS", words)
     monkeypatch.setattr(ngram_lm, "ENTRIES", entries)
     truth = scores_by_hand([(r.doc_id, r.text) for r in documents])
     rows = queries.language_model_scores(spark, tables_dir).collect()
     # The filter's false positives can only raise a score, each by little.
     over = [(r.score - truth[r.doc_id]) / r.n_tokens for r in rows]
     assert len(rows) == len(truth) and min(over) > -1e-9 and sum(over) / len(over) < 0.01
-    if frequent == 1:
+    if entries == 0:
         assert max(over) < 1e-9
 
 
@@ -79,7 +79,7 @@ def test_levels_follow_the_counts(spark):
     found = {}
     for pair in times:
         for flat, lengths in ngram_lm.token_runs(pa.array([pair])):
-            found[pair] = model.level_counts(model.pairs(flat, np.array([3]))[0])[0]
+            found[pair] = model.level_counts(ngram_lm.pairs_of(flat, np.array([3]))[0])[0]
     assert found == {"a b": 1, "c d": 2, "e f": 2, "g h": 8, "i j": 64}
 
 
@@ -101,3 +101,11 @@ def test_odd_and_empty_tables(spark):
         assert got[1].n_tokens == got[2].n_tokens == 1 and got[3].n_tokens == 60_001 and len(got) == 4
         assert all(r.score <= 0 for r in got.values())
         assert ngram_lm.score(df.limit(0), model, counts).collect() == []
+
+
+def test_repeated_ids_are_scored_row_by_row(spark):
+    # Made up for the test: one id for two texts, with words that training did not see.
+    model, counts = ngram_lm.fit(spark.createDataFrame([(0, "a b c a b")], "doc_id int, text string"))
+    texts = ["a b", "x y z", "a x"]
+    score = lambda ids: sorted(tuple(r)[1:] for r in ngram_lm.score(spark.createDataFrame(list(zip(ids, texts)), "doc_id int, text string"), model, counts).collect())
+    assert score([1, 1, 1]) == score([None, None, 2]) == score([1, 2, 3])
