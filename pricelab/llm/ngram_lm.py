@@ -148,8 +148,8 @@ def fit(df: DataFrame, text: str = "text") -> tuple[PairModel, DataFrame]:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     # The end mark is always held, as it is the one token that nothing follows.
     common = (F.col("n") >= 2 ** lowest_level(counts, WORDS, lambda highest, least: 1)) | (F.col("key") == int(END))
-    held = counts.filter(common).toPandas()
-    model = PairModel(held["key"].to_numpy(np.int64).view(np.uint64), held["n"].to_numpy(np.int64), total, distinct)
+    held = counts.filter(common).toArrow()
+    model = PairModel(held["key"].to_numpy().view(np.uint64), held["n"].to_numpy(), total, distinct)
 
     pairs = stored(counted(texts, lambda tokens, lengths: pairs_of(tokens, lengths)[0]), "pair-counts", free_shuffles=True)
     model.unit = unit = 2 ** lowest_level(pairs, ENTRIES, lambda highest, least: highest + 1 - least)
