@@ -42,14 +42,16 @@ WORDS = 1 << 20
 PRIOR = 1000.0
 BITS_PER_ENTRY, HASHES = 12, 5
 SEGMENT_ENTRIES = 1 << 19
+#: Bytes of text scored in one step, which takes some 25 times as much memory.
+SCORED_BYTES = 1 << 20
 END = np.uint64(0x5DEECE66D)
 
 
-def token_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the tokens of several texts in a row, and the number of each text's tokens."""
+def token_runs(column: pa.Array, size: int = 1 << 22) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the tokens of texts of about ``size`` bytes in a row, and the number of each text's tokens."""
     hashes = WordHashes()
-    for texts in text_runs(column):
-        if len(hashes) > 300_000:
+    for texts in text_runs(column, size):
+        if len(hashes) > 100_000:
             hashes.clear()
         rows = [np.append(hashes.of(words_of(t)), END) for t in texts]
         yield np.concatenate([np.zeros(0, np.uint64), *rows]), np.fromiter(map(len, rows), np.int64, len(rows))
@@ -103,7 +105,7 @@ class PairModel:
         self.words = np.append(words[order], np.uint64(2**64 - 1))
         self.counts = np.append(counts[order], 0)
         self.prefix = np.uint64(64 - max(1, len(words).bit_length()))
-        self.first = np.searchsorted(self.words, np.arange(2 ** (64 - int(self.prefix)), dtype=np.uint64) << self.prefix)
+        self.first = np.searchsorted(self.words, np.arange(2 ** (64 - int(self.prefix)), dtype=np.uint64) << self.prefix).astype(np.int32)
         self.total, self.norm = total, float(total + 0.5 * (distinct + 1))
         self.unit, self.segment_bits, self.size = 1, 1, 1
         self.held = np.zeros(2, np.uint64)
@@ -181,7 +183,7 @@ def score(df: DataFrame, model: PairModel, counts: DataFrame, id: str = "doc_id"
         model = shared.value
         for batch in batches:
             row = 0
-            for tokens, lengths in token_runs(batch.column(2)):
+            for tokens, lengths in token_runs(batch.column(2), SCORED_BYTES):
                 of = np.repeat(np.arange(len(lengths)), lengths)
                 count = model.count_of(tokens)
                 held = count > 0
