@@ -3,7 +3,8 @@
 All three jobs read ``prices`` rows as they land and keep their state in
 batch-versioned tables (``batchlog``).  Each micro-batch is first reduced
 with DataFrame aggregations (map-side partial aggregation), so a key that
-holds a large share of the rows never lands whole in one task.
+holds a large share of the rows never lands whole in one task.  Only then is
+it joined to the state, of which it reads and writes the buckets of its keys.
 """
 
 from __future__ import annotations
@@ -46,13 +47,12 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 def latest_prices_batch(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
     """Merge a micro-batch into the latest-price table: per key, the newer of stored and arrived."""
     attempt = log.begin()
-    state = log.version_before("latest", batch_id, schemas.struct_type(schemas.PRICES))
-    touched = rows.select(*KEY).distinct()
-    candidates = state.join(touched, on=KEY, how="left_semi").unionByName(rows.select(*px.PRICE_COLUMNS))
-    updated = px.latest_prices(candidates)
-    merged = state.join(touched, on=KEY, how="left_anti").unionByName(updated)
-    log.write("latest", batch_id, attempt, merged)
+    arrived = px.latest_prices(rows.select(*px.PRICE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = log.touched_buckets("latest", batch_id, arrived)
+    state = log.keyed("latest", schemas.struct_type(schemas.PRICES), batch_id, touched)
+    log.write_keyed("latest", batch_id, attempt, px.latest_prices(state.unionByName(arrived)), touched)
     log.mark_done(batch_id, attempt)
+    arrived.unpersist()
 
 
 def stream_latest_prices(spark: SparkSession, source: str, root: str, checkpoint: str, **opts) -> DataFrame:
@@ -64,7 +64,7 @@ def stream_latest_prices(spark: SparkSession, source: str, root: str, checkpoint
     log = BatchLog(spark, root)
     _run(price_stream(spark, source, opts.get("max_files_per_trigger")),
          lambda df, bid: latest_prices_batch(log, df, bid), checkpoint)
-    return log.latest("latest", schemas.struct_type(schemas.PRICES))
+    return log.keyed("latest", schemas.struct_type(schemas.PRICES))
 
 
 # ------------------------------------------------------------- price changes
@@ -76,26 +76,27 @@ def price_changes_batch(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
     state keeps ``(last_ts, last_price)`` per key, where ``last_price`` is the
     representative (largest non-null) price at ``last_ts``, null included.
     The batch is read once: its rows, reduced per ``(K, timestamp, run_id,
-    price)``, are cached for both the changes and the state (a lost cache
-    block is recomputed from the batch's source files).
+    price)``, are cached for the state's buckets, the changes and the new state
+    (a lost cache block is recomputed from the batch's source files).
     """
     attempt = log.begin()
-    state = log.version_before("state", batch_id, schemas.struct_type(STATE_SCHEMA))
-    obs = rows.select(*KEY, "price", "timestamp", "run_id").join(state, on=KEY, how="left")
-    fresh = obs.filter(F.col("last_ts").isNull() | (F.col("timestamp") > F.col("last_ts")))
-    grouped = fresh.groupBy(*KEY, "timestamp", "run_id", "price").agg(F.count(F.lit(1)).alias("n"))
+    grouped = rows.groupBy(*KEY, "timestamp", "run_id", "price").agg(F.count(F.lit(1)).alias("n"))
     grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
-    context = state.join(grouped.select(*KEY).distinct(), on=KEY, how="left_semi").select(
+    touched = log.touched_buckets("state", batch_id, grouped)
+    state = log.keyed("state", schemas.struct_type(STATE_SCHEMA), batch_id, touched)
+    fresh = grouped.join(state, on=KEY, how="left").filter(
+        F.col("last_ts").isNull() | (F.col("timestamp") > F.col("last_ts"))
+    ).select(*grouped.columns)
+    known = state.select(
         *KEY, F.col("last_ts").alias("timestamp"), F.lit(None).cast("bigint").alias("run_id"),
         F.col("last_price").alias("price"), F.lit(0).cast("bigint").alias("n"),
     )
-    changes = px.changes_from_grouped(grouped.unionByName(context))
-    log.write("changes", batch_id, attempt, changes)
-    newest = grouped.groupBy(*KEY).agg(F.max(F.struct("timestamp", "price")).alias("m")).select(
+    both = fresh.unionByName(known)
+    log.write("changes", batch_id, attempt, px.changes_from_grouped(both))
+    newest = both.groupBy(*KEY).agg(F.max(F.struct("timestamp", "price")).alias("m")).select(
         *KEY, F.col("m.timestamp").alias("last_ts"), F.col("m.price").alias("last_price")
     )
-    merged = state.join(newest.select(*KEY), on=KEY, how="left_anti").unionByName(newest)
-    log.write("state", batch_id, attempt, merged)
+    log.write_keyed("state", batch_id, attempt, newest, touched)
     log.mark_done(batch_id, attempt)
     grouped.unpersist()
 
@@ -161,7 +162,7 @@ def start_price_stream(
     """Run one of the price streams continuously and return its ``StreamingQuery``.
 
     ``kind`` is ``latest``, ``changes`` or ``runs``.  While it runs, readers
-    use ``BatchLog(spark, root)``: ``latest("latest", ...)``,
+    use ``BatchLog(spark, root)``: ``keyed("latest", ...)``,
     ``appended("changes", ...)`` or ``run_counts(log)``.  Stop it with
     ``query.stop()``; a later start with the same checkpoint resumes.
     """

@@ -82,6 +82,33 @@ def test_replayed_batch_writes_the_same_state(spark):
     assert sorted(map(repr, log.appended("changes", schemas.struct_type(schemas.PRICE_CHANGES)).collect())) == first
 
 
+def test_a_small_batch_writes_only_the_buckets_of_its_keys(spark):
+    df = history(spark).unionByName(
+        spark.range(200).select(
+            F.concat(F.lit("s"), "id").alias("sku"), F.lit("e").alias("ean"), F.lit(5).cast("decimal(18,4)").alias("price"),
+            F.lit(None).cast("decimal(18,4)").alias("list_price"), F.lit(True).alias("available"),
+            F.lit(dt.datetime(2026, 11, 1, 3, tzinfo=UTC)).alias("timestamp"), F.lit(1).cast("bigint").alias("run_id"),
+        )
+    )
+    late = df.filter("run_id > 1 and sku = 'hot'")
+    seen = df.filter("run_id = 1").unionByName(late)
+    for table, handler in (("state", sp.price_changes_batch), ("latest", sp.latest_prices_batch)):
+        root = scratch_folder(spark, f"buckets-{table}")
+        log = BatchLog(spark, root)
+        handler(log, df.filter("run_id = 1"), 0)
+        handler(log, late, 1)
+        handler(log, late.limit(0), 2)
+        log = BatchLog(spark, root, buckets=7)  # a stored table keeps the number it began with
+        count, places = log._places(table, 3)
+        assert count == 32
+        batches = [batch for batch, _ in places.values()]
+        assert batches.count(1) == 1 and set(batches) == {0, 1}
+        if table == "latest":
+            same(log.keyed("latest", schemas.struct_type(schemas.PRICES)), px.latest_prices(seen))
+        else:
+            same(log.appended("changes", schemas.struct_type(schemas.PRICE_CHANGES)), px.backfill_price_changes(seen))
+
+
 def test_continuous_stream_resumes_from_its_checkpoint(spark):
     df = history(spark)
     landing = scratch_folder(spark, "landing")
