@@ -731,3 +731,28 @@ def category_price_index(spark, tables_dir, first_day=HISTORY_START, last_day=AS
         _t(spark, tables_dir, "prices"), _t(spark, tables_dir, "product_categories"),
         _t(spark, tables_dir, "categories"), first_day, last_day,
     )
+
+
+def inflation_index(spark, tables_dir) -> DataFrame:
+    """How much dearer the same goods became from month to month, for the shop and every category."""
+    from .operators.inflation import inflation_index as index
+
+    return index(
+        _t(spark, tables_dir, "prices"), _t(spark, tables_dir, "product_categories"), _t(spark, tables_dir, "categories")
+    )
+
+
+def crawl_audit(spark, tables_dir, warehouse: str | None = None) -> DataFrame:
+    """A crawl's products against sitemaps, lookups and catalog; the pages that failed are kept as a table of the run."""
+    from .operators.crawl_audit import crawl_audit as audit
+    from .operators.crawl_audit import failed_pages
+    from .operators.extract import split_malformed as split
+    from .plans.warehouse import new_attempt, open_warehouse
+
+    wh = open_warehouse(spark, tables_dir, warehouse)
+    failed = failed_pages(_responses(spark, tables_dir))
+    wh.write_staging("failed_pages", failed, _new_run(spark, tables_dir, RUN_TS), new_attempt())
+    return audit(
+        split(_listing_docs(spark, tables_dir)), distinct_product_ids(spark, tables_dir),
+        match_requested_products(spark, tables_dir), _t(spark, tables_dir, "products"),
+    )

@@ -40,6 +40,7 @@ CASES = [
     ("price_drop_alerts", "prices_below_recent_low"),
     ("category_price_index", "daily_category_median_price"),
     ("promotion_periods", "promotion_stretches"),
+    ("inflation_index", "like_for_like_index"),
     ("discount_check", "discounts_against_history"),
     ("split_malformed", "product_reject_reasons"),
     ("read_search_responses", "pricelab.sources:landed_product_documents"),
