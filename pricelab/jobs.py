@@ -23,6 +23,7 @@ from .sources.tables import read_table
 AS_OF = "2026-11-30 00:00:00"
 PREVIOUS_AS_OF = "2026-11-23 00:00:00"
 PRICE_AS_OF = "2026-10-01 00:00:00"
+FORECAST_AS_OF = "2026-11-15 00:00:00"
 RUN_TS = "2026-11-30 06:00:00"
 HISTORY_START = "2026-07-02 00:00:00"
 BASE_URL = "https://loja.example"
@@ -756,3 +757,10 @@ def crawl_audit(spark, tables_dir, warehouse: str | None = None) -> DataFrame:
         split(_listing_docs(spark, tables_dir)), distinct_product_ids(spark, tables_dir),
         match_requested_products(spark, tables_dir), _t(spark, tables_dir, "products"),
     )
+
+
+def price_drop_forecast(spark, tables_dir, as_of=FORECAST_AS_OF, days: int = 14) -> DataFrame:
+    """Buy now or wait: how likely each product is to become cheaper within ``days`` days."""
+    from .operators.forecast import price_drop_forecast as forecast
+
+    return forecast(_t(spark, tables_dir, "prices"), as_of, days)

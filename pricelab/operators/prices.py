@@ -173,9 +173,10 @@ def top_changes(groups: DataFrame, order: list, limit: int) -> DataFrame:
     """The first ``limit`` changes in ``order`` from collapsed change groups.
 
     Groups are ranked first (a top-k over groups), then only the winners are
-    expanded into rows and cut again to ``limit``.
+    expanded into rows and cut again to ``limit``.  No group can fill more than
+    ``limit`` rows, so further copies are not made.
     """
-    top_groups = groups.orderBy(*order).limit(limit)
+    top_groups = groups.orderBy(*order).limit(limit).withColumn("n", F.least("n", F.lit(limit).cast("long")))
     return repeat_rows(top_groups).orderBy(*order).limit(limit)
 
 
