@@ -764,3 +764,14 @@ def price_drop_forecast(spark, tables_dir, as_of=FORECAST_AS_OF, days: int = 14)
     from .operators.forecast import price_drop_forecast as forecast
 
     return forecast(_t(spark, tables_dir, "prices"), as_of, days)
+
+
+def migrate_old_history(spark, tables_dir, folder: str | None = None, gap_minutes: int = 60) -> DataFrame:
+    """All prices with every observation from before runs existed under a run; ``folder`` then holds the new tables."""
+    from .plans.migrate import CARRIED
+    from .plans.migrate import migrate_old_history as migrate
+    from .session import scratch_folder
+
+    names = ("runs", "prices", "legacy_prices", *CARRIED)
+    tables = {name: _t(spark, tables_dir, name) for name in names}
+    return migrate(tables, folder or scratch_folder(spark, "migrated"), gap_minutes)
