@@ -221,7 +221,11 @@ def approx_category_price_quantiles(
 def check_constraints(
     products: DataFrame, prices: DataFrame, runs: DataFrame, categories: DataFrame, bridge: DataFrame
 ) -> DataFrame:
-    """One row per value that breaks a key or reference rule of the stored tables."""
+    """One row per value that breaks a key or reference rule of the stored tables.
+
+    References are checked after rows are counted per key.  An anti join would be
+    moved before the count and sort every price row; the outer join stays after it.
+    """
     kp = F.concat_ws("|", F.coalesce(F.col("sku"), F.lit("")), F.coalesce(F.col("ean"), F.lit("")))
 
     def dup(df: DataFrame, rule: str, table: str, key_cols: list[str], key_text) -> DataFrame:
@@ -230,23 +234,28 @@ def check_constraints(
             .select(F.lit(rule).alias("rule"), F.lit(table).alias("table"), key_text.alias("key"), "n")
         )
 
+    def unmatched(df: DataFrame, known: DataFrame, key_cols: list[str]) -> DataFrame:
+        counts = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("n"))
+        marked = known.distinct().withColumn("known", F.lit(True))
+        return counts.join(marked, on=key_cols, how="left").filter(F.col("known").isNull())
+
     key_null = (
         products.filter(F.col("sku").isNull() | F.col("ean").isNull())
         .groupBy("sku", "ean").agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit("products_key_null").alias("rule"), F.lit("products").alias("table"), kp.alias("key"), "n")
     )
-    product_keys = products.select(*KEY).distinct()
+    product_keys = products.select(*KEY)
     orphan_prices = (
-        prices.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).join(product_keys, on=KEY, how="left_anti")
+        unmatched(prices, product_keys, KEY)
         .select(F.lit("price_orphan").alias("rule"), F.lit("prices").alias("table"), kp.alias("key"), "n")
     )
     orphan_links = (
-        bridge.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).join(product_keys, on=KEY, how="left_anti")
+        unmatched(bridge, product_keys, KEY)
         .select(F.lit("link_orphan_key").alias("rule"), F.lit("product_categories").alias("table"), kp.alias("key"), "n")
     )
-    cat_ids = categories.select(F.col("id").alias("category_id")).distinct()
+    cat_ids = categories.select(F.col("id").alias("category_id"))
     orphan_cats = (
-        bridge.groupBy("category_id").agg(F.count(F.lit(1)).alias("n")).join(cat_ids, on="category_id", how="left_anti")
+        unmatched(bridge, cat_ids, ["category_id"])
         .select(F.lit("link_orphan_category").alias("rule"), F.lit("product_categories").alias("table"),
                 F.col("category_id").cast("string").alias("key"), "n")
     )

@@ -54,6 +54,12 @@ def test_daily_backfill_scans_prices_once(spark):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_references_are_checked_after_rows_are_counted(spark):
+    lines = jobs.check_constraints(spark, tables_dir())._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joined = [below for line, below in zip(lines, lines[1:]) if "Join Left" in line]
+    assert len(joined) == 3 and all("Aggregate" in side for side in joined)
+
+
 def test_leaderboard_window_runs_after_the_limit(spark):
     df = jobs.volatility_leaderboard(spark, tables_dir())
     plan = df._jdf.queryExecution().optimizedPlan().toString()
