@@ -69,6 +69,18 @@ def latest_rows(prices: DataFrame, value_columns: list[str] | None = None) -> Da
     )
 
 
+def latest_and_compared(prices: DataFrame) -> DataFrame:
+    """Per key, its newest row and ``compared``: the price that a later one is compared with.
+
+    That is the largest price at the key's greatest timestamp, whatever the run.
+    """
+    values = [c for c in PRICE_COLUMNS if c not in KEY]
+    newest = F.max(F.struct(recency().alias("o"), *values)).alias("m")
+    compared = F.max(F.struct("timestamp", "price")).alias("t")
+    found = prices.groupBy(*KEY).agg(newest, compared)
+    return found.select(*KEY, *[f"m.{c}" for c in values], F.col("t.price").alias("compared"))
+
+
 def latest_prices(prices: DataFrame, before_run: int | None = None) -> DataFrame:
     """The newest price row per key, even when its price is null.
 

@@ -75,7 +75,7 @@ def latest_before(wh: Warehouse, run_id: int, attempt: str) -> DataFrame:
             state = wh.version_before("latest_prices", run_id)
             more = missed + ([unrun] if unrun is not None else [])
             return px.latest_prices(reduce(DataFrame.unionByName, more, state)) if more else state
-    computed = px.latest_prices(wh.facts("prices", before_run=run_id))
+    computed = px.latest_and_compared(wh.facts("prices", before_run=run_id))
     return wh.write_staging("staging_latest_before", computed, run_id, attempt).select(*px.PRICE_COLUMNS)
 
 

@@ -32,10 +32,24 @@ def newest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*KEY).agg(newest).select(*KEY, "c.old_price", "c.change_percent", F.col("c.timestamp").alias("changed_at"))
 
 
-def price_state(prices: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per key, its latest row, its last change, and the price that a later one is compared with."""
-    compared = prices.groupBy(*KEY).agg(F.max(F.struct("timestamp", "price")).alias("t")).select(*KEY, F.col("t.price").alias("compared"))
-    return px.latest_rows(prices, LATEST).join(compared, KEY).join(newest_changes(changes), KEY, "left")
+def latest_after_run(wh: Warehouse, run_id: int, attempt: str, run_ts, appended: DataFrame) -> DataFrame:
+    """``latest_and_compared`` of all prices, the open run's included.
+
+    A load that found no stored latest prices has just computed them from the
+    history.  If the run is newer than all of it, only its own rows are added;
+    otherwise the history is read again.
+    """
+    before = wh.staged("staging_latest_before", run_id, attempt)
+    if before is not None and before.filter(F.col("timestamp") >= ts_lit(run_ts)).isEmpty():
+        if wh.facts("prices").filter(F.col("run_id") >= run_id).isEmpty():
+            new = appended.withColumn("compared", F.col("price"))
+            return px.latest_rows(before.unionByName(new), [*LATEST, "compared"])
+    return px.latest_and_compared(wh.facts("prices", include=(run_id, attempt)))
+
+
+def price_state(latest: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per key, its latest row, the price that a later one is compared with, and its last change."""
+    return latest.join(newest_changes(changes), KEY, "left")
 
 
 def state_after_run(state: DataFrame, appended: DataFrame, changes: DataFrame) -> DataFrame:
@@ -101,7 +115,7 @@ def publish_site_tables(wh: Warehouse, snapshot: DataFrame, run_ts, rejected: Da
     else:
         history = wh.facts("prices", include=(run_id, attempt))
         changes = wh.write_part("change_log", px.backfill_price_changes(history), attempt)
-        state, log = price_state(history, changes), [attempt]
+        state, log = price_state(latest_after_run(wh, run_id, attempt, run_ts, appended), changes), [attempt]
     state = wh.write_part("site_prices", state, attempt)
 
     # A known key keeps its name and brand, so only new keys need postings.

@@ -277,6 +277,11 @@ class Warehouse:
         rows.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def staged(self, name: str, run_id: int, attempt: str) -> DataFrame | None:
+        """An intermediate that one attempt kept, if it did."""
+        path = self.partition(name, run_id, attempt)
+        return self.spark.read.parquet(path) if exists(self.spark, path) else None
+
     # ------------------------------------------------- rows outside any run
     def _unrun_path(self, table: str) -> str:
         return f"{self.path(table)}_unrun"

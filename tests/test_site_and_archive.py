@@ -71,6 +71,21 @@ def test_publications_equal_the_whole_history_after_any_runs(spark, monkeypatch)
     assert rows_of_spark(site.publish_site_tables(wh, crawl(spark, a=7, f=2), day(5))) == rows_of_spark(last)
 
 
+@pytest.mark.parametrize(("old_day", "passes"), [(1, 1), (9, 2)])
+def test_a_first_publication_reduces_the_history_to_latest_prices_once(spark, monkeypatch, old_day, passes):
+    wh, calls, reduce_history = open_warehouse(spark, None), [], px.latest_and_compared
+    monkeypatch.setattr(px, "latest_and_compared", lambda prices: calls.append(1) or reduce_history(prices))
+    # Made-up observations outside any run, two of them at one time; those of day 9 are newer than the run.
+    old = [("a", "10", day(1)), ("a", "12", day(old_day)), ("b", "5", day(old_day)), ("b", "6", day(old_day)), ("c", None, day(old_day))]
+    rows = spark.createDataFrame(old, "sku string, price string, timestamp string").selectExpr(
+        "sku", "'7' ean", "price", "null list_price", "true available", "timestamp(timestamp) timestamp", "null run_id"
+    )
+    wh.write_unrun_facts("prices", rows, "old")
+    check(wh, site.publish_site_tables(wh, crawl(spark, a=13, c=3), day(3)), day(3))
+    assert len(calls) == passes
+    check(wh, site.publish_site_tables(wh, crawl(spark, a=12, b=6), day(10)), day(10))
+
+
 def test_pages_read_the_published_tables_alone(spark):
     wh = open_warehouse(spark, None)
     earlier = [("a", "7", 10 + n % 3, n) for n in range(1, 11)]
