@@ -99,6 +99,14 @@ def test_groups_are_cut_at_every_common_end():
     assert token_alignment.cut_at_common_ends([5], [1, 2, 5]) == [(0, 1, 0, 3)]
 
 
+def test_stretches_with_tokens_of_equal_sizes_are_cut_once(files, monkeypatch):
+    cut, plain = [], token_alignment.cut_at_common_ends
+    monkeypatch.setattr(token_alignment, "cut_at_common_ends", lambda a, b: cut.append((tuple(a), tuple(b))) or plain(a, b))
+    found = token_alignment.Aligner(*files).align(["the cat and the dog", "the man and the car"], 0)
+    assert [row["n_groups"] for row in found.to_pylist()] == [5, 5]
+    assert len(cut) == len(set(cut))
+
+
 def test_empty_tables_and_clashing_names(spark, files):
     df = spark.createDataFrame([("a b", 7, "kept"), (None, 8, "kept too")], "text string, n_a int, run string")
     found = token_alignment.with_link_counts(token_alignment.align(df, *files)).orderBy("n_a").collect()
